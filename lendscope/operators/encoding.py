@@ -73,7 +73,7 @@ def sorted_codes(df: DataFrame, columns: Sequence[str], null_text: str | None =
     values = long_values(df, columns)
     if null_text is not None:
         values = values.withColumn("value", F.coalesce("value", F.lit(null_text)))
-    distinct = values.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg()
+    distinct = values.where(F.col("value").isNotNull()).select("column_name", "value").distinct()
     order = Window.partitionBy("column_name").orderBy(F.col("value"))
     return distinct.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
 

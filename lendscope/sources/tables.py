@@ -6,6 +6,7 @@ read, so every later aggregate can treat "missing" as SQL NULL only.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +35,14 @@ def shared_dir(spark: SparkSession) -> str:
     Intermediate and output tables go there so that every executor can read
     them and a lost executor never takes data with it.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        # A single-machine session has no other executors: its own disk is shared.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lendscope-"))
+        found = sc.getCheckpointDir()
     return found.rstrip("/")
 
 
