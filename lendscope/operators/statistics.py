@@ -107,14 +107,12 @@ def pearson(x: Column, y: Column) -> dict[str, Column]:
 
 def correlations_with(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """``(column_name, n, r)``: correlation of each column with ``target`` over
-    pairwise-complete rows, all in one wide aggregate (one scan)."""
-    aggs = []
-    for i, c in enumerate(columns):
-        p = pearson(qcol(c).cast("double"), qcol(target).cast("double"))
-        aggs += [p["n"].alias(f"n{i}"), p["r"].alias(f"r{i}")]
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"r{i}").alias("r")) for i, c in enumerate(columns)])
-    return wide.select(F.explode(rows).alias("p")).select("p.column_name", F.col("p.n").cast("bigint").alias("n"), "p.r")
+    pairwise-complete rows.  The table is unpivoted to (column, value, target)
+    rows and grouped by column, so the plan stays small for hundreds of
+    columns and every aggregate is combined on the map side."""
+    long = unpivot(df, columns, keep=[target]).select("column_name", "value", qcol(target).cast("double").alias("_t"))
+    p = pearson(F.col("value"), F.col("_t"))
+    return long.groupBy("column_name").agg(p["n"].cast("bigint").alias("n"), p["r"].alias("r"))
 
 
 def rank_by(df: DataFrame, value: str, name: str, rank_col: str = "rank") -> DataFrame:

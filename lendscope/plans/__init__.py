@@ -1,0 +1,13 @@
+"""Jobs built from the operators: feature tables, profiles and models."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "sql"
+
+
+def reference_sql() -> dict[str, str]:
+    """SQL statements (DuckDB dialect, raw tables as views) that state what
+    some jobs return, keyed by job name; the tests compare jobs with them."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -28,7 +28,7 @@ from lendscope.functions.columns import (
 )
 from lendscope.operators.aggregates import aggregate_by_key, indicator_aggregates, spec_columns
 from lendscope.operators.encoding import apply_codes, collect_vocabulary, first_appearance_codes, fit_vocabulary
-from lendscope.sources.tables import read_table, read_tables, store_table
+from lendscope.sources.tables import output_path, read_csv, read_table, read_tables, store_table, write_csv
 
 MMM = ("MIN", "MAX", "MEAN")
 
@@ -356,3 +356,12 @@ def run_installment_features(spark, source_dir: str) -> DataFrame:
 
 def run_model_matrix(spark, source_dir: str) -> DataFrame:
     return store_table(spark, model_matrix(read_tables(spark, source_dir)), "model_matrix")
+
+
+def run_bureau_features_csv_round_trip(spark, source_dir: str) -> DataFrame:
+    """Per-applicant bureau features written as CSV with a header and read
+    back with the table's own schema (NULL stays NULL, names keep their case)."""
+    feats = bureau_features(*[read_tables(spark, source_dir, ("bureau", "bureau_balance"))[t] for t in ("bureau", "bureau_balance")])
+    path = output_path(spark, "bureau_features_csv")
+    write_csv(feats, path)
+    return read_csv(spark, path, feats.schema)

@@ -37,23 +37,28 @@ DAYS_PER_YEAR = 365
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
-    """``(column_name, missing_total, nan_total, row_count)`` for every column,
-    from a single aggregate over the table."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(missing(df, c)).alias(f"m{i}"))
-        nan = F.count_if(F.isnan(qcol(c))) if is_floating(df, c) else F.lit(0).cast("bigint")
-        aggs.append(nan.alias(f"n{i}"))
-    wide = df.agg(*aggs)
-    rows = F.array(
+    """``(column_name, missing_total, nan_total, row_count)`` for every column.
+
+    Each row is unpivoted into one (column, missing, NaN) flag triple per
+    column and the flags are summed per column, so the plan stays small for
+    wide tables and the sums are combined on the map side."""
+    flags = F.array(
         *[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("missing_total"), F.col(f"n{i}").alias("nan_total"))
-            for i, c in enumerate(df.columns)
+            F.struct(
+                F.lit(c).alias("column_name"),
+                missing(df, c).cast("int").alias("m"),
+                (F.isnan(qcol(c)) if is_floating(df, c) else F.lit(False)).cast("int").alias("x"),
+            )
+            for c in df.columns
         ]
     )
-    return wide.select(F.explode(rows).alias("p"), "_rows").select(
-        "p.column_name", "p.missing_total", "p.nan_total", F.col("_rows").alias("row_count")
+    long = df.select(F.explode(flags).alias("p")).select("p.*")
+    counts = long.groupBy("column_name").agg(
+        F.sum("m").cast("bigint").alias("missing_total"),
+        F.sum("x").cast("bigint").alias("nan_total"),
+        F.count(F.lit(1)).alias("row_count"),
     )
+    return counts
 
 
 def missing_report(df: DataFrame) -> DataFrame:
@@ -520,3 +525,75 @@ def run_load_source_tables(spark, source_dir: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out.select("table_name", F.col("row_count").cast("bigint"), F.col("column_count").cast("int"))
+
+
+# Child tables, their key column and the parent table and key it refers to.
+KEY_CHECKS = (
+    ("bureau", "SK_ID_CURR", "application_train+application_test", "SK_ID_CURR"),
+    ("bureau_balance", "SK_ID_BUREAU", "bureau", "SK_ID_BUREAU"),
+    ("previous_application", "SK_ID_CURR", "application_train+application_test", "SK_ID_CURR"),
+    ("credit_card_balance", "SK_ID_PREV", "previous_application", "SK_ID_PREV"),
+    ("pos_cash_balance", "SK_ID_PREV", "previous_application", "SK_ID_PREV"),
+    ("installments_payments", "SK_ID_PREV", "previous_application", "SK_ID_PREV"),
+)
+
+
+def key_validation(child: DataFrame, key: str, parent_keys: DataFrame) -> DataFrame:
+    """Row, repeated-row, orphan-row and NULL-key counts of a child table.
+
+    Rows are counted per key before the join to the parent's distinct keys,
+    so a key holding a third of the table moves as one row.  Repeated rows
+    compare whole rows (NULLs equal, NaN equal to NaN)."""
+    per_key = child.groupBy(qcol(key).alias("_k")).agg(F.count(F.lit(1)).alias("_c"))
+    parents = parent_keys.select(F.col(parent_keys.columns[0]).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    orphans = per_key.where(F.col("_k").isNotNull()).join(parents, "_k", "left_anti").agg(F.sum("_c").alias("orphan_rows"))
+    totals = per_key.agg(
+        F.sum("_c").alias("row_count"), F.sum(F.when(F.col("_k").isNull(), F.col("_c")).otherwise(0)).alias("null_keys")
+    )
+    distinct_rows = child.distinct().agg(F.count(F.lit(1)).alias("_d"))
+    return totals.crossJoin(orphans).crossJoin(distinct_rows).select(
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+        (F.coalesce("row_count", F.lit(0)) - F.col("_d")).cast("bigint").alias("repeated_rows"),
+        F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.coalesce("null_keys", F.lit(0)).cast("bigint").alias("null_keys"),
+    )
+
+
+def run_history_key_validation(spark, source_dir: str) -> DataFrame:
+    """Key checks of the six history tables against their parents, stored as a table."""
+    raw = {name: spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet") for name in TABLE_NAMES}
+    parts = []
+    for child, key, parent, parent_key in KEY_CHECKS:
+        if "+" in parent:
+            names = parent.split("+")
+            keys = raw[names[0]].select(parent_key).unionByName(raw[names[1]].select(parent_key))
+            parent_name = "applications"
+        else:
+            keys = raw[parent].select(parent_key)
+            parent_name = parent
+        checked = key_validation(raw[child], key, keys)
+        parts.append(
+            checked.select(
+                F.lit(child).alias("child_table"), F.lit(parent_name).alias("parent_table"), F.lit(key).alias("key_column"), "*"
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return store_table(spark, out, "history_key_validation")
+
+
+def run_model_matrix_target_correlations(spark, source_dir: str) -> DataFrame:
+    from lendscope.plans.features import model_matrix
+
+    matrix = model_matrix(read_tables(spark, source_dir)).where(F.col("TARGET").isNotNull())
+    return target_correlations(matrix, "TARGET", exclude=["SK_ID_CURR"])
+
+
+def run_model_matrix_missing_report(spark, source_dir: str) -> DataFrame:
+    from lendscope.plans.features import model_matrix
+
+    matrix = model_matrix(read_tables(spark, source_dir))
+    counts = missing_counts(matrix)
+    pct = F.when(F.col("row_count") > 0, 100.0 * F.col("missing_total") / F.col("row_count"))
+    return counts.select("column_name", "missing_total", pct.alias("missing_percent"))

@@ -60,3 +60,21 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
 def store_table(spark: SparkSession, df: DataFrame, job: str, path: str | None = None) -> DataFrame:
     """Write a job's result under the shared folder (or ``path``) and read it back."""
     return write_parquet(df, path or output_path(spark, job))
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Delimited text with a header row.  NULL is written as an empty field
+    and an empty string as a quoted one, so the two stay distinct."""
+    df.write.mode("overwrite").option("header", True).option("emptyValue", '""').csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read delimited text written by ``write_csv`` with a declared schema."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("positiveInf", "inf")
+        .option("negativeInf", "-inf")
+        .csv(path)
+    )
