@@ -7,7 +7,10 @@ input.  Names keep the upper case of the source files.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+
+# SQL type names used in the declarations below.
+_TYPES = {"BIGINT": LongType(), "INT": IntegerType(), "DOUBLE": DoubleType(), "STRING": StringType(), "BOOLEAN": BooleanType()}
 
 # Column names and SQL types of each raw table, in file order.
 APPLICATION_TRAIN_DDL = """
@@ -108,5 +111,9 @@ HISTORY_TABLES: tuple[str, ...] = (
 
 
 def table_schema(name: str) -> StructType:
-    """Declared schema of one raw table."""
-    return StructType.fromDDL(" ".join(TABLE_DDL[name].split()))
+    """Declared schema of one raw table (every column nullable)."""
+    fields = []
+    for item in TABLE_DDL[name].split(","):
+        column, sql_type = item.split()
+        fields.append(StructField(column, _TYPES[sql_type], True))
+    return StructType(fields)
