@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from lendscope.functions.columns import qcol
 
@@ -48,3 +49,20 @@ def shared_columns(left: DataFrame, right: DataFrame, keep: Sequence[str] = ())
     """Columns of ``left`` also present in ``right``, plus ``keep``, in left order."""
     other = set(right.columns)
     return [c for c in left.columns if c in other or c in keep]
+
+
+def ordered_positions(df: DataFrame, order_col: str, name: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add each row's 0-based position in ascending order of a unique column.
+
+    Rows are range-partitioned on the column, numbered inside each range, and
+    shifted by the row counts of the earlier ranges (a table with one row per
+    range), so no single task or the driver ever sees all rows.
+    """
+    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    ranged = df.repartitionByRange(n, qcol(order_col)).withColumn("_range", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(qcol(order_col))) - 1)
+    sizes = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).select("_range", "_offset")
+    placed = local.join(F.broadcast(offsets), "_range", "inner")
+    return placed.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_range", "_local", "_offset")

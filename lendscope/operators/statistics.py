@@ -25,22 +25,47 @@ def unpivot(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), val
     return df.select(*[qcol(k) for k in keep], F.explode(pairs).alias("p")).select(*keep, "p.column_name", "p.value")
 
 
-def exact_quantiles(long: DataFrame, groups: Sequence[str], probs: Mapping[str, float], value: str = "value") -> DataFrame:
+def exact_quantiles(
+    long: DataFrame, groups: Sequence[str], probs: Mapping[str, float], value: str = "value", buckets: int = 128
+) -> DataFrame:
     """Linearly interpolated quantiles (position ``(n-1)p``) per group.
 
-    Rows are first counted per distinct value, then a running count inside
-    each group locates the order statistics; no group's values are ever held
-    in memory at once, and the sort spills like any other.
+    A selection, not a sort of everything: rows are counted per distinct
+    value; approximate quantiles of the distinct values cut each group into
+    ``buckets`` ranges of similar size; a small table of range totals tells
+    which range holds each wanted order statistic; and only the distinct
+    values of those few ranges are ordered, in parallel, to read the exact
+    values.  No group's values are held in one task.
     """
     present = long.where(F.col(value).isNotNull())
     counts = present.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*groups)
-    ranked = (
-        counts.withColumn("_hi", F.sum("_c").over(running))
-        .withColumn("_lo", F.col("_hi") - F.col("_c"))
-        .withColumn("_n", F.sum("_c").over(whole))
+    cuts = [i / buckets for i in range(1, buckets)]
+    edges = counts.groupBy(*groups).agg(F.percentile_approx(value, cuts, 10 * buckets).alias("_edges"))
+    # One row per group: bounded by the number of groups, not the data.
+    ranged = counts.join(F.broadcast(edges), list(groups), "inner").withColumn(
+        "_b", F.size(F.filter("_edges", lambda e: e < F.col(value)))
+    ).drop("_edges")
+    totals = ranged.groupBy(*groups, "_b").agg(F.sum("_c").alias("_bc"))
+    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_start", F.coalesce(F.sum("_bc").over(before), F.lit(0))).withColumn(
+        "_n", F.sum("_bc").over(Window.partitionBy(*groups))
     )
+    wanted = []
+    for i, p in enumerate(probs.values()):
+        pos = (F.col("_n") - 1) * F.lit(float(p))
+        for k in (F.floor(pos), F.ceil(pos)):
+            hit = (F.col("_start") <= k) & (k < F.col("_start") + F.col("_bc"))
+            wanted.append(totals.where(hit).select(*groups, "_b", "_start"))
+    targets = wanted[0]
+    for w in wanted[1:]:
+        targets = targets.unionByName(w)
+    targets = targets.distinct()
+    # Ranges holding a wanted order statistic: at most two per probability and group.
+    chosen = ranged.join(F.broadcast(targets), [*groups, "_b"], "inner")
+    running = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = chosen.withColumn("_hi", F.col("_start") + F.sum("_c").over(running)).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    sizes = totals.groupBy(*groups).agg(F.max("_n").alias("_n"))
+    located = located.join(F.broadcast(sizes), list(groups), "inner")
     aggs = []
     for name, p in probs.items():
         pos = (F.col("_n") - 1) * F.lit(float(p))
@@ -49,7 +74,7 @@ def exact_quantiles(long: DataFrame, groups: Sequence[str], probs: Mapping[str,
         v1 = F.min(F.when((F.col("_lo") <= k1) & (k1 < F.col("_hi")), F.col(value)))
         frac = F.max(pos - k0)
         aggs.append((v0 + (v1 - v0) * frac).cast("double").alias(name))
-    return ranked.groupBy(*groups).agg(*aggs)
+    return located.groupBy(*groups).agg(*aggs)
 
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}

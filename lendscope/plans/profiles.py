@@ -28,6 +28,7 @@ from lendscope.operators.statistics import (
     summary,
     unpivot,
 )
+from lendscope.operators.relational import ordered_positions
 from lendscope.sources.schemas import TABLE_NAMES
 from lendscope.sources.tables import output_path, read_table, read_tables, store_table
 
@@ -233,15 +234,14 @@ def goods_to_credit_ratio_profile(df: DataFrame) -> DataFrame:
 
 
 def complete_case_pair_sample(df: DataFrame, upto: int = 100000) -> DataFrame:
-    """Complete rows among the first ``upto + 1`` applications by id.
+    """Complete rows among the applications numbered 0..``upto`` by ascending id.
 
-    The id of row number ``upto`` is found with a bounded top-k (each task
-    keeps at most ``upto + 1`` ids), then a plain filter keeps the rows."""
-    first = df.select("SK_ID_CURR").where(F.col("SK_ID_CURR").isNotNull()).orderBy("SK_ID_CURR").limit(upto + 1)
-    cutoff = first.agg(F.max("SK_ID_CURR").alias("_cut"))
-    kept = df.join(F.broadcast(cutoff), F.col("SK_ID_CURR") <= F.col("_cut"), "inner")
+    Positions come from a range-partitioned numbering, so the cap is applied
+    by position before incomplete rows are dropped, without a global sort in
+    one task."""
+    numbered = ordered_positions(df.where(F.col("SK_ID_CURR").isNotNull()), "SK_ID_CURR")
     cols = ["TARGET", *EXT_SOURCES, "DAYS_BIRTH"]
-    kept = kept.dropna(subset=cols)
+    kept = numbered.where(F.col("position") <= upto).dropna(subset=cols)
     return kept.select("SK_ID_CURR", "TARGET", *EXT_SOURCES, years_from_days(F.col("DAYS_BIRTH")).alias("YEARS_BIRTH"))
 
 

@@ -184,3 +184,12 @@ def test_monomials_count_and_names():
 def test_unpivot_keeps_every_row(spark):
     df = spark.createDataFrame([(1, None, 2.0), (2, 3, None)], "k long, a int, b double")
     assert unpivot(df, ["a", "b"], keep=["k"]).count() == 4
+
+
+def test_ordered_positions_are_a_global_numbering(spark):
+    from lendscope.operators.relational import ordered_positions
+
+    ids = list(range(1000, 0, -3))
+    df = spark.createDataFrame([(i,) for i in ids], "k long").repartition(5)
+    got = sorted((r["k"], r["position"]) for r in ordered_positions(df, "k", partitions=4).collect())
+    assert got == [(k, i) for i, k in enumerate(sorted(ids))]
