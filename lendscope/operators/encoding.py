@@ -57,13 +57,18 @@ def collect_vocabulary(
     return {c: sorted(v) for c, v in out.items()}
 
 
-def one_hot_columns(vocabulary: Mapping[str, Sequence[str]], name=lambda c, v: f"{c}_{v}") -> list[Column]:
-    """0/1 indicator per (column, value); NULL and unseen values give 0."""
-    return [
-        qcol(c).eqNullSafe(F.lit(v)).cast("int").alias(name(c, v))
-        for c, values in vocabulary.items()
-        for v in values
-    ]
+def one_hot_columns(
+    vocabulary: Mapping[str, Sequence[str]], name=lambda c, v: f"{c}_{v}", with_null: bool = False
+) -> list[Column]:
+    """0/1 indicator per (column, value); NULL and unseen values give 0.
+    ``with_null`` adds a ``<column>_nan`` indicator of missing values, present
+    even when nothing is missing."""
+    out = []
+    for c, values in vocabulary.items():
+        out += [qcol(c).eqNullSafe(F.lit(v)).cast("int").alias(name(c, v)) for v in values]
+        if with_null:
+            out.append(qcol(c).isNull().cast("int").alias(f"{c}_nan"))
+    return out
 
 
 def sorted_codes(df: DataFrame, columns: Sequence[str], null_text: str | None = "NULL") -> DataFrame:

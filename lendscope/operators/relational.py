@@ -66,3 +66,44 @@ def ordered_positions(df: DataFrame, order_col: str, name: str = "position", par
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).select("_range", "_offset")
     placed = local.join(F.broadcast(offsets), "_range", "inner")
     return placed.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_range", "_local", "_offset")
+
+
+def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = ()) -> DataFrame:
+    """Keep the named columns (all when ``keep`` is None), then drop others."""
+    out = df.select(*[qcol(c) for c in keep]) if keep is not None else df
+    return out.drop(*drop)
+
+
+def select_matching(df: DataFrame, dtype: str | None = None, contains: str | None = None) -> DataFrame:
+    """Columns of a given SQL type name and/or whose name contains a fragment."""
+    names = [
+        f.name
+        for f in df.schema.fields
+        if (dtype is None or f.dataType.simpleString() == dtype) and (contains is None or contains in f.name)
+    ]
+    return df.select(*[qcol(c) for c in names])
+
+
+def exclude_value(df: DataFrame, column: str, value) -> DataFrame:
+    """Drop rows equal to ``value``; rows with a missing value are kept."""
+    return df.where(~qcol(column).eqNullSafe(F.lit(value)))
+
+
+def preview(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows in a stated order (a bounded top-k)."""
+    return df.orderBy(*[qcol(c) for c in order_by]).limit(n)
+
+
+def top_and_bottom(df: DataFrame, by: str, name: str, top: int = 0, bottom: int = 0) -> DataFrame:
+    """The ``top`` largest and ``bottom`` smallest rows by a measure (NULL
+    measures never qualify), ties broken by ``name``, tagged with their end."""
+    present = df.where(qcol(by).isNotNull())
+    parts = []
+    if top:
+        parts.append(present.orderBy(qcol(by).desc(), qcol(name)).limit(top).withColumn("end", F.lit("top")))
+    if bottom:
+        parts.append(present.orderBy(qcol(by).asc(), qcol(name)).limit(bottom).withColumn("end", F.lit("bottom")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -27,6 +27,7 @@ from lendscope.functions.columns import (
     string_columns,
 )
 from lendscope.operators.aggregates import aggregate_by_key, indicator_aggregates, spec_columns
+from lendscope.operators.relational import exclude_value
 from lendscope.operators.encoding import apply_codes, collect_vocabulary, first_appearance_codes, fit_vocabulary
 from lendscope.sources.tables import output_path, read_csv, read_table, read_tables, store_table, write_csv
 
@@ -269,8 +270,7 @@ def stack_applications(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def cleaned_applications(train: DataFrame, test: DataFrame) -> DataFrame:
     """Stacked applications without gender 'XNA' rows (NULL is kept)."""
-    both = stack_applications(train, test)
-    return both.where(~F.col("CODE_GENDER").eqNullSafe(F.lit("XNA")))
+    return exclude_value(stack_applications(train, test), "CODE_GENDER", "XNA")
 
 
 def application_codes(apps: DataFrame) -> DataFrame:
@@ -354,6 +354,11 @@ def run_installment_features(spark, source_dir: str) -> DataFrame:
     return store_table(spark, installment_features(payments), "installment_features")
 
 
+def run_application_features(spark, source_dir: str) -> DataFrame:
+    t = read_tables(spark, source_dir, ("application_train", "application_test"))
+    return store_table(spark, application_features(t["application_train"], t["application_test"]), "application_features")
+
+
 def run_model_matrix(spark, source_dir: str) -> DataFrame:
     return store_table(spark, model_matrix(read_tables(spark, source_dir)), "model_matrix")
 

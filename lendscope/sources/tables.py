@@ -10,6 +10,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope.functions.columns import nan_to_null
 from lendscope.sources.schemas import TABLE_NAMES, table_schema
@@ -25,8 +26,15 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return nan_to_null(raw)
 
 
-def read_tables(spark: SparkSession, source_dir: str, names=TABLE_NAMES) -> dict[str, DataFrame]:
-    return {name: read_table(spark, source_dir, name) for name in names}
+def read_tables(
+    spark: SparkSession, source_dir: str, names=TABLE_NAMES, max_rows: int | None = None
+) -> dict[str, DataFrame]:
+    """Several raw tables; ``max_rows`` keeps at most that many rows of each,
+    for quick looks at a large book (jobs never set it)."""
+    tables = {name: read_table(spark, source_dir, name) for name in names}
+    if max_rows is not None:
+        tables = {name: df.limit(max_rows) for name, df in tables.items()}
+    return tables
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -78,3 +86,36 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("negativeInf", "-inf")
         .csv(path)
     )
+
+
+# Text that delimited exports use for a missing value.  'XNA' and 'XAP' are
+# real categories and are kept.
+MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
+
+
+def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read delimited text with a header row.
+
+    With ``schema`` the columns get the declared types; without it types are
+    inferred (one extra pass).  'inf' and '-inf' are read as infinities, and
+    the usual missing-value tokens become NULL in string columns.
+    """
+    reader = spark.read.option("header", True).option("positiveInf", "inf").option("negativeInf", "-inf")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    df = reader.csv(path)
+    out = []
+    for f in df.schema.fields:
+        c = F.col("`" + f.name.replace("`", "``") + "`")
+        if f.dataType.simpleString() == "string":
+            c = F.when(~c.isin(*MISSING_TOKENS), c)
+        out.append(c.alias(f.name))
+    return nan_to_null(df.select(*out))
+
+
+def write_features(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Store a feature table for a later stage (Parquet, or CSV with a header)
+    and return it read back."""
+    if fmt == "csv":
+        write_csv(df, path)
+        return read_csv(df.sparkSession, path, df.schema)
+    return write_parquet(df, path)
