@@ -55,9 +55,19 @@ def tiny_dir():
     return data_dir("sf0.001")
 
 
-@pytest.fixture(scope="session")
-def duck_small(small_dir):
+def duck_views(folder: str):
+    """A DuckDB connection with the raw tables of ``folder`` as views."""
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck_small(small_dir):
+    return duck_views(small_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    return data_dir("odd")
