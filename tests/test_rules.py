@@ -193,3 +193,44 @@ def test_ordered_positions_are_a_global_numbering(spark):
     df = spark.createDataFrame([(i,) for i in ids], "k long").repartition(5)
     got = sorted((r["k"], r["position"]) for r in ordered_positions(df, "k", partitions=4).collect())
     assert got == [(k, i) for i, k in enumerate(sorted(ids))]
+
+
+def test_kde_pairs_match_direct_sum(spark):
+    from lendscope.operators.statistics import gaussian_kde_pairs
+
+    rng = np.random.default_rng(11)
+    n = 60
+    data = rng.normal(size=(n, 3))
+    labels = (rng.random(n) < 0.4).astype(int)
+    rows = [(float(a), float(b), float(c), int(t)) for (a, b, c), t in zip(data, labels)]
+    rows.append((None, 1.0, 1.0, 0))  # incomplete rows are left out
+    df = spark.createDataFrame(rows, "a double, b double, c double, TARGET int").repartition(3)
+    got = {(r["col_a"], r["col_b"], r["TARGET"], r["i"], r["j"]): r for r in gaussian_kde_pairs(df, ["a", "b", "c"], "TARGET", points=5).collect()}
+    assert len(got) == 3 * 2 * 25
+    for t in (0, 1):
+        sub = data[labels == t]
+        m = len(sub)
+        for ia, ib in ((0, 1), (0, 2), (1, 2)):
+            x, y = sub[:, ia], sub[:, ib]
+            hx, hy = x.std(ddof=1) * m ** (-1 / 6), y.std(ddof=1) * m ** (-1 / 6)
+            gx = np.linspace(x.min() - 3 * hx, x.max() + 3 * hx, 5)
+            gy = np.linspace(y.min() - 3 * hy, y.max() + 3 * hy, 5)
+            kx = np.exp(-0.5 * ((gx[:, None] - x[None, :]) / hx) ** 2)
+            ky = np.exp(-0.5 * ((gy[:, None] - y[None, :]) / hy) ** 2)
+            dens = kx @ ky.T / (m * hx * hy * 2 * math.pi)
+            name_a, name_b = "abc"[ia], "abc"[ib]
+            for i in range(5):
+                for j in range(5):
+                    r = got[(name_a, name_b, t, i, j)]
+                    assert r["x_a"] == pytest.approx(gx[i], rel=1e-9, abs=1e-12)
+                    assert r["density"] == pytest.approx(dens[i, j], rel=1e-9, abs=1e-15)
+
+
+def test_density_histogram_has_unit_area(spark):
+    rng = np.random.default_rng(2)
+    rows = [(int(t), float(v), float(w)) for t, v, w in zip(rng.random(500) < 0.3, rng.lognormal(size=500), np.ones(500))]
+    df = spark.createDataFrame(rows, "TARGET int, x double, k double")
+    out = profiles.density_histogram(df, ["x", "k"]).toPandas()
+    for (_, _), g in out.groupby(["cohort", "column_name"]):
+        assert (g["density"] * (g["hi"] - g["lo"])).sum() == pytest.approx(1.0)
+        assert list(g.sort_values("bin")["bin"]) == list(range(1, len(g) + 1)) and len(g) <= 50
