@@ -83,12 +83,13 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 def summary(long: DataFrame, groups: Sequence[str], approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """count, mean, std, min, quartiles and max of ``value`` per group.
 
-    Exact quartiles interpolate between order statistics; approximate ones
-    come from mergeable quantile sketches and are always values of the data.
+    Missing values are skipped; a group with no value still gets a row with
+    count 0 and NULL statistics.  Exact quartiles interpolate between order
+    statistics; approximate ones come from mergeable quantile sketches and are
+    always values of the data.
     """
-    present = long.where(F.col("value").isNotNull())
     base = [
-        F.count(F.lit(1)).alias("count"),
+        F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
@@ -96,19 +97,18 @@ def summary(long: DataFrame, groups: Sequence[str], approximate: bool = False, a
     ]
     if approximate:
         q = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
-        stats = present.groupBy(*groups).agg(*base, q.alias("_q"))
-        stats = stats.select(*groups, *[c for c in ("count", "mean", "std", "min")], *[F.col("_q")[i].alias(n) for i, n in enumerate(QUARTILES)], "max")
-        return stats
-    stats = present.groupBy(*groups).agg(*base)
-    quart = exact_quantiles(present, groups, QUARTILES)
+        stats = long.groupBy(*groups).agg(*base, q.alias("_q"))
+        quartiles = [F.col("_q")[i].alias(n) for i, n in enumerate(QUARTILES)]
+        return stats.select(*groups, "count", "mean", "std", "min", *quartiles, "max")
+    stats = long.groupBy(*groups).agg(*base)
+    quart = exact_quantiles(long, groups, QUARTILES)
     return stats.join(quart, list(groups), "left").select(*groups, "count", "mean", "std", "min", *QUARTILES, "max")
 
 
 def corrected_moments(long: DataFrame, groups: Sequence[str]) -> DataFrame:
     """n, bias-corrected skewness and excess kurtosis per group (0 for a constant)."""
-    present = long.where(F.col("value").isNotNull())
-    raw = present.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
+    raw = long.groupBy(*groups).agg(
+        F.count("value").alias("n"),
         F.skewness("value").alias("g1"),
         F.kurtosis("value").alias("g2"),
         F.var_pop("value").alias("m2"),

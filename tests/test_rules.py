@@ -234,3 +234,16 @@ def test_density_histogram_has_unit_area(spark):
     for (_, _), g in out.groupby(["cohort", "column_name"]):
         assert (g["density"] * (g["hi"] - g["lo"])).sum() == pytest.approx(1.0)
         assert list(g.sort_values("bin")["bin"]) == list(range(1, len(g) + 1)) and len(g) <= 50
+
+
+def test_profiles_keep_columns_without_values(spark):
+    from lendscope.operators.statistics import summary
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("empty", None)], "column_name string, value double")
+    rows = {r["column_name"]: r for r in summary(df, ["column_name"]).collect()}
+    assert rows["empty"]["count"] == 0 and rows["empty"]["mean"] is None and rows["empty"]["p50"] is None
+    assert rows["a"]["p50"] == 1.5
+    approx = {r["column_name"]: r for r in summary(df, ["column_name"], approximate=True).collect()}
+    assert approx["empty"]["count"] == 0
+    moments = {r["column_name"]: r for r in corrected_moments(df, ["column_name"]).collect()}
+    assert moments["empty"]["n"] == 0 and moments["empty"]["skewness"] is None
