@@ -57,6 +57,36 @@ def collect_vocabulary(
     return {c: sorted(v) for c, v in out.items()}
 
 
+def fit_vocabularies(
+    frames: Mapping[str, tuple[DataFrame, Sequence[str]]], limit: int = MAX_COLLECTED_VALUES, keep_nulls: bool = False
+) -> dict[str, dict[str, list]]:
+    """Vocabularies of several tables in one job: ``{tag: {column: values}}``.
+
+    Values are sorted; with ``keep_nulls`` a NULL value is listed (first) when
+    the column has one.  The result is collected behind ``limit`` rows.
+    """
+    parts = []
+    for tag, (df, columns) in frames.items():
+        if columns:
+            parts.append(long_values(df, columns).withColumn("tag", F.lit(tag)))
+    out: dict[str, dict[str, list]] = {tag: {c: [] for c in cols} for tag, (_, cols) in frames.items()}
+    if not parts:
+        return out
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    if not keep_nulls:
+        union = union.where(F.col("value").isNotNull())
+    rows = union.select("tag", "column_name", "value").distinct().limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise VocabularyTooLarge(f"more than {limit} category values; pass a fixed vocabulary")
+    for r in rows:
+        out[r["tag"]][r["column_name"]].append(r["value"])
+    return {
+        tag: {c: sorted(v, key=lambda x: (x is not None, x or "")) for c, v in cols.items()} for tag, cols in out.items()
+    }
+
+
 def one_hot_columns(
     vocabulary: Mapping[str, Sequence[str]], name=lambda c, v: f"{c}_{v}", with_null: bool = False
 ) -> list[Column]:

@@ -17,12 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import DAYS_PLACEHOLDER, numeric_columns, qcol, safe_divide, sentinel_to_null, string_columns
-from lendscope.operators.encoding import (
-    collect_vocabulary,
-    first_appearance_codes,
-    fit_vocabulary,
-    sorted_codes,
-)
+from lendscope.operators.encoding import first_appearance_codes, fit_vocabularies, fit_vocabulary, sorted_codes
 from lendscope.operators.statistics import correlations_with, exact_quantiles, rank_by, unpivot
 from lendscope.plans.features import cleaned_applications
 from lendscope.sources.schemas import HISTORY_TABLES
@@ -174,14 +169,11 @@ def encode_by_cardinality(train: DataFrame, test: DataFrame) -> tuple[DataFrame,
     one) gives 0/1 codes in sorted order fitted on train; any other string
     column becomes one indicator per value present in both tables."""
     strings = string_columns(train)
-    profile = unpivot(train, strings, value_type="string").groupBy("column_name").agg(
-        F.count_distinct("value").alias("k"), F.max(F.col("value").isNull().cast("int")).alias("has_null")
-    )
-    # One row per string column.
-    small = {r["column_name"] for r in profile.collect() if r["k"] + r["has_null"] <= 2}
+    vocab = fit_vocabularies({"train": (train, strings), "test": (test, strings)}, keep_nulls=True)
+    train_vocab = {c: [v for v in vals if v is not None] for c, vals in vocab["train"].items()}
+    test_vocab = {c: [v for v in vals if v is not None] for c, vals in vocab["test"].items()}
+    small = {c for c in strings if len(vocab["train"][c]) <= 2}
     wide = [c for c in strings if c not in small]
-    train_vocab = collect_vocabulary(fit_vocabulary(train, strings), strings)
-    test_vocab = collect_vocabulary(fit_vocabulary(test, wide), wide) if wide else {}
     coded = {}
     for c in strings:
         if c in small:

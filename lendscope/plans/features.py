@@ -28,7 +28,13 @@ from lendscope.functions.columns import (
 )
 from lendscope.operators.aggregates import aggregate_by_key, indicator_aggregates, spec_columns
 from lendscope.operators.relational import exclude_value
-from lendscope.operators.encoding import apply_codes, collect_vocabulary, first_appearance_codes, fit_vocabulary
+from lendscope.operators.encoding import (
+    apply_codes,
+    collect_vocabulary,
+    first_appearance_codes,
+    fit_vocabularies,
+    fit_vocabulary,
+)
 from lendscope.sources.tables import output_path, read_csv, read_table, read_tables, store_table, write_csv
 
 MMM = ("MIN", "MAX", "MEAN")
@@ -307,12 +313,20 @@ def model_matrix(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Applications left-joined to the bureau, previous-application,
     repayment, card and point-of-sale features, one row per application."""
     base = application_features(tables["application_train"], tables["application_test"])
+    prev, cards, pos = tables["previous_application"], tables["credit_card_balance"], tables["pos_cash_balance"]
+    vocab = fit_vocabularies(
+        {
+            "previous_application": (prev, string_columns(prev)),
+            "credit_card_balance": (cards, ["NAME_CONTRACT_STATUS"]),
+            "pos_cash_balance": (pos, ["NAME_CONTRACT_STATUS"]),
+        }
+    )
     sides = [
         bureau_features(tables["bureau"], tables["bureau_balance"]),
-        previous_application_features(tables["previous_application"]),
+        previous_application_features(prev, vocab["previous_application"]),
         installment_features(tables["installments_payments"]),
-        credit_card_features(tables["credit_card_balance"]),
-        pos_cash_features(tables["pos_cash_balance"]),
+        credit_card_features(cards, vocab["credit_card_balance"]),
+        pos_cash_features(pos, vocab["pos_cash_balance"]),
     ]
     out = base
     for side in sides:
