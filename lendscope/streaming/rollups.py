@@ -2,8 +2,8 @@
 
 Each micro-batch is reduced to mergeable partial aggregates per key (row and
 value counts, sums, extremes and sums of squared deviations) and merged into
-the stored state with one full outer join; the feature table is then derived
-from the merged state.  State and results are written as versions named by
+the stored state of the keys it touches; only those keys' feature rows are
+recomputed, the others are carried over.  State and results are written as versions named by
 the micro-batch id, and a version counts only once it is listed in a small
 commit table, so a batch replayed after a failure rewrites the same version
 from the same inputs: every row counts exactly once across restarts.
@@ -94,8 +94,17 @@ def merge_states(old: DataFrame, new: DataFrame, rs: RollupSpec) -> DataFrame:
     return joined.select(rs.key, *cols)
 
 
-def finalize(state: DataFrame, rs: RollupSpec, distinct: DataFrame | None, categories: DataFrame | None) -> DataFrame:
-    """Feature columns ``<prefix><column>_<FUNC>`` from a merged state."""
+def finalize(
+    state: DataFrame,
+    rs: RollupSpec,
+    distinct: DataFrame | None,
+    categories: DataFrame | None,
+    values: Sequence[str] | None = None,
+) -> DataFrame:
+    """Feature columns ``<prefix><column>_<FUNC>`` from a merged state.
+
+    ``values`` is the category vocabulary; when omitted it is read from
+    ``categories`` (one row per category value)."""
     out = state
     if distinct is not None:
         counts = distinct.groupBy(rs.key).agg(F.count(F.lit(1)).alias("_distinct"))
@@ -124,8 +133,9 @@ def finalize(state: DataFrame, rs: RollupSpec, distinct: DataFrame | None, categ
             cols.append(expr.alias(name))
     result = out.select(*cols)
     if categories is not None and rs.category:
-        # Vocabulary of the whole state so far: one row per category value.
-        values = sorted(r["v"] for r in categories.select(F.col("v")).distinct().collect())
+        if values is None:
+            # Vocabulary of the whole state so far: one row per category value.
+            values = sorted(r["v"] for r in categories.select(F.col("v")).distinct().collect())
         pivot_aggs = []
         for v in values:
             hit = F.when(F.col("v") == F.lit(v), F.col("c")).otherwise(F.lit(0))
@@ -183,25 +193,56 @@ class VersionedRollup:
     def _read(self, part: str, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{part}/v={version:012d}")
 
+    def _write(self, df: DataFrame, part: str, version: int) -> DataFrame:
+        return write_parquet(df, f"{self.root}/{part}/v={version:012d}")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rs = self.rs
+        """Merge one micro-batch and commit it as version ``batch_id``.
+
+        Only the keys present in the batch are merged and have their feature
+        rows recomputed; all other rows are carried over unchanged.  When the
+        batch brings a category value never seen before, every row gets the
+        new columns, so the whole result is recomputed once.
+        """
+        rs, key = self.rs, self.rs.key
         batch = nan_to_null(batch)
         prev = self._committed(before=batch_id)
-        new_state = partial_state(batch, rs)
-        state = new_state if prev is None else merge_states(self._read("state", prev), new_state, rs)
-        state = write_parquet(state, f"{self.root}/state/v={batch_id:012d}")
+        part = partial_state(batch, rs)
+        touched = part.select(key)
+
+        def refreshed(old: DataFrame, new: DataFrame, combine) -> DataFrame:
+            return old.join(touched, key, "left_anti").unionByName(combine(old.join(touched, key, "left_semi"), new))
+
+        if prev is None:
+            state = part
+        else:
+            state = refreshed(self._read("state", prev), part, lambda o, n: merge_states(o, n, rs))
+        state = self._write(state, "state", batch_id)
         distinct = None
         if rs.distinct_of:
             pairs = distinct_state(batch, rs)
             if prev is not None:
-                pairs = self._read("distinct", prev).unionByName(pairs).distinct()
-            distinct = write_parquet(pairs, f"{self.root}/distinct/v={batch_id:012d}")
-        categories = None
+                pairs = refreshed(self._read("distinct", prev), pairs, lambda o, n: o.unionByName(n).distinct())
+            distinct = self._write(pairs, "distinct", batch_id)
+        categories, values, grew = None, None, prev is None
         if rs.category:
-            old = self._read("categories", prev) if prev is not None else None
-            categories = merge_categories(old, category_state(batch, rs), rs.key)
-            categories = write_parquet(categories, f"{self.root}/categories/v={batch_id:012d}")
-        write_parquet(finalize(state, rs, distinct, categories), f"{self.root}/result/v={batch_id:012d}")
+            cats = category_state(batch, rs)
+            old_values = [] if prev is None else [r["v"] for r in self._read("vocabulary", prev).collect()]
+            # New values of this batch: bounded by the category vocabulary.
+            new_values = [r["v"] for r in cats.select("v").distinct().collect()]
+            values = sorted(set(old_values) | set(new_values))
+            grew = grew or len(values) > len(old_values)
+            if prev is not None:
+                cats = refreshed(self._read("categories", prev), cats, lambda o, n: merge_categories(o, n, key))
+            categories = self._write(cats, "categories", batch_id)
+            self._write(self.spark.createDataFrame([(v,) for v in values], "v string"), "vocabulary", batch_id)
+        if grew:
+            result = finalize(state, rs, distinct, categories, values)
+        else:
+            only = lambda df: df.join(touched, key, "left_semi") if df is not None else None
+            fresh = finalize(only(state), rs, only(distinct), only(categories), values)
+            result = self._read("result", prev).join(touched, key, "left_anti").unionByName(fresh)
+        self._write(result, "result", batch_id)
         commit = self.spark.createDataFrame([(batch_id,)], "version bigint")
         commit.write.mode("append").parquet(f"{self.root}/commits")
 
