@@ -107,3 +107,19 @@ def test_upsert_refreshes_only_touched_applicants(spark, small_dir):
     untouched_after = after[~after["SK_ID_CURR"].isin(touched)]
     assert_frames_match(untouched_after, untouched_before, "SK_ID_CURR", rel=0, abs_tol=0)
     assert after["SK_ID_CURR"].is_unique
+
+
+def test_new_category_value_in_a_later_batch(spark):
+    # Made-up monthly rows: the second batch brings a status the first never had
+    # and touches only one of the two applicants.
+    schema = "SK_ID_PREV long, SK_ID_CURR long, MONTHS_BALANCE int, CNT_INSTALMENT double, CNT_INSTALMENT_FUTURE double, NAME_CONTRACT_STATUS string, SK_DPD int, SK_DPD_DEF int"
+    first = spark.createDataFrame(
+        [(1, 10, -2, 12.0, 10.0, "Active", 0, 0), (2, 20, -1, 6.0, None, "Active", 3, 0), (2, 20, -1, 6.0, None, "Active", 3, 0)], schema
+    )
+    second = spark.createDataFrame([(3, 20, -3, None, 1.0, "Completed", 5, 1), (3, 20, -4, 2.0, 1.0, None, 0, 0)], schema)
+    third = spark.createDataFrame([(4, 10, -1, 1.0, 0.0, "Active", 1, 1)], schema)
+    rollup = VersionedRollup(spark, tempfile.mkdtemp(prefix="grow-"), POS_CASH_ROLLUP)
+    for i, b in enumerate((first, second, third)):
+        rollup.apply(b, i)
+    want = pos_cash_features(first.unionByName(second).unionByName(third)).toPandas()
+    assert_frames_match(rollup.result().toPandas(), want, "SK_ID_CURR", rel=1e-12, abs_tol=1e-12)
