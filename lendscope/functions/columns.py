@@ -112,3 +112,18 @@ def row_stats(cols: Sequence[Column]) -> dict[str, Column]:
         "MEAN": mean,
         "VAR": F.when(n > 0, sq_dev / n),
     }
+
+
+def sentinel_flag(c: Column, value: float = DAYS_PLACEHOLDER) -> Column:
+    """True where the value equals the placeholder; a missing value gives false."""
+    return c.eqNullSafe(F.lit(value))
+
+
+def threshold_flag(c: Column, above: float = 0) -> Column:
+    """1 where the value exceeds ``above``, else 0 (also when missing)."""
+    return F.when(c > above, F.lit(1)).otherwise(F.lit(0))
+
+
+def days_to_years(c: Column, absolute: bool = True) -> Column:
+    """A day offset in years: ``|x| / 365``, or ``x / -365`` when not absolute."""
+    return (F.abs(c.cast("double")) if absolute else c.cast("double") / -1.0) / 365.0

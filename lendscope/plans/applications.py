@@ -16,7 +16,15 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import DAYS_PLACEHOLDER, numeric_columns, qcol, safe_divide, sentinel_to_null, string_columns
+from lendscope.functions.columns import (
+    DAYS_PLACEHOLDER,
+    numeric_columns,
+    qcol,
+    safe_divide,
+    sentinel_flag,
+    sentinel_to_null,
+    string_columns,
+)
 from lendscope.operators.encoding import first_appearance_codes, fit_vocabularies, fit_vocabulary, sorted_codes
 from lendscope.operators.statistics import correlations_with, exact_quantiles, rank_by, unpivot
 from lendscope.plans.features import cleaned_applications
@@ -81,6 +89,17 @@ def monomials(inputs: Sequence[str], degree: int = 3) -> list[tuple[str, tuple[i
     return out
 
 
+def polynomial_terms(columns: Sequence, names: Sequence[str], degree: int = 3) -> list:
+    """Named products of the input columns for every monomial up to ``degree``."""
+    terms = []
+    for name, combo in monomials(names, degree):
+        expr = F.lit(1.0)
+        for i in combo:
+            expr = expr * columns[i]
+        terms.append(expr.alias(name))
+    return terms
+
+
 def polynomial_features(train: DataFrame, test: DataFrame, degree: int = 3) -> DataFrame:
     """All monomials up to ``degree`` of the external scores and absolute age,
     after filling gaps with the training medians."""
@@ -89,12 +108,7 @@ def polynomial_features(train: DataFrame, test: DataFrame, degree: int = 3) -> D
     medians = fitted_medians(tr, POLYNOMIAL_INPUTS)
     both = stacked(tr, te)
     filled = [F.coalesce(qcol(c).cast("double"), F.lit(medians[c])) for c in POLYNOMIAL_INPUTS]
-    terms = []
-    for name, combo in monomials(POLYNOMIAL_INPUTS, degree):
-        expr = F.lit(1.0)
-        for i in combo:
-            expr = expr * filled[i]
-        terms.append(expr.alias(name))
+    terms = polynomial_terms(filled, POLYNOMIAL_INPUTS, degree)
     return both.select(KEY, F.col(LABEL).cast("int").alias(LABEL), *terms)
 
 
@@ -106,10 +120,12 @@ def polynomial_term_correlations(poly: DataFrame) -> DataFrame:
     return rank_by(corr, "r", "term")
 
 
-def training_medians_and_ranges(train: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
+def training_medians_and_ranges(
+    train: DataFrame, approximate: bool = False, accuracy: int = 10000, exclude: Sequence[str] = (KEY, LABEL)
+) -> DataFrame:
     """Median, min and max of every non-string feature over training rows;
     columns with no value at all are absent."""
-    cols = numeric_columns(train, exclude=[KEY, LABEL])
+    cols = numeric_columns(train, exclude=exclude)
     long = unpivot(train, cols).where(F.col("value").isNotNull())
     ranges = long.groupBy("column_name").agg(F.min("value").alias("min"), F.max("value").alias("max"))
     if approximate:
@@ -157,7 +173,7 @@ def category_vocabulary(tables: dict[str, DataFrame]) -> DataFrame:
 def _placeholder_flagged(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
-            "DAYS_EMPLOYED_ANOM": F.col("DAYS_EMPLOYED").eqNullSafe(F.lit(DAYS_PLACEHOLDER)).cast("double"),
+            "DAYS_EMPLOYED_ANOM": sentinel_flag(F.col("DAYS_EMPLOYED")).cast("double"),
             "DAYS_EMPLOYED": sentinel_to_null(F.col("DAYS_EMPLOYED"), DAYS_PLACEHOLDER),
             "DAYS_BIRTH": F.abs(F.col("DAYS_BIRTH")),
         }
@@ -214,18 +230,35 @@ def baseline_matrix(train: DataFrame, test: DataFrame, extra: dict | None = None
     features = [c for c in ordered if c not in (KEY, LABEL)]
     tr = tr.select(*[qcol(c) for c in ordered])
     te = te.select(*[qcol(c) for c in ordered if c != LABEL]).withColumn(LABEL, F.lit(None).cast("int"))
-    fitted = training_medians_and_ranges(tr.select(KEY, LABEL, *[qcol(c).cast("double").alias(c) for c in features]))
-    # One row per feature column.
-    stats = {r["column_name"]: (r["median"], r["min"], r["max"]) for r in fitted.collect()}
-    kept = [c for c in features if c in stats]
+    fitted = fit_column_stats(tr, features)
+    kept = [c for c in features if c in fitted]
+    both = tr.unionByName(te.select(*tr.columns))
+    both = scale_min_max(impute_median(both, fitted, kept), fitted, kept)
+    return both.select(KEY, F.col(LABEL).cast("int").alias(LABEL), *[qcol(c) for c in kept])
 
-    def scaled(c: str):
-        med, lo, hi = stats[c]
-        span = (hi - lo) if hi != lo else 1.0
-        return ((F.coalesce(qcol(c).cast("double"), F.lit(med)) - F.lit(lo)) / F.lit(span)).alias(c)
 
-    both = tr.unionByName(te.select(*tr.columns))
-    return both.select(KEY, F.col(LABEL).cast("int").alias(LABEL), *[scaled(c) for c in kept])
+def fit_column_stats(train: DataFrame, columns: Sequence[str]) -> dict[str, tuple]:
+    """``{column: (median, min, max)}`` over the training rows; columns with no
+    value are absent.  One row per column comes back to the driver."""
+    cast = train.select(*[qcol(c).cast("double").alias(c) for c in columns])
+    rows = training_medians_and_ranges(cast, exclude=()).collect()
+    return {r["column_name"]: (r["median"], r["min"], r["max"]) for r in rows}
+
+
+def impute_median(df: DataFrame, fitted: dict[str, tuple], columns: Sequence[str]) -> DataFrame:
+    """Fill missing values with the fitted training medians."""
+    return df.withColumns({c: F.coalesce(qcol(c).cast("double"), F.lit(fitted[c][0])) for c in columns})
+
+
+def scale_min_max(df: DataFrame, fitted: dict[str, tuple], columns: Sequence[str]) -> DataFrame:
+    """``(x - min) / (max - min)`` with the fitted training range; a zero range
+    counts as 1, and values outside the training range are not clipped."""
+    out = {}
+    for c in columns:
+        _, lo, hi = fitted[c]
+        span = (hi - lo) if hi != lo else 1.0
+        out[c] = (qcol(c).cast("double") - F.lit(lo)) / F.lit(span)
+    return df.withColumns(out)
 
 
 # Jobs.

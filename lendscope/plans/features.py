@@ -25,6 +25,7 @@ from lendscope.functions.columns import (
     safe_divide,
     sentinel_to_null,
     string_columns,
+    threshold_flag,
 )
 from lendscope.operators.aggregates import aggregate_by_key, indicator_aggregates, spec_columns
 from lendscope.operators.relational import exclude_value
@@ -222,7 +223,7 @@ def credit_card_rows(cards: DataFrame) -> DataFrame:
         {
             "LIMIT_USE": safe_divide(F.col("AMT_BALANCE"), F.col("AMT_CREDIT_LIMIT_ACTUAL")),
             "PAYMENT_DIV_MIN": safe_divide(F.col("AMT_PAYMENT_CURRENT"), F.col("AMT_INST_MIN_REGULARITY")),
-            "LATE_PAYMENT": F.when(F.col("SK_DPD") > 0, F.lit(1)).otherwise(F.lit(0)),
+            "LATE_PAYMENT": threshold_flag(F.col("SK_DPD"), 0),
             "DRAWING_LIMIT_RATIO": safe_divide(F.col("AMT_DRAWINGS_ATM_CURRENT"), F.col("AMT_CREDIT_LIMIT_ACTUAL")),
         }
     )

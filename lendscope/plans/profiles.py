@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import is_floating, missing, numeric_columns, qcol, safe_divide, string_columns
+from lendscope.functions.columns import days_to_years, is_floating, missing, numeric_columns, qcol, safe_divide, string_columns
 from lendscope.operators.statistics import (
     correlations_with,
     corrected_moments,
@@ -200,7 +200,7 @@ def outlier_counts(df: DataFrame, column: str = "AMT_INCOME_TOTAL", above: float
 
 
 def years_from_days(c) -> object:
-    return F.abs(c.cast("double")) / DAYS_PER_YEAR
+    return days_to_years(c, absolute=True)
 
 
 def age_bin_default_rate(df: DataFrame, edges: Sequence[float] = tuple(range(20, 75, 5)), label: str = "TARGET") -> DataFrame:

@@ -88,3 +88,20 @@ def test_baseline_scores_pair_each_test_id(spark, tiny_dir):
         spark.createDataFrame([(f, float(i + 1)) for i, f in enumerate(forest.features)], "feature string, importance double"), 15
     ).toPandas()
     assert len(norm) == 15 and norm["importance_normalized"].sum() <= 1 + 1e-12
+
+
+def test_baseline_matrix_laws(spark, small_dir):
+    from lendscope.plans.applications import baseline_matrix
+
+    t = read_tables(spark, small_dir, ("application_train", "application_test"))
+    matrix = baseline_matrix(t["application_train"], t["application_test"]).cache()
+    feats = [c for c in matrix.columns if c not in ("SK_ID_CURR", "TARGET")]
+    assert all(dict(matrix.dtypes)[c] == "double" for c in feats)
+    for c in ("DAYS_EMPLOYED_ANOM", "DAYS_BIRTH", "NAME_CONTRACT_TYPE", "FLAG_OWN_CAR", "FLAG_OWN_REALTY", "EXT_SOURCE_1"):
+        assert c in feats
+    train = matrix.where("TARGET IS NOT NULL")
+    bounds = train.agg(*[F.min(f"`{c}`").alias(f"lo{i}") for i, c in enumerate(feats)], *[F.max(f"`{c}`").alias(f"hi{i}") for i, c in enumerate(feats)]).collect()[0]
+    for i, _ in enumerate(feats):
+        assert 0.0 <= bounds[f"lo{i}"] and bounds[f"hi{i}"] <= 1.0
+    assert matrix.select(*[F.count_if(F.col(f"`{c}`").isNull()) for c in feats]).collect()[0] == tuple([0] * len(feats))
+    assert matrix.count() == t["application_train"].count() + t["application_test"].count()
