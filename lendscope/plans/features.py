@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from lendscope.functions.columns import (
     DAYS_PLACEHOLDER,
     indicator,
-    qcol,
     row_product,
     row_stats,
     row_sum_skip_nulls,

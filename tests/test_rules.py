@@ -247,3 +247,36 @@ def test_profiles_keep_columns_without_values(spark):
     assert approx["empty"]["count"] == 0
     moments = {r["column_name"]: r for r in corrected_moments(df, ["column_name"]).collect()}
     assert moments["empty"]["n"] == 0 and moments["empty"]["skewness"] is None
+
+
+def test_approximate_profiles_keep_their_error_bounds(spark, small_dir):
+    from lendscope.plans import applications
+    from lendscope.sources.tables import read_table
+
+    train = read_table(spark, small_dir, "application_train")
+    approx = {r["column_name"]: r for r in profiles.describe_columns(train, approximate=True).collect()}
+    medians = {r["column_name"]: r for r in applications.training_medians_and_ranges(train, approximate=True).collect()}
+    pdf = train.toPandas()
+    for column, row in approx.items():
+        values = pdf[column].dropna().to_numpy(dtype=float)
+        n = len(values)
+        for name, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+            v = row[name]
+            assert v in set(values)
+            assert (values < v).sum() <= (p + 0.01) * n and (values <= v).sum() >= (p - 0.01) * n
+        if column in medians:
+            m = medians[column]["median"]
+            assert (values < m).sum() <= 0.51 * n and (values <= m).sum() >= 0.49 * n
+
+
+def test_approximate_distinct_loans_error(spark, small_dir):
+    from lendscope.sources.tables import read_table
+
+    got = profiles.run_approximate_distinct_loans(spark, small_dir).toPandas().set_index("SK_ID_CURR")
+    pdf = read_table(spark, small_dir, "installments_payments").toPandas()
+    exact = pdf.groupby("SK_ID_CURR")["SK_ID_PREV"].nunique()
+    rows = pdf.groupby("SK_ID_CURR").size()
+    assert (got["exact_rows"] == rows.reindex(got.index)).all()
+    err = (got["distinct_loans"] - exact.reindex(got.index)).abs()
+    assert (err <= np.maximum(1, 0.1 * exact.reindex(got.index))).all()
+    assert (err / exact.reindex(got.index)).mean() <= 0.05
