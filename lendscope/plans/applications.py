@@ -34,6 +34,23 @@ from lendscope.sources.tables import read_table, read_tables, store_table
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
 POLYNOMIAL_INPUTS = ("EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3", "DAYS_BIRTH")
+# Columns the baseline matrix lists first, in this order; the others follow in
+# table order, then the category indicators.
+BASELINE_LEADING = (
+    KEY,
+    LABEL,
+    "DAYS_EMPLOYED_ANOM",
+    "DAYS_BIRTH",
+    "DAYS_EMPLOYED",
+    "AMT_INCOME_TOTAL",
+    "AMT_CREDIT",
+    "EXT_SOURCE_1",
+    "EXT_SOURCE_2",
+    "EXT_SOURCE_3",
+    "NAME_CONTRACT_TYPE",
+    "FLAG_OWN_CAR",
+    "FLAG_OWN_REALTY",
+)
 DOMAIN_RATIOS = ("CREDIT_INCOME_PERCENT", "ANNUITY_INCOME_PERCENT", "CREDIT_TERM", "DAYS_EMPLOYED_PERCENT")
 
 
@@ -225,7 +242,7 @@ def baseline_matrix(train: DataFrame, test: DataFrame, extra: dict | None = None
         te = te.withColumns(extra)
     tr, te, _ = encode_by_cardinality(tr, te)
     shared = [c for c in tr.columns if c in set(te.columns) or c == LABEL]
-    first = [KEY, LABEL, "DAYS_EMPLOYED_ANOM"]
+    first = [c for c in BASELINE_LEADING if c in shared or c == LABEL]
     ordered = first + [c for c in shared if c not in first]
     features = [c for c in ordered if c not in (KEY, LABEL)]
     tr = tr.select(*[qcol(c) for c in ordered])
