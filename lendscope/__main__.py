@@ -1,7 +1,7 @@
 """Run one job from the command line, e.g. with spark-submit:
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/lendscope \\
-        -m lendscope bureau_features /data/lending [--out /data/features/bureau]
+    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/lendscope --py-files lendscope.zip \\
+        lendscope/__main__.py bureau_features /data/lending [--out /data/features/bureau]
 
 Every ``run_<name>`` function of the plan and stream modules is a job.  The
 result is written as Parquet to ``--out`` when given, otherwise its first rows
