@@ -157,8 +157,9 @@ def roc_auc(
     buckets: int = 1024,
     approximate_bins: int | None = None,
 ) -> DataFrame:
-    """ROC AUC per group: probability that a positive outscores a negative,
-    ties counting one half; higher score means positive.
+    """ROC AUC per group (``groups`` must name at least one column): the
+    probability that a positive outscores a negative, ties counting one half;
+    higher score means positive.
 
     Scores are counted per distinct value; values are split into equal-width
     buckets so the running count of negatives is computed bucket by bucket in
@@ -176,14 +177,15 @@ def roc_auc(
         F.count(F.lit(1)).alias("n"),
         F.sum("y").cast("bigint").alias("positives"),
     )
-    data = data.join(F.broadcast(rng.select(*groups, "_lo", "_hi")), list(groups), "inner") if groups else data.crossJoin(rng.select("_lo", "_hi"))
+    # One row per group (a profiled column, a boosting round): a bounded table.
+    data = data.join(F.broadcast(rng.select(*groups, "_lo", "_hi")), list(groups), "inner")
     width = F.col("_hi") - F.col("_lo")
+    position = F.when(width > 0, (F.col("s") - F.col("_lo")) / width).otherwise(F.lit(0.0))
     if approximate_bins:
-        binned = F.when(width > 0, F.least(F.floor((F.col("s") - F.col("_lo")) / width * approximate_bins), F.lit(approximate_bins - 1))).otherwise(0)
-        data = data.withColumn("s", binned.cast("double"))
-    bucket = F.when(width > 0, F.least(F.floor((F.col("s") - F.col("_lo")) / width * buckets), F.lit(buckets - 1))).otherwise(0)
-    if approximate_bins:
-        bucket = F.least(F.floor(F.col("s") * buckets / approximate_bins), F.lit(buckets - 1))
+        # Each score becomes its equal-width bin; ties inside a bin count one half.
+        data = data.withColumn("s", F.least(F.floor(position * approximate_bins), F.lit(approximate_bins - 1)).cast("double"))
+        position = F.col("s") / approximate_bins
+    bucket = F.least(F.floor(position * buckets), F.lit(buckets - 1))
     counts = data.withColumn("b", bucket.cast("int")).groupBy(*groups, "b", "s").agg(
         F.sum("y").alias("pos"), (F.count(F.lit(1)) - F.sum("y")).alias("neg")
     )
@@ -196,7 +198,7 @@ def roc_auc(
     contrib = below.groupBy(*groups).agg(
         F.sum(F.col("pos") * (F.col("off") + F.col("nb")) + 0.5 * F.col("pos") * F.col("neg")).alias("_w")
     )
-    out = rng.join(contrib, list(groups), "left") if groups else rng.crossJoin(contrib)
+    out = rng.join(contrib, list(groups), "left")
     negatives = F.col("n") - F.col("positives")
     auc = F.when((F.col("positives") > 0) & (negatives > 0), F.col("_w") / (F.col("positives") * negatives))
     return out.select(*groups, "n", "positives", auc.cast("double").alias("auc"))
