@@ -204,11 +204,15 @@ def roc_auc(
     return out.select(*groups, "n", "positives", auc.cast("double").alias("auc"))
 
 
-def equal_width_histogram(long: DataFrame, groups: Sequence[str], bins: int, by: str | None = None) -> DataFrame:
+def equal_width_histogram(
+    long: DataFrame, groups: Sequence[str], bins: int, split: tuple[str, Sequence] | None = None
+) -> DataFrame:
     """Equal-width bins from min to max per group, left-closed except the last,
     which also holds the maximum; a zero range is widened by 0.5 each way.
-    With ``by`` (e.g. a label), counts are split by it on shared edges.
-    Every (group, bin[, by]) row is returned, empty bins with count 0."""
+
+    With ``split = (column, values)`` the edges are shared by all rows and the
+    counts are split by the column's listed values.  Every (group, bin[,
+    value]) row is returned, empty bins with count 0."""
     present = long.where(F.col("value").isNotNull())
     rng = present.groupBy(*groups).agg(F.min("value").alias("_mn"), F.max("value").alias("_mx"))
     same = F.col("_mn") == F.col("_mx")
@@ -218,15 +222,15 @@ def equal_width_histogram(long: DataFrame, groups: Sequence[str], bins: int, by:
         F.when(same, F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"),
     )
     width = (F.col("_hi") - F.col("_lo")) / bins
-    binned = present.join(rng, list(groups), "inner").withColumn(
+    # One row per group: bounded by the number of profiled columns.
+    binned = present.join(F.broadcast(rng), list(groups), "inner").withColumn(
         "bin", F.least(F.floor((F.col("value") - F.col("_lo")) / width) + 1, F.lit(bins)).cast("int")
     )
-    keys = [*groups, "bin"] + ([by] if by else [])
+    keys = [*groups, "bin"] + ([split[0]] if split else [])
     counts = binned.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
     grid = rng.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-    if by:
-        values = present.select(by).distinct()
-        grid = grid.crossJoin(values)
+    if split:
+        grid = grid.withColumn(split[0], F.explode(F.array(*[F.lit(v) for v in split[1]])))
     grid = grid.select(
         *keys,
         (F.col("_lo") + (F.col("bin") - 1) * width).alias("lo"),

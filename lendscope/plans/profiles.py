@@ -281,7 +281,9 @@ def score_auc(df: DataFrame, columns: Sequence[str] = EXT_SOURCES, label: str =
     return roc_auc(long, ["column_name"], approximate_bins=approximate_bins)
 
 
-def histogram_by_label(df: DataFrame, bins: int = 20, label: str = "TARGET") -> DataFrame:
+def histogram_by_label(df: DataFrame, bins: int = 20, label: str = "TARGET", labels: Sequence[int] = (0, 1)) -> DataFrame:
+    """Histograms of three affordability ratios on edges shared by both labels,
+    with the counts split by label."""
     ratios = df.select(
         qcol(label).alias("TARGET"),
         safe_divide(F.col("AMT_CREDIT"), F.col("AMT_INCOME_TOTAL")).alias("LOAN_INCOME_RATIO"),
@@ -289,17 +291,8 @@ def histogram_by_label(df: DataFrame, bins: int = 20, label: str = "TARGET") ->
         safe_divide(F.col("AMT_CREDIT"), F.col("AMT_ANNUITY")).alias("ANNUITY LENGTH"),
     )
     long = unpivot(ratios, ["LOAN_INCOME_RATIO", "ANNUITY_INCOME_RATIO", "ANNUITY LENGTH"], keep=["TARGET"])
-    hist = equal_width_histogram(long, ["column_name"], bins)
-    # Shared edges: bins over both labels, then counts split per label.
-    labels = df.sparkSession.createDataFrame([(0,), (1,)], "TARGET int")
-    grid = hist.select("column_name", "bin", "lo", "hi").crossJoin(labels)
-    counts = (
-        equal_width_histogram(long, ["column_name"], bins, by="TARGET")
-        .select("column_name", "bin", "TARGET", "count")
-    )
-    return grid.join(counts, ["column_name", "bin", "TARGET"], "left").select(
-        "column_name", "bin", "TARGET", "lo", "hi", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")
-    )
+    hist = equal_width_histogram(long, ["column_name"], bins, split=("TARGET", labels))
+    return hist.select("column_name", "bin", F.col("TARGET").cast("int").alias("TARGET"), "lo", "hi", "count")
 
 
 DENSITY_COLUMNS = (
@@ -552,7 +545,9 @@ def key_validation(child: DataFrame, key: str, parent_keys: DataFrame) -> DataFr
         F.sum("_c").alias("row_count"), F.sum(F.when(F.col("_k").isNull(), F.col("_c")).otherwise(0)).alias("null_keys")
     )
     distinct_rows = child.distinct().agg(F.count(F.lit(1)).alias("_d"))
-    return totals.crossJoin(orphans).crossJoin(distinct_rows).select(
+    one = F.lit(1).alias("_one")
+    joined = totals.select("*", one).join(orphans.select("*", one), "_one").join(distinct_rows.select("*", one), "_one")
+    return joined.select(
         F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
         (F.coalesce("row_count", F.lit(0)) - F.col("_d")).cast("bigint").alias("repeated_rows"),
         F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),

@@ -280,3 +280,21 @@ def test_approximate_distinct_loans_error(spark, small_dir):
     err = (got["distinct_loans"] - exact.reindex(got.index)).abs()
     assert (err <= np.maximum(1, 0.1 * exact.reindex(got.index))).all()
     assert (err / exact.reindex(got.index)).mean() <= 0.05
+
+
+def test_histogram_by_label_matches_numpy(spark, small_dir):
+    from lendscope.sources.tables import read_table
+
+    train = read_table(spark, small_dir, "application_train")
+    got = profiles.histogram_by_label(train).toPandas()
+    pdf = train.toPandas()
+    ratio = (pdf["AMT_CREDIT"] / pdf["AMT_ANNUITY"].where(pdf["AMT_ANNUITY"] != 0)).astype(float)
+    ok = ratio.notna()
+    edges = np.linspace(ratio[ok].min(), ratio[ok].max(), 21)
+    sub = got[got["column_name"] == "ANNUITY LENGTH"]
+    assert len(sub) == 40
+    for t in (0, 1):
+        values = ratio[ok & (pdf["TARGET"] == t)].to_numpy()
+        counts, _ = np.histogram(values, bins=edges)
+        mine = sub[sub["TARGET"] == t].sort_values("bin")["count"].to_numpy()
+        assert list(mine) == list(counts)
