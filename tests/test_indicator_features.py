@@ -4,6 +4,7 @@ direct pandas computation over the raw rows."""
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 import pandas as pd
 import pytest
 
@@ -95,3 +96,36 @@ def test_csv_round_trip_is_lossless(spark, small_dir):
     want = features.bureau_features(t["bureau"], t["bureau_balance"])
     assert [(f.name, f.dataType) for f in got.schema] == [(f.name, f.dataType) for f in want.schema]
     assert_frames_match(got.toPandas(), want.toPandas(), "SK_ID_CURR", rel=1e-12, abs_tol=0)
+
+
+def test_exploratory_matrix_joins_its_pieces(spark, small_dir):
+    from lendscope.plans import exploratory
+    from lendscope.sources.tables import read_tables
+
+    tables = read_tables(spark, small_dir)
+    matrix = exploratory.exploratory_matrix(tables).cache()
+    train = tables["application_train"]
+    assert matrix.count() == train.count()
+    assert matrix.select("SK_ID_CURR").distinct().count() == train.count()
+    cols = matrix.columns
+    assert len(cols) == len({c.lower() for c in cols})
+    for name in ("LOAN_INCOME_RATIO", "ANNUITY LENGTH", "PREV_APP_COUNT", "AMT_ANNUITY_PAVG", "NAME_CONTRACT_STATUS",
+                 "NAME_CONTRACT_STATUS_CCAVG", "MONTHS_BALANCE_B_B", "NAME_CONTRACT_STATUS_CAVG", "SK_ID_CURR_CNT_INSTALL"):
+        assert name in cols
+    # A joined piece keeps its values: the bureau-credit means arrive unchanged.
+    means = exploratory.numeric_means(tables["bureau"]).select("SK_ID_CURR", F.col("DAYS_CREDIT").alias("want"))
+    joined = matrix.select("SK_ID_CURR", "DAYS_CREDIT").join(means, "SK_ID_CURR")
+    assert joined.where(~F.col("DAYS_CREDIT").eqNullSafe(F.col("want"))).count() == 0
+    assert not any(c.startswith("SK_ID_PREV") or c.startswith("SK_ID_BUREAU") for c in cols)
+
+
+def test_schema_profile_laws(spark, small_dir):
+    from lendscope.plans import profiles
+
+    train = read_table(spark, small_dir, "application_train")
+    prof = profiles.schema_profile(train).toPandas()
+    assert list(prof["column_name"]) == train.columns or set(prof["column_name"]) == set(train.columns)
+    assert prof.set_index("column_name").loc["SK_ID_CURR", "non_missing"] == train.count()
+    per_type = prof.groupby("data_type")["type_column_count"].first()
+    assert per_type.sum() == len(train.columns)
+    assert set(prof["data_type"]) == {"bigint", "int", "double", "string"}

@@ -105,3 +105,37 @@ def test_baseline_matrix_laws(spark, small_dir):
         assert 0.0 <= bounds[f"lo{i}"] and bounds[f"hi{i}"] <= 1.0
     assert matrix.select(*[F.count_if(F.col(f"`{c}`").isNull()) for c in feats]).collect()[0] == tuple([0] * len(feats))
     assert matrix.count() == t["application_train"].count() + t["application_test"].count()
+
+
+@pytest.fixture(scope="module")
+def large_dir():
+    import os
+
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+def test_baselines_rank_held_out_defaulters(spark, large_dir):
+    train = read_table(spark, large_dir, "application_train")
+    result = {r["model"]: r for r in modelling.baseline_holdout_auc(spark, train).collect()}
+    assert set(result) == {"logistic", "forest", "forest_domain"}
+    n = train.count()
+    for row in result.values():
+        assert row["auc"] >= 0.60
+        assert abs(row["n_holdout"] - 0.2 * n) <= 4 * math.sqrt(0.16 * n)
+
+
+def test_boosted_bags_rank_held_out_defaulters(spark, large_dir):
+    # Scoring rows: a seeded fifth of the labelled applications with the label removed.
+    from lendscope.operators.models import holdout_flag
+    from lendscope.operators.statistics import roc_auc
+
+    tables = read_tables(spark, large_dir)
+    train = tables["application_train"].withColumn("_hold", holdout_flag("SK_ID_CURR", 0.2, 7))
+    held = train.where("_hold").drop("_hold")
+    tables["application_train"] = train.where("NOT _hold").drop("_hold")
+    tables["application_test"] = held.drop("TARGET")
+    fitted = modelling.bagged_boosting(spark, model_matrix(tables), max_rounds=40)
+    scored = fitted.scores.join(held.select("SK_ID_CURR", F.col("TARGET").alias("label")), "SK_ID_CURR").withColumn("g", F.lit(1))
+    auc = roc_auc(scored, ["g"], score="TARGET", label="label").collect()[0]["auc"]
+    assert auc >= 0.62
+    assert fitted.bags.where("valid_auc < 0.62").count() == 0
