@@ -62,6 +62,7 @@ def stacked(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def domain_ratio_columns() -> dict:
+    """The four affordability and employment ratios as column expressions."""
     employed = sentinel_to_null(F.col("DAYS_EMPLOYED"), DAYS_PLACEHOLDER)
     birth = F.abs(F.col("DAYS_BIRTH"))
     return {
@@ -88,6 +89,7 @@ def fitted_medians(train: DataFrame, columns: Sequence[str]) -> dict[str, float
 
 
 def monomial_name(inputs: Sequence[str], combo: Sequence[int]) -> str:
+    """Column name of a monomial: factors joined by '__', powers as _POW2/_POW3, constant 'ONE'."""
     if not combo:
         return "ONE"
     parts = []
@@ -188,6 +190,7 @@ def category_vocabulary(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _placeholder_flagged(df: DataFrame) -> DataFrame:
+    """Flag and remove the employment placeholder and make age positive."""
     return df.withColumns(
         {
             "DAYS_EMPLOYED_ANOM": sentinel_flag(F.col("DAYS_EMPLOYED")).cast("double"),
@@ -282,11 +285,13 @@ def scale_min_max(df: DataFrame, fitted: dict[str, tuple], columns: Sequence[str
 
 
 def _apps(spark, source_dir: str):
+    """The training and scoring applications."""
     t = read_tables(spark, source_dir, ("application_train", "application_test"))
     return t["application_train"], t["application_test"]
 
 
 def run_domain_features(spark, source_dir: str) -> DataFrame:
+    """Four affordability and employment ratios for every application."""
     return domain_features(*_apps(spark, source_dir))
 
 
@@ -299,22 +304,27 @@ def run_polynomial_features(spark, source_dir: str) -> DataFrame:
 
 
 def run_polynomial_term_correlations(spark, source_dir: str) -> DataFrame:
+    """The polynomial terms ranked by correlation with default on training rows."""
     return polynomial_term_correlations(polynomial_features(*_apps(spark, source_dir)))
 
 
 def run_training_medians_and_ranges(spark, source_dir: str) -> DataFrame:
+    """Median, minimum and maximum of every training feature: the state imputation and scaling reuse."""
     return training_medians_and_ranges(read_table(spark, source_dir, "application_train"))
 
 
 def run_approximate_training_medians(spark, source_dir: str) -> DataFrame:
+    """Approximate training medians from mergeable quantile sketches, with exact ranges."""
     return training_medians_and_ranges(read_table(spark, source_dir, "application_train"), approximate=True)
 
 
 def run_factorize_vocabulary(spark, source_dir: str) -> DataFrame:
+    """First-appearance codes of every application string value, as a reusable vocabulary."""
     return factorize_vocabulary(*_apps(spark, source_dir))
 
 
 def run_label_encode_strings(spark, source_dir: str) -> DataFrame:
+    """Sorted codes of every string column of earlier applications ('NULL' coded as text)."""
     return label_encode_strings(read_table(spark, source_dir, "previous_application"))
 
 
@@ -324,4 +334,5 @@ def run_category_vocabulary(spark, source_dir: str) -> DataFrame:
 
 
 def run_baseline_matrix(spark, source_dir: str) -> DataFrame:
+    """The imputed and scaled baseline matrix of all applications, stored."""
     return store_table(spark, baseline_matrix(*_apps(spark, source_dir)), "baseline_matrix")

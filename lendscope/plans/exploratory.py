@@ -72,6 +72,7 @@ def category_modes(df: DataFrame, key: str = "SK_ID_CURR") -> DataFrame:
 
 
 def weighted_means(df: DataFrame, columns: Sequence[str] | None = None, key: str = "SK_ID_CURR") -> DataFrame:
+    """Recency-weighted mean of the given (default: every numeric, non-id) columns per key."""
     cols = list(columns) if columns is not None else numeric_columns(df, exclude=IDS)
     return recency_weighted_means(df, key, cols)
 
@@ -113,6 +114,7 @@ def applicant_history_counts(train: DataFrame, history: dict[str, DataFrame]) ->
 
 
 def application_ratios(train: DataFrame) -> DataFrame:
+    """Training applications with the loan-to-income, annuity-to-income and annuity-length ratios."""
     return train.withColumns(
         {
             "LOAN_INCOME_RATIO": safe_divide(F.col("AMT_CREDIT"), F.col("AMT_INCOME_TOTAL")),
@@ -149,47 +151,58 @@ def exploratory_matrix(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_previous_loan_count_and_total(spark, source_dir: str) -> DataFrame:
+    """Number of earlier applications and their total credit per applicant."""
     return previous_loan_count_and_total(read_table(spark, source_dir, "previous_application"))
 
 
 def run_previous_application_means(spark, source_dir: str) -> DataFrame:
+    """Mean of every numeric column of earlier applications per applicant, ids left out."""
     return numeric_means(read_table(spark, source_dir, "previous_application"))
 
 
 def run_previous_category_modes(spark, source_dir: str) -> DataFrame:
+    """Most frequent sorted code of each string column of earlier applications per applicant."""
     return category_modes(read_table(spark, source_dir, "previous_application"))
 
 
 def run_card_recency_weighted_means(spark, source_dir: str) -> DataFrame:
+    """Recency-weighted mean of every numeric card column per applicant."""
     return weighted_means(read_table(spark, source_dir, "credit_card_balance"))
 
 
 def run_latest_card_status(spark, source_dir: str) -> DataFrame:
+    """String columns of each applicant's most recent card month."""
     return latest_status(read_table(spark, source_dir, "credit_card_balance"))
 
 
 def run_bureau_means(spark, source_dir: str) -> DataFrame:
+    """Mean of every numeric bureau column per applicant, ids left out."""
     return numeric_means(read_table(spark, source_dir, "bureau"))
 
 
 def run_latest_bureau_status(spark, source_dir: str) -> DataFrame:
+    """Latest monthly bureau status per applicant through the applicant's credits."""
     t = read_tables(spark, source_dir, ("bureau", "bureau_balance"))
     return latest_bureau_status(t["bureau"], t["bureau_balance"])
 
 
 def run_pos_recency_weighted_means(spark, source_dir: str) -> DataFrame:
+    """Recency-weighted instalment counts and days past due per applicant."""
     return weighted_means(read_table(spark, source_dir, "pos_cash_balance"), POS_WEIGHTED_COLUMNS)
 
 
 def run_latest_pos_status(spark, source_dir: str) -> DataFrame:
+    """Contract status of each applicant's most recent point-of-sale month."""
     return latest_status(read_table(spark, source_dir, "pos_cash_balance"))
 
 
 def run_installment_means(spark, source_dir: str) -> DataFrame:
+    """Mean of every numeric repayment column per applicant, ids left out."""
     return numeric_means(read_table(spark, source_dir, "installments_payments"))
 
 
 def run_applicant_history_counts(spark, source_dir: str) -> DataFrame:
+    """Rows per training applicant in the bureau, card, point-of-sale and repayment tables."""
     t = read_tables(
         spark,
         source_dir,
@@ -199,5 +212,6 @@ def run_applicant_history_counts(spark, source_dir: str) -> DataFrame:
 
 
 def run_exploratory_matrix(spark, source_dir: str) -> DataFrame:
+    """The exploratory applicant table, stored."""
     tables = read_tables(spark, source_dir)
     return store_table(spark, exploratory_matrix(tables), "exploratory_matrix")

@@ -203,6 +203,7 @@ def previous_rows(prev: DataFrame) -> DataFrame:
 
 
 def _vocabulary(df: DataFrame, columns: Sequence[str], vocabulary: Mapping[str, Sequence[str]] | None):
+    """The given vocabulary restricted to ``columns``, or one fitted from ``df``."""
     if vocabulary is not None:
         return {c: sorted(vocabulary.get(c, ())) for c in columns}
     return collect_vocabulary(fit_vocabulary(df, columns), columns)
@@ -218,6 +219,7 @@ def previous_application_features(prev: DataFrame, vocabulary: Mapping[str, Sequ
 
 
 def credit_card_rows(cards: DataFrame) -> DataFrame:
+    """Card months with the usage ratios, the late flag and the drawing-to-limit ratio added."""
     return cards.withColumns(
         {
             "LIMIT_USE": safe_divide(F.col("AMT_BALANCE"), F.col("AMT_CREDIT_LIMIT_ACTUAL")),
@@ -339,48 +341,57 @@ def model_matrix(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def run_bureau_balance_features(spark, source_dir: str) -> DataFrame:
+    """Per-credit status shares and month statistics, stored for the bureau job."""
     balance = read_table(spark, source_dir, "bureau_balance")
     return store_table(spark, bureau_balance_features(balance), "bureau_balance_features")
 
 
 def run_bureau_features(spark, source_dir: str) -> DataFrame:
+    """Per-applicant bureau features (59 columns), stored."""
     t = read_tables(spark, source_dir, ("bureau", "bureau_balance"))
     return store_table(spark, bureau_features(t["bureau"], t["bureau_balance"]), "bureau_features")
 
 
 def run_previous_application_features(spark, source_dir: str) -> DataFrame:
+    """Per-applicant features of earlier applications, with one share per category, stored."""
     prev = read_table(spark, source_dir, "previous_application")
     return store_table(spark, previous_application_features(prev), "previous_application_features")
 
 
 def run_credit_card_features(spark, source_dir: str) -> DataFrame:
+    """Per-applicant card features with one share per contract status, stored."""
     cards = read_table(spark, source_dir, "credit_card_balance")
     return store_table(spark, credit_card_features(cards), "credit_card_features")
 
 
 def run_pos_cash_features(spark, source_dir: str) -> DataFrame:
+    """Per-applicant point-of-sale features with a share and a count per status, stored."""
     pos = read_table(spark, source_dir, "pos_cash_balance")
     return store_table(spark, pos_cash_features(pos), "pos_cash_features")
 
 
 def run_installment_features(spark, source_dir: str) -> DataFrame:
+    """Per-applicant repayment features (21 columns), stored."""
     payments = read_table(spark, source_dir, "installments_payments")
     return store_table(spark, installment_features(payments), "installment_features")
 
 
 def run_application_features(spark, source_dir: str) -> DataFrame:
+    """Cleaned, enriched and integer-encoded applications, stored."""
     t = read_tables(spark, source_dir, ("application_train", "application_test"))
     return store_table(spark, application_features(t["application_train"], t["application_test"]), "application_features")
 
 
 def run_model_matrix(spark, source_dir: str) -> DataFrame:
+    """The wide modelling table, one row per application, stored."""
     return store_table(spark, model_matrix(read_tables(spark, source_dir)), "model_matrix")
 
 
 def run_bureau_features_csv_round_trip(spark, source_dir: str) -> DataFrame:
     """Per-applicant bureau features written as CSV with a header and read
     back with the table's own schema (NULL stays NULL, names keep their case)."""
-    feats = bureau_features(*[read_tables(spark, source_dir, ("bureau", "bureau_balance"))[t] for t in ("bureau", "bureau_balance")])
+    t = read_tables(spark, source_dir, ("bureau", "bureau_balance"))
+    feats = bureau_features(t["bureau"], t["bureau_balance"])
     path = output_path(spark, "bureau_features_csv")
     write_csv(feats, path)
     return read_csv(spark, path, feats.schema)

@@ -115,15 +115,18 @@ def cohorts(df: DataFrame, label: str = "TARGET") -> DataFrame:
 
 
 def cohort_describe(df: DataFrame, columns: Sequence[str] = MAIN_AMOUNTS) -> DataFrame:
+    """Summary statistics of the given columns for all rows and for defaulters."""
     long = unpivot(cohorts(df), columns, keep=["cohort"])
     return summary(long, ["cohort", "column_name"])
 
 
 def shape_moments(df: DataFrame) -> DataFrame:
+    """Bias-corrected skewness and excess kurtosis of every numeric column."""
     return corrected_moments(unpivot(df, numeric_columns(df)), ["column_name"])
 
 
 def string_cardinality(df: DataFrame) -> DataFrame:
+    """Distinct non-missing values per string column."""
     long = unpivot(df, string_columns(df), value_type="string")
     return long.groupBy("column_name").agg(F.count_distinct("value").alias("distinct_values"))
 
@@ -168,6 +171,7 @@ def class_balance(df: DataFrame, segments: Mapping[str, object], label: str = "T
 
 
 def target_rate_by_category(df: DataFrame, label: str = "TARGET") -> DataFrame:
+    """Applicants, defaulters and default rate per value of every string column."""
     cols = string_columns(df)
     long = unpivot(df, cols, keep=[label], value_type="string").where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(
@@ -177,6 +181,7 @@ def target_rate_by_category(df: DataFrame, label: str = "TARGET") -> DataFrame:
 
 
 def sentinel_impact(df: DataFrame, column: str = "DAYS_EMPLOYED", value: int = 365243, label: str = "TARGET") -> DataFrame:
+    """Row count and default percentage with and without a placeholder value."""
     flag = qcol(column).eqNullSafe(F.lit(value)).alias("is_placeholder")
     counts = df.groupBy(flag).agg(F.count(F.lit(1)).alias("applicants"), F.count_if(qcol(label) == 1).alias("_d"))
     both = df.sparkSession.createDataFrame([(True,), (False,)], "is_placeholder boolean")
@@ -189,6 +194,7 @@ def sentinel_impact(df: DataFrame, column: str = "DAYS_EMPLOYED", value: int = 3
 
 
 def outlier_counts(df: DataFrame, column: str = "AMT_INCOME_TOTAL", above: float = 10_000_000, label: str = "TARGET") -> DataFrame:
+    """Rows above a threshold and the largest value, for all rows and for defaulters."""
     tagged = cohorts(df, label)
     counts = tagged.groupBy("cohort").agg(
         F.count_if(qcol(column) > above).alias("outliers"), F.max(qcol(column)).cast("double").alias("max_income")
@@ -200,6 +206,7 @@ def outlier_counts(df: DataFrame, column: str = "AMT_INCOME_TOTAL", above: float
 
 
 def years_from_days(c) -> object:
+    """Absolute day offset in years."""
     return days_to_years(c, absolute=True)
 
 
@@ -230,6 +237,7 @@ def goods_to_credit_ratio(df: DataFrame) -> DataFrame:
 
 
 def goods_to_credit_ratio_profile(df: DataFrame) -> DataFrame:
+    """Summary statistics of the filled goods-to-credit ratio for all rows and for defaulters."""
     long = cohorts(goods_to_credit_ratio(df)).select("cohort", F.col("ratio").alias("value"))
     return summary(long, ["cohort"])
 
@@ -271,6 +279,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], strict: bool = Fal
 
 
 def target_correlations(df: DataFrame, label: str = "TARGET", exclude: Sequence[str] = ()) -> DataFrame:
+    """Correlation of every numeric column with the label, ranked; undefined ones unranked."""
     cols = [c for c in numeric_columns(df, exclude=[label, *exclude])]
     return rank_by(correlations_with(df, cols, label), "r", "column_name")
 
@@ -346,16 +355,19 @@ def density_histogram(df: DataFrame, columns: Sequence[str] = DENSITY_COLUMNS, m
 
 
 def with_years(df: DataFrame) -> DataFrame:
+    """Rows with age in years added."""
     return df.withColumn("YEARS_BIRTH", years_from_days(F.col("DAYS_BIRTH")))
 
 
 def kde_by_label(df: DataFrame, label: str = "TARGET") -> DataFrame:
+    """Gaussian density curves per label of the external scores and age."""
     cols = [*EXT_SOURCES, "YEARS_BIRTH"]
     long = unpivot(with_years(df), cols, keep=[label]).where(F.col(label).isNotNull())
     return gaussian_kde(long, ["column_name", label]).select("column_name", F.col(label).cast("int").alias("TARGET"), "point", "x", "density")
 
 
 def kde_pairs(df: DataFrame, label: str = "TARGET") -> DataFrame:
+    """Two-dimensional Gaussian densities per label for every pair of the external scores and age."""
     return gaussian_kde_pairs(with_years(df), [*EXT_SOURCES, "YEARS_BIRTH"], label)
 
 
@@ -363,6 +375,7 @@ def kde_pairs(df: DataFrame, label: str = "TARGET") -> DataFrame:
 
 
 def _train(spark, source_dir: str) -> DataFrame:
+    """The training applications."""
     return read_table(spark, source_dir, "application_train")
 
 
@@ -377,39 +390,48 @@ def run_missing_value_report(spark, source_dir: str) -> DataFrame:
 
 
 def run_all_tables_missing_report(spark, source_dir: str) -> DataFrame:
+    """Missing and NaN counts of every column of the eight raw tables."""
     raw = {name: spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet") for name in TABLE_NAMES}
     return all_tables_missing_report(raw)
 
 
 def run_schema_profile(spark, source_dir: str) -> DataFrame:
+    """Type and non-missing count of every training column."""
     return schema_profile(_train(spark, source_dir))
 
 
 def run_describe_columns(spark, source_dir: str) -> DataFrame:
+    """Summary statistics with exact quartiles of every numeric training column."""
     return describe_columns(_train(spark, source_dir))
 
 
 def run_approximate_quartiles(spark, source_dir: str) -> DataFrame:
+    """Summary statistics with approximate quartiles, for inputs too large to sort."""
     return describe_columns(_train(spark, source_dir), approximate=True)
 
 
 def run_cohort_describe(spark, source_dir: str) -> DataFrame:
+    """Summary statistics of the four main amounts for all applicants and for defaulters."""
     return cohort_describe(_train(spark, source_dir))
 
 
 def run_shape_moments(spark, source_dir: str) -> DataFrame:
+    """Skewness and kurtosis of every numeric training column."""
     return shape_moments(_train(spark, source_dir))
 
 
 def run_string_cardinality(spark, source_dir: str) -> DataFrame:
+    """Distinct values per string training column."""
     return string_cardinality(_train(spark, source_dir))
 
 
 def run_suite_value_counts(spark, source_dir: str) -> DataFrame:
+    """Count and share of each accompanying-person value."""
     return value_counts(_train(spark, source_dir), ["NAME_TYPE_SUITE"]).drop("column_name")
 
 
 def run_all_value_counts(spark, source_dir: str) -> DataFrame:
+    """Value counts of every string column of earlier applications."""
     prev = read_table(spark, source_dir, "previous_application")
     return value_counts(prev, string_columns(prev))
 
@@ -419,46 +441,56 @@ CONTACT_COLUMNS = ("CNT_CHILDREN", "FLAG_MOBIL", "FLAG_EMP_PHONE", "FLAG_WORK_PH
 
 
 def run_cohort_value_counts(spark, source_dir: str) -> DataFrame:
+    """Category counts and shares among all applicants and among defaulters."""
     train = _train(spark, source_dir)
     return cohort_value_counts(train, string_columns(train) + list(CONTACT_COLUMNS))
 
 
 def run_class_balance(spark, source_dir: str) -> DataFrame:
+    """Label counts and shares overall and in two contact segments."""
     segments = {"all": F.lit(True), "FLAG_PHONE=1": F.col("FLAG_PHONE") == 1, "FLAG_EMAIL=0": F.col("FLAG_EMAIL") == 0}
     return class_balance(_train(spark, source_dir), segments)
 
 
 def run_target_rate_by_category(spark, source_dir: str) -> DataFrame:
+    """Default rate per category of every string training column."""
     return target_rate_by_category(_train(spark, source_dir))
 
 
 def run_employment_sentinel_impact(spark, source_dir: str) -> DataFrame:
+    """Default rates with and without the employment placeholder."""
     return sentinel_impact(_train(spark, source_dir))
 
 
 def run_income_outlier_counts(spark, source_dir: str) -> DataFrame:
+    """Incomes above ten million among all applicants and among defaulters."""
     return outlier_counts(_train(spark, source_dir))
 
 
 def run_age_histogram(spark, source_dir: str) -> DataFrame:
+    """Histogram of age in years with 25 equal-width bins."""
     train = _train(spark, source_dir)
     long = train.select(F.lit("YEARS_BIRTH").alias("column_name"), (F.col("DAYS_BIRTH") / -DAYS_PER_YEAR).alias("value"))
     return equal_width_histogram(long, ["column_name"], 25).select("bin", "lo", "hi", "count")
 
 
 def run_histogram_by_label(spark, source_dir: str) -> DataFrame:
+    """Label-split histograms of three affordability ratios."""
     return histogram_by_label(_train(spark, source_dir))
 
 
 def run_density_histogram(spark, source_dir: str) -> DataFrame:
+    """Freedman-Diaconis density histograms of seven columns per cohort."""
     return density_histogram(_train(spark, source_dir))
 
 
 def run_kde_by_label(spark, source_dir: str) -> DataFrame:
+    """Gaussian density curves per label."""
     return kde_by_label(_train(spark, source_dir))
 
 
 def run_kde_pairs(spark, source_dir: str) -> DataFrame:
+    """Two-dimensional Gaussian densities per label."""
     return kde_pairs(_train(spark, source_dir))
 
 
@@ -466,34 +498,42 @@ CORRELATION_COLUMNS = ("TARGET", *EXT_SOURCES, "DAYS_BIRTH")
 
 
 def run_correlation_matrix(spark, source_dir: str) -> DataFrame:
+    """Pairwise-complete correlation matrix of the label, external scores and age."""
     return correlation_matrix(_train(spark, source_dir), CORRELATION_COLUMNS)
 
 
 def run_correlation_matrix_strict(spark, source_dir: str) -> DataFrame:
+    """Correlation matrix blanked for columns with any missing value."""
     return correlation_matrix(_train(spark, source_dir), CORRELATION_COLUMNS, strict=True)
 
 
 def run_target_correlations(spark, source_dir: str) -> DataFrame:
+    """Every numeric training column ranked by correlation with default."""
     return target_correlations(_train(spark, source_dir))
 
 
 def run_external_score_auc(spark, source_dir: str) -> DataFrame:
+    """Exact AUC of each external score as a predictor of default."""
     return score_auc(_train(spark, source_dir))
 
 
 def run_approximate_auc(spark, source_dir: str) -> DataFrame:
+    """AUC of each external score from 20,000 score bins."""
     return score_auc(_train(spark, source_dir), approximate_bins=20000)
 
 
 def run_age_bin_default_rate(spark, source_dir: str) -> DataFrame:
+    """Default rate and mean age per five-year bracket."""
     return age_bin_default_rate(_train(spark, source_dir))
 
 
 def run_goods_to_credit_ratio_profile(spark, source_dir: str) -> DataFrame:
+    """Summary of the filled goods-to-credit ratio per cohort."""
     return goods_to_credit_ratio_profile(_train(spark, source_dir))
 
 
 def run_complete_case_pair_sample(spark, source_dir: str) -> DataFrame:
+    """Complete rows among the first 100,001 applications by id."""
     return complete_case_pair_sample(_train(spark, source_dir))
 
 
@@ -580,11 +620,13 @@ def run_history_key_validation(spark, source_dir: str) -> DataFrame:
 
 
 def run_model_matrix_target_correlations(spark, source_dir: str) -> DataFrame:
+    """Every modelling-table feature ranked by correlation with default."""
     matrix = model_matrix(read_tables(spark, source_dir)).where(F.col("TARGET").isNotNull())
     return target_correlations(matrix, "TARGET", exclude=["SK_ID_CURR"])
 
 
 def run_model_matrix_missing_report(spark, source_dir: str) -> DataFrame:
+    """Missing values of every modelling-table column."""
     matrix = model_matrix(read_tables(spark, source_dir))
     counts = missing_counts(matrix)
     pct = F.when(F.col("row_count") > 0, 100.0 * F.col("missing_total") / F.col("row_count"))

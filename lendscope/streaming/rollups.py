@@ -156,6 +156,7 @@ def finalize(
 
 
 def category_state(batch: DataFrame, rs: RollupSpec) -> DataFrame:
+    """Rows per (key, category value) of one batch."""
     return (
         batch.where(qcol(rs.key).isNotNull() & qcol(rs.category).isNotNull())
         .groupBy(qcol(rs.key).alias(rs.key), qcol(rs.category).alias("v"))
@@ -164,11 +165,13 @@ def category_state(batch: DataFrame, rs: RollupSpec) -> DataFrame:
 
 
 def merge_categories(old: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
+    """Add up category counts of two states."""
     both = new if old is None else old.unionByName(new)
     return both.groupBy(key, "v").agg(F.sum("c").alias("c"))
 
 
 def distinct_state(batch: DataFrame, rs: RollupSpec) -> DataFrame:
+    """Distinct (key, value) pairs of one batch."""
     return batch.where(qcol(rs.key).isNotNull() & qcol(rs.distinct_of).isNotNull()).select(
         qcol(rs.key).alias(rs.key), qcol(rs.distinct_of).alias("d")
     ).distinct()
