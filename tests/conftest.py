@@ -71,3 +71,8 @@ def duck_small(small_dir):
 @pytest.fixture(scope="session")
 def odd_dir():
     return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_views(odd_dir)
