@@ -15,7 +15,7 @@ SAME_RESULT = {
 }
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """SQL statements (DuckDB dialect, raw tables as views) that state what
     some jobs return, keyed by job name; the tests compare jobs with them."""
     statements = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
