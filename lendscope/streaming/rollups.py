@@ -22,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 from lendscope.functions.columns import nan_to_null, qcol
 from lendscope.plans.features import BUREAU_STATUSES, INSTALLMENT_SPEC, POS_CASH_SPEC
 from lendscope.sources.schemas import table_schema
-from lendscope.sources.tables import output_path, write_parquet
+from lendscope.sources.tables import is_directory, output_path, table_path, write_parquet
 
 
 @dataclass
@@ -183,6 +183,10 @@ class VersionedRollup:
     def __init__(self, spark: SparkSession, root: str, rs: RollupSpec):
         self.spark, self.root, self.rs = spark, root.rstrip("/"), rs
 
+    def latest(self) -> int | None:
+        """The newest committed version, or None before the first batch."""
+        return self._committed()
+
     def _committed(self, before: int | None = None) -> int | None:
         try:
             log = self.spark.read.parquet(f"{self.root}/commits")
@@ -276,15 +280,24 @@ def run_rollup_stream(
     )
     query = writer.start()
     query.awaitTermination()
+    if rollup.latest() is None:
+        # Nothing has arrived yet: commit an empty first version.
+        rollup.apply(spark.createDataFrame([], stream.schema), 0)
     return rollup
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A raw table read as a stream of files, with its declared schema."""
-    reader = spark.readStream.schema(table_schema(table)).option("pathGlobFilter", f"{table}*.parquet")
+    """A raw table read as a stream of files, with its declared schema.
+
+    The table is either a folder ``<table>.parquet`` of part files, or files
+    named ``<table>*.parquet`` directly in ``folder``."""
+    reader = spark.readStream.schema(table_schema(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    table_folder = table_path(folder, table)
+    if is_directory(spark, table_folder):
+        return reader.parquet(table_folder)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
 INSTALLMENT_ROLLUP = RollupSpec(key="SK_ID_CURR", spec=INSTALLMENT_SPEC, prefix="IP_", distinct_of="SK_ID_PREV")

@@ -123,3 +123,21 @@ def test_new_category_value_in_a_later_batch(spark):
         rollup.apply(b, i)
     want = pos_cash_features(first.unionByName(second).unionByName(third)).toPandas()
     assert_frames_match(rollup.result().toPandas(), want, "SK_ID_CURR", rel=1e-12, abs_tol=1e-12)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, small_dir):
+    from lendscope.streaming.rollups import run_installment_features_stream
+
+    folder = tempfile.mkdtemp(prefix="folder-layout-")
+    payments = read_table(spark, small_dir, "installments_payments")
+    payments.repartition(3).write.parquet(os.path.join(folder, "installments_payments.parquet"))
+    got = run_installment_features_stream(spark, folder).toPandas()
+    want = installment_features(payments).toPandas()
+    assert_frames_match(got, want, "SK_ID_CURR", rel=1e-9, abs_tol=1e-6)
+
+
+def test_stream_with_no_input_gives_an_empty_table(spark):
+    folder = tempfile.mkdtemp(prefix="empty-stream-")
+    rollup = run_rollup_stream(spark, table_stream(spark, folder, "installments_payments"), INSTALLMENT_ROLLUP, tempfile.mkdtemp(prefix="empty-state-"))
+    result = rollup.result()
+    assert result.count() == 0 and result.columns[0] == "SK_ID_CURR"
