@@ -1,21 +1,60 @@
-"""From raw documents to packed training sequences."""
+"""From raw documents to packed training sequences.
+
+Each stage takes (spark, docs, sf_dir) and works on all documents that the stage before
+it kept.  All but the last return the columns of the documents table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendscope.llm import line_dedup
+from lendscope.llm import line_dedup, packing, quality, secret_scan, shingle_join
 from lendscope.llm.texts import read_corpus
 from lendscope.sources.tables import store_table
 
 
+def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Without the documents that the quality classifier rejects."""
+    model = quality.fit_quality(docs, read_corpus(spark, sf_dir, "labels"))
+    return quality.score_quality(docs, model).where(quality.is_good()).select(*docs.columns)
+
+
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the lines that ten or more documents share."""
+    """Texts without the lines that ten or more documents share; a document that had
+    nothing else goes."""
     cleaned = line_dedup.dedup_lines(docs)
-    return cleaned.withColumn("text", cleaned["kept_text"]).select(*docs.columns)
+    left = (F.col("n_dropped") == 0) | (F.btrim("kept_text", F.lit(" \t\r\n")) != "")
+    return _with_text(docs, cleaned.where(left).withColumn("text", F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("text"))))
+
+
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of every group whose 5-word shingles agree to 80 percent or more."""
+    return shingle_join.keep_one_of_each(docs)
+
+
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Texts with every secret replaced; the documents stay."""
+    return _with_text(docs, secret_scan.mask_secrets(secret_scan.scan_secrets(docs)))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Where each piece of a document lies in the training sequences."""
+    return packing.pack_documents(docs)
+
+
+def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
+    """The documents' columns, with the length of the new text."""
+    return changed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
-STAGES = [("line dedup", drop_shared_lines)]
+STAGES = [
+    ("quality classifier", keep_good_documents),
+    ("line dedup", drop_shared_lines),
+    ("near copies", keep_one_of_near_copies),
+    ("secret scan", mask_secrets),
+    ("sequence packing", pack_sequences),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
