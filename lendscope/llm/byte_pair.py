@@ -34,7 +34,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Code points handled at once; bounds a task's memory whatever the documents' lengths.
 BLOCK_CHARS = 1 << 20
 #: Merged pieces remembered by a Python worker.
-CACHE_PIECES = 1 << 20
+CACHE_PIECES = 1 << 19
 
 # The code points with the Unicode property White_Space.
 WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
@@ -210,19 +210,20 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame
     Columns of ``docs`` named like the new ones are replaced.
     """
     lines = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+    plain = docs.drop("ids", "offsets")
+    schema = _with(plain.schema, ids=T.BinaryType(), offsets=T.BinaryType())
+    return plain.mapInPandas(lambda batches: encode_batches(batches, lines.value), schema)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = encoder(lines.value)
-        lengths = _token_table(lines.value)[1]
-        for batch in batches:
-            for rows in blocks_of(batch):
-                ids = own.encode(rows["text"].fillna("").tolist())
-                sizes = (lengths[np.frombuffer(x, dtype="<u4")] for x in ids)
-                offsets = [(np.cumsum(s) - s).astype("<u4").tobytes() for s in sizes]
-                yield rows.assign(ids=ids, offsets=offsets)
 
-    plain = docs.drop("ids", "offsets")
-    return plain.mapInPandas(encode, _with(plain.schema, ids=T.BinaryType(), offsets=T.BinaryType()))
+def encode_batches(batches: Iterator[pd.DataFrame], rank_lines: bytes) -> Iterator[pd.DataFrame]:
+    """``encode_documents`` within a task."""
+    own, lengths = encoder(rank_lines), _token_table(rank_lines)[1]
+    for batch in batches:
+        for rows in blocks_of(batch):
+            ids = own.encode(rows["text"].fillna("").tolist())
+            sizes = (lengths[np.frombuffer(x, dtype="<u4")] for x in ids)
+            offsets = [(np.cumsum(s) - s).astype("<u4").tobytes() for s in sizes]
+            yield rows.assign(ids=ids, offsets=offsets)
 
 
 @functools.lru_cache(maxsize=2)
@@ -241,30 +242,37 @@ def decode_documents(encoded: DataFrame, rank_file: str | None = None) -> DataFr
     once; any slice of ids and offsets decodes on its own.
     """
     lines = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
+    plain = encoded.drop("decoded")
+    return plain.mapInPandas(lambda batches: decode_batches(batches, lines.value), _with(plain.schema, decoded=T.BinaryType()))
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, lengths, places = _token_table(lines.value)
 
-        def one(ids: bytes, offsets: bytes) -> bytes:
-            which, at = np.frombuffer(ids, dtype="<u4"), np.frombuffer(offsets, dtype="<u4").astype(np.int64)
-            if not len(which):
-                return b""
-            sizes = lengths[which]
-            source = np.arange(sizes.sum()) + np.repeat(places[which] - at + at[0], sizes)
-            return table[source].tobytes()
+def decode_batches(batches: Iterator[pd.DataFrame], rank_lines: bytes) -> Iterator[pd.DataFrame]:
+    """``decode_documents`` within a task."""
+    table, lengths, places = _token_table(rank_lines)
 
-        for batch in batches:
-            yield batch.assign(decoded=[one(i, o) for i, o in zip(batch["ids"], batch["offsets"], strict=True)])
+    def one(ids: bytes, offsets: bytes) -> bytes:
+        which, at = np.frombuffer(ids, dtype="<u4"), np.frombuffer(offsets, dtype="<u4").astype(np.int64)
+        if not len(which):
+            return b""
+        sizes = lengths[which]
+        source = np.arange(sizes.sum()) + np.repeat(places[which] - at + at[0], sizes)
+        return table[source].tobytes()
 
-    plain = encoded.drop("decoded")
-    return plain.mapInPandas(decode, _with(plain.schema, decoded=T.BinaryType()))
+    for batch in batches:
+        yield batch.assign(decoded=[one(i, o) for i, o in zip(batch["ids"], batch["offsets"], strict=True)])
 
 
 def run_byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document, decode it again, and return digests of both."""
     docs = read_corpus(spark, sf_dir).select("doc_id", "text")
-    encoded = encode_documents(docs).select("doc_id", "ids", "offsets")
-    return decode_documents(encoded).select(
+    lines = spark.sparkContext.broadcast(read_ranks())
+
+    def round_trip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # In one task, so that a block's ids are dropped before the next block comes.
+        for rows in decode_batches(encode_batches(batches, lines.value), lines.value):
+            yield rows[["doc_id", "ids", "decoded"]]
+
+    return docs.mapInPandas(round_trip, "doc_id long, ids binary, decoded binary").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
