@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import qcol
@@ -27,51 +27,24 @@ def left_join_suffixed(left: DataFrame, right: DataFrame, key: str, suffix: str)
     return left.join(right.withColumnsRenamed(renamed), key, "left")
 
 
-def star_join(base: DataFrame, sides: Sequence[DataFrame], key: str) -> DataFrame:
-    """Chain left joins of per-key tables onto ``base``."""
-    out = base
-    for side in sides:
-        out = out.join(side, key, "left")
-    return out
-
-
-def keep_members(df: DataFrame, members: DataFrame, on: str) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``members``."""
-    return df.join(members.select(qcol(on)).distinct(), on, "left_semi")
-
-
-def holdout_complement(df: DataFrame, sample: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose key was not sampled."""
-    return df.join(sample.select(qcol(key)), key, "left_anti")
-
-
-def shared_columns(left: DataFrame, right: DataFrame, keep: Sequence[str] = ()) -> list[str]:
-    """Columns of ``left`` also present in ``right``, plus ``keep``, in left order."""
-    other = set(right.columns)
-    return [c for c in left.columns if c in other or c in keep]
+def first_rows(df: DataFrame, order_col: str, n: int, ranges: int = 256) -> DataFrame:
+    """The ``n`` rows with the smallest values of a unique numeric column.
 
-
-def ordered_positions(df: DataFrame, order_col: str, name: str = "position", partitions: int | None = None) -> DataFrame:
-    """Add each row's 0-based position in ascending order of a unique column.
-
-    Rows are range-partitioned on the column, numbered inside each range, and
-    shifted by the row counts of the earlier ranges (a table with one row per
-    range), so no single task or the driver ever sees all rows.
+    The column is cut into ranges at fixed edges.  Whole ranges before the cut are
+    kept as they are, and only the range that holds it is put in order.
     """
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(n, qcol(order_col)).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(qcol(order_col))) - 1)
-    sizes = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0))).select("_range", "_offset")
-    placed = local.join(F.broadcast(offsets), "_range", "inner")
-    return placed.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_range", "_local", "_offset")
-
-
-def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = ()) -> DataFrame:
-    """Keep the named columns (all when ``keep`` is None), then drop others."""
-    out = df.select(*[qcol(c) for c in keep]) if keep is not None else df
-    return out.drop(*drop)
+    found = df.approxQuantile(order_col, [k / ranges for k in range(1, ranges)], 1 / ranges / 4)
+    edges = F.array(*[F.lit(e) for e in sorted(set(found))]) if found else F.array(F.lit(0.0))
+    placed = df.withColumn("_range", F.size(F.filter(edges, lambda e: e < qcol(order_col))))
+    before, cut = 0, -1
+    # One row per range.
+    for r in placed.groupBy("_range").count().orderBy("_range").collect():
+        cut = r["_range"]
+        if before + r["count"] > n:
+            break
+        before, cut = before + r["count"], cut + 1
+    last = placed.where(F.col("_range") == cut).orderBy(qcol(order_col)).limit(n - before)
+    return placed.where(F.col("_range") < cut).unionByName(last).drop("_range")
 
 
 def select_matching(df: DataFrame, dtype: str | None = None, contains: str | None = None) -> DataFrame:
@@ -89,11 +62,6 @@ def exclude_value(df: DataFrame, column: str, value) -> DataFrame:
     return df.where(~qcol(column).eqNullSafe(F.lit(value)))
 
 
-def preview(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
-    """The first ``n`` rows in a stated order (a bounded top-k)."""
-    return df.orderBy(*[qcol(c) for c in order_by]).limit(n)
-
-
 def top_and_bottom(df: DataFrame, by: str, name: str, top: int = 0, bottom: int = 0) -> DataFrame:
     """The ``top`` largest and ``bottom`` smallest rows by a measure (NULL
     measures never qualify), ties broken by ``name``, tagged with their end."""

@@ -28,7 +28,7 @@ from lendscope.operators.statistics import (
     summary,
     unpivot,
 )
-from lendscope.operators.relational import ordered_positions
+from lendscope.operators.relational import first_rows
 from lendscope.plans.features import model_matrix
 from lendscope.sources.schemas import TABLE_NAMES
 from lendscope.sources.tables import output_path, read_table, read_tables, store_table
@@ -245,12 +245,10 @@ def goods_to_credit_ratio_profile(df: DataFrame) -> DataFrame:
 def complete_case_pair_sample(df: DataFrame, upto: int = 100000) -> DataFrame:
     """Complete rows among the applications numbered 0..``upto`` by ascending id.
 
-    Positions come from a range-partitioned numbering, so the cap is applied
-    by position before incomplete rows are dropped, without a global sort in
-    one task."""
-    numbered = ordered_positions(df.where(F.col("SK_ID_CURR").isNotNull()), "SK_ID_CURR")
-    cols = ["TARGET", *EXT_SOURCES, "DAYS_BIRTH"]
-    kept = numbered.where(F.col("position") <= upto).dropna(subset=cols)
+    The cut is made by position before incomplete rows are dropped, without a
+    global sort in one task."""
+    first = first_rows(df.where(F.col("SK_ID_CURR").isNotNull()), "SK_ID_CURR", upto + 1)
+    kept = first.dropna(subset=["TARGET", *EXT_SOURCES, "DAYS_BIRTH"])
     return kept.select("SK_ID_CURR", "TARGET", *EXT_SOURCES, years_from_days(F.col("DAYS_BIRTH")).alias("YEARS_BIRTH"))
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lendscope.operators import boosting
 from lendscope.operators.models import bag_splits
 from lendscope.plans import modelling
 from lendscope.plans.features import model_matrix
@@ -29,11 +31,7 @@ def test_bag_splits_are_seeded_and_independent(spark, small_dir):
 
 
 def test_bagged_scores_laws(spark, tiny_dir):
-    spark.conf.set(modelling.ROUND_BUDGET_CONF, "8")
-    try:
-        fitted = modelling.bagged_boosting(spark, model_matrix(read_tables(spark, tiny_dir)), max_rounds=8)
-    finally:
-        spark.conf.unset(modelling.ROUND_BUDGET_CONF)
+    fitted = modelling.bagged_boosting(spark, model_matrix(read_tables(spark, tiny_dir)), max_rounds=8)
     scores = fitted.scores.toPandas()
     matrix = model_matrix(read_tables(spark, tiny_dir))
     scoring = {r[0] for r in matrix.where("TARGET IS NULL").select("SK_ID_CURR").collect()}
@@ -50,29 +48,43 @@ def test_bagged_scores_laws(spark, tiny_dir):
     assert top["mean_importance"].is_monotonic_decreasing
 
 
-def test_staged_scores_reproduce_the_model(spark, tiny_dir):
-    from lendscope.operators.models import (
-        MISSING_FEATURE_VALUE,
-        BoostingParams,
-        assemble,
-        fit_boosted,
-        leaf_values,
-        positive_probability,
-        score_at_round,
-        tree_outputs,
-    )
-    import tempfile
-
-    matrix = model_matrix(read_tables(spark, tiny_dir)).where("TARGET IS NOT NULL")
-    feats = [c for c in matrix.columns if c not in ("SK_ID_CURR", "TARGET")]
-    rows = assemble(matrix, feats, fill=MISSING_FEATURE_VALUE).cache()
-    model = fit_boosted(rows, 6, BoostingParams())
-    values = leaf_values(spark, model, tempfile.mkdtemp(prefix="gbt-") + "/m")
-    staged = {r["SK_ID_CURR"]: r["probability"] for r in score_at_round(tree_outputs(model, rows, values), 6).collect()}
-    direct = {r["SK_ID_CURR"]: r["TARGET"] for r in positive_probability(model.transform(rows)).collect()}
-    assert staged.keys() == direct.keys()
-    for k in staged:
-        assert staged[k] == pytest.approx(direct[k], abs=1e-9)
+def made_up_rows(n=1500, seed=3):
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(n, 6))
+    y = (rng.random(n) < 1 / (1 + np.exp(-2 * x[:, 0] * (x[:, 1] > 0)))).astype(float)
+    return x, y, rng.random(n) < 0.8
+
+
+def test_fitting_stops_by_validation_auc():
+    x, y, in_train = made_up_rows()
+    rounds = list(boosting.boost(x, y, in_train, boosting.BoostingParams(step_size=0.3), modelling.MAX_ROUNDS, 15))
+    curve = [r[1] for r in rounds]
+    best = int(np.argmax(curve))
+    assert max(curve) > 0.65 and len(curve) == best + 1 + 15 < modelling.MAX_ROUNDS == 10000
+    # A round's AUC is that of the scores of all trees up to it.
+    margin = sum(r[5][boosting.descend(x[~in_train], r[2], r[3])] for r in rounds[: best + 1])
+    assert curve[best] == pytest.approx(roc_auc_of_pairs(margin, y[~in_train]))
+
+
+def roc_auc_of_pairs(score, label):
+    apart = score[label == 1][:, None] - score[label == 0]
+    return float(((apart > 0) + 0.5 * (apart == 0)).mean())
+
+
+def test_rounds_after_the_kept_one_change_nothing(spark):
+    x, y, in_train = made_up_rows()
+    data = [(i, 0, bool(t), float(b), a.tolist()) for i, (a, b, t) in enumerate(zip(x, y, in_train, strict=True))]
+    rows = spark.createDataFrame(data, "key long, bag int, in_train boolean, label double, features array<double>")
+    results = []
+    for patience in (5, 40):
+        rounds = boosting.fit_bags(rows, boosting.BoostingParams(step_size=0.3), 500, patience).cache()
+        best = boosting.kept_rounds(rounds).first()["best_round"]
+        kept = rounds.where(F.col("round") <= min(best, 10))
+        importances = {r["feature"]: r["importance"] for r in boosting.gain_importances(kept, list("abcdef")).collect()}
+        assert sum(importances.values()) == pytest.approx(1) and max(importances, key=importances.get) in "ab"
+        scores = {r["key"]: r["probability"] for r in boosting.score_bags(rows, kept, "key").collect()}
+        results.append((importances, scores))
+    assert results[0] == results[1]
 
 
 def test_baseline_scores_pair_each_test_id(spark, tiny_dir):
@@ -134,7 +146,7 @@ def test_boosted_bags_rank_held_out_defaulters(spark, large_dir):
     held = train.where("_hold").drop("_hold")
     tables["application_train"] = train.where("NOT _hold").drop("_hold")
     tables["application_test"] = held.drop("TARGET")
-    fitted = modelling.bagged_boosting(spark, model_matrix(tables), max_rounds=40)
+    fitted = modelling.bagged_boosting(spark, model_matrix(tables))
     scored = fitted.scores.join(held.select("SK_ID_CURR", F.col("TARGET").alias("label")), "SK_ID_CURR").withColumn("g", F.lit(1))
     auc = roc_auc(scored, ["g"], score="TARGET", label="label").collect()[0]["auc"]
     assert auc >= 0.62

@@ -13,7 +13,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.operators.aggregates import latest_strings, recency_weighted_means
-from lendscope.operators.models import early_stopping_round
 from lendscope.operators.statistics import (
     corrected_moments,
     equal_width_histogram,
@@ -167,12 +166,6 @@ def test_kde_matches_direct_sum(spark):
     assert [r["density"] for r in got] == pytest.approx(want.tolist(), rel=1e-9)
 
 
-def test_early_stopping_round_respects_patience():
-    curve = [(1, 0.6), (2, 0.7), (3, 0.65), (4, 0.72), (5, 0.71), (6, 0.9)]
-    assert early_stopping_round(curve, patience=1) == 2
-    assert early_stopping_round(curve, patience=2) == 6
-
-
 def test_monomials_count_and_names():
     terms = monomials(["A", "B", "C", "D"], 3)
     assert len(terms) == 35
@@ -186,13 +179,16 @@ def test_unpivot_keeps_every_row(spark):
     assert unpivot(df, ["a", "b"], keep=["k"]).count() == 4
 
 
-def test_ordered_positions_are_a_global_numbering(spark):
-    from lendscope.operators.relational import ordered_positions
+def test_first_rows_by_id_are_exact_every_time(spark, tmp_path):
+    from lendscope.operators.relational import first_rows
 
-    ids = list(range(1000, 0, -3))
-    df = spark.createDataFrame([(i,) for i in ids], "k long").repartition(5)
-    got = sorted((r["k"], r["position"]) for r in ordered_positions(df, "k", partitions=4).collect())
-    assert got == [(k, i) for i, k in enumerate(sorted(ids))]
+    path = str(tmp_path / "ids")
+    spark.range(0, 900_000, 3, 8).selectExpr("id * 7919 % 900001 AS k").write.parquet(path)
+    want = sorted(i * 7919 % 900001 for i in range(0, 900_000, 3))[:100_001]
+    for _ in range(3):
+        assert sorted(r["k"] for r in first_rows(spark.read.parquet(path), "k", 100_001).collect()) == want
+    assert first_rows(spark.range(5), "id", 100).count() == 5
+    assert first_rows(spark.range(0), "id", 100).count() == 0
 
 
 def test_kde_pairs_match_direct_sum(spark):
