@@ -37,8 +37,9 @@ def main(argv=None) -> None:
     parser.add_argument("source_dir", help="folder holding the raw lending tables")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--shared-dir", help="shared folder for stored tables, if spark.checkpoint.dir is not set")
     args = parser.parse_args(argv)
-    spark = configure(SparkSession.builder.appName(f"lendscope-{args.job}")).getOrCreate()
+    spark = configure(SparkSession.builder.appName(f"lendscope-{args.job}"), args.shared_dir).getOrCreate()
     result = known[args.job](spark, args.source_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

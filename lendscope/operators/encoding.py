@@ -1,10 +1,8 @@
 """Category vocabularies and the encoders built on them.
 
 Fitting is always a Spark aggregate (one pass over the table for all string
-columns at once).  Applying an encoder needs the vocabulary on the driver only
-when it becomes column names (one-hot) or a literal lookup map; in both cases
-the vocabulary is collected behind an explicit size limit, and larger ones
-fall back to a join.
+columns at once).  A vocabulary comes to the driver only when its values become
+columns of the result; codes are looked up by joins, whatever their number.
 """
 
 from __future__ import annotations
@@ -15,13 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import qcol
-
-# Largest vocabulary (summed over columns) that is collected to the driver.
-MAX_COLLECTED_VALUES = 20000
-
-
-class VocabularyTooLarge(ValueError):
-    """A vocabulary exceeded the size that may become columns or a literal map."""
+from lendscope.sources.tables import store_table
 
 
 def long_values(df: DataFrame, columns: Sequence[str], extra: Mapping[str, Column] | None = None) -> DataFrame:
@@ -44,26 +36,21 @@ def fit_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def collect_vocabulary(
-    vocab: DataFrame, columns: Sequence[str], limit: int = MAX_COLLECTED_VALUES
-) -> dict[str, list[str]]:
-    """Sorted values per column, collected behind a size check."""
-    rows = vocab.select("column_name", "value").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise VocabularyTooLarge(f"more than {limit} category values; pass a fixed vocabulary")
+def collect_vocabulary(vocab: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Sorted values per column, for values that become columns of a result."""
     out: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
+    for r in vocab.select("column_name", "value").collect():
         out[r["column_name"]].append(r["value"])
     return {c: sorted(v) for c, v in out.items()}
 
 
 def fit_vocabularies(
-    frames: Mapping[str, tuple[DataFrame, Sequence[str]]], limit: int = MAX_COLLECTED_VALUES, keep_nulls: bool = False
+    frames: Mapping[str, tuple[DataFrame, Sequence[str]]], keep_nulls: bool = False
 ) -> dict[str, dict[str, list]]:
     """Vocabularies of several tables in one job: ``{tag: {column: values}}``.
 
     Values are sorted; with ``keep_nulls`` a NULL value is listed (first) when
-    the column has one.  The result is collected behind ``limit`` rows.
+    the column has one.
     """
     parts = []
     for tag, (df, columns) in frames.items():
@@ -77,30 +64,13 @@ def fit_vocabularies(
         union = union.unionByName(p)
     if not keep_nulls:
         union = union.where(F.col("value").isNotNull())
-    rows = union.select("tag", "column_name", "value").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise VocabularyTooLarge(f"more than {limit} category values; pass a fixed vocabulary")
-    for r in rows:
+    for r in union.select("tag", "column_name", "value").distinct().collect():
         out[r["tag"]][r["column_name"]].append(r["value"])
     return {
         tag: {c: sorted(v, key=lambda x: (x is not None, x or "")) for c, v in cols.items()} for tag, cols in out.items()
     }
 
 
-def one_hot_columns(
-    vocabulary: Mapping[str, Sequence[str]], name=lambda c, v: f"{c}_{v}", with_null: bool = False
-) -> list[Column]:
-    """0/1 indicator per (column, value); NULL and unseen values give 0.
-    ``with_null`` adds a ``<column>_nan`` indicator of missing values, present
-    even when nothing is missing."""
-    out = []
-    for c, values in vocabulary.items():
-        out += [qcol(c).eqNullSafe(F.lit(v)).cast("int").alias(name(c, v)) for v in values]
-        if with_null:
-            out.append(qcol(c).isNull().cast("int").alias(f"{c}_nan"))
-    return out
-
-
 def sorted_codes(df: DataFrame, columns: Sequence[str], null_text: str | None = "NULL") -> DataFrame:
     """``(column_name, value, code)``: values of each column coded 0..k-1 in
     code-point order.  With ``null_text`` a NULL is first replaced by that text
@@ -129,37 +99,17 @@ def first_appearance_codes(df: DataFrame, columns: Sequence[str], order: Sequenc
 
 
 def apply_codes(
-    df: DataFrame,
-    codes: DataFrame,
-    columns: Sequence[str],
-    missing_code: int | None = -1,
-    null_text: str | None = None,
-    limit: int = MAX_COLLECTED_VALUES,
+    df: DataFrame, codes: DataFrame, columns: Sequence[str], missing_code: int | None = -1, null_text: str | None = None
 ) -> DataFrame:
-    """Replace each string column by its integer code.
+    """Replace each string column by its integer code, one join per column.
 
-    A vocabulary within ``limit`` entries becomes a literal map inside the
-    projection (no join at all); a larger one is joined column by column.
+    The codes are stored first, so that they are computed once and Spark knows
+    their size: it sends small vocabularies to every task and shuffles large ones.
     """
-    rows = codes.select("column_name", "value", "code").limit(limit + 1).collect()
-    if len(rows) <= limit:
-        maps: dict[str, list] = {c: [] for c in columns}
-        for r in rows:
-            if r["column_name"] in maps:
-                maps[r["column_name"]] += [F.lit(r["value"]), F.lit(r["code"])]
-        replaced = {}
-        for c in columns:
-            key = qcol(c) if null_text is None else F.coalesce(qcol(c), F.lit(null_text))
-            looked = F.try_element_at(F.create_map(*maps[c]), key) if maps[c] else F.lit(None)
-            if missing_code is not None:
-                looked = F.coalesce(looked, F.lit(missing_code))
-            replaced[c] = looked.cast("int")
-        return df.withColumns(replaced)
+    codes = store_table(df.sparkSession, codes.select("column_name", "value", "code"), "category_codes")
     out = df
     for c in columns:
-        lookup = codes.where(F.col("column_name") == c).select(
-            F.col("value").alias("__v"), F.col("code").alias("__code")
-        )
+        lookup = codes.where(F.col("column_name") == c).select(F.col("value").alias("__v"), F.col("code").alias("__code"))
         key = qcol(c) if null_text is None else F.coalesce(qcol(c), F.lit(null_text))
         out = out.join(lookup, key == F.col("__v"), "left").drop("__v")
         code = F.col("__code") if missing_code is None else F.coalesce("__code", F.lit(missing_code))

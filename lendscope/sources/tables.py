@@ -6,8 +6,9 @@ read, so every later aggregate can treat "missing" as SQL NULL only.
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +27,9 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return nan_to_null(raw)
 
 
-def read_tables(
-    spark: SparkSession, source_dir: str, names=TABLE_NAMES, max_rows: int | None = None
-) -> dict[str, DataFrame]:
-    """Several raw tables; ``max_rows`` keeps at most that many rows of each,
-    for quick looks at a large book (jobs never set it)."""
-    tables = {name: read_table(spark, source_dir, name) for name in names}
-    if max_rows is not None:
-        tables = {name: df.limit(max_rows) for name, df in tables.items()}
-    return tables
+def read_tables(spark: SparkSession, source_dir: str, names=TABLE_NAMES) -> dict[str, DataFrame]:
+    """Several raw tables by name."""
+    return {name: read_table(spark, source_dir, name) for name in names}
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
@@ -46,6 +41,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
+# Entry points for one machine may set this to a function that names a folder. It is
+# asked when a session whose tasks all run in one process has no shared folder.
+single_machine_dir: Callable[[], str] | None = None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -55,10 +55,9 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        if not sc.master.startswith("local"):
+        if single_machine_dir is None or not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
-        # A single-machine session has no other executors: its own disk is shared.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lendscope-"))
+        sc.setCheckpointDir(single_machine_dir())
         found = sc.getCheckpointDir()
     return found.rstrip("/")
 

@@ -296,15 +296,14 @@ def test_histogram_by_label_matches_numpy(spark, small_dir):
         assert list(mine) == list(counts)
 
 
-def test_large_vocabularies_fall_back_to_joins_or_refuse(spark):
-    from lendscope.operators.encoding import VocabularyTooLarge, apply_codes, fit_vocabularies, sorted_codes
+def test_codes_of_small_and_large_vocabularies(spark):
+    from lendscope.operators.encoding import apply_codes, fit_vocabularies, sorted_codes
 
     df = spark.createDataFrame([(1, "b"), (2, "a"), (3, None), (4, "b")], "k long, s string")
     codes = sorted_codes(df, ["s"], null_text="NULL")
-    literal = {r["k"]: r["s"] for r in apply_codes(df, codes, ["s"], missing_code=None, null_text="NULL").collect()}
-    joined = {r["k"]: r["s"] for r in apply_codes(df, codes, ["s"], missing_code=None, null_text="NULL", limit=1).collect()}
-    assert literal == joined == {1: 2, 2: 1, 3: 0, 4: 2}
-    with pytest.raises(VocabularyTooLarge):
-        fit_vocabularies({"t": (df, ["s"])}, limit=1)
-    vocab = fit_vocabularies({"t": (df, ["s"])}, keep_nulls=True)
-    assert vocab == {"t": {"s": [None, "a", "b"]}}
+    assert {r["k"]: r["s"] for r in apply_codes(df, codes, ["s"], missing_code=None, null_text="NULL").collect()} == {1: 2, 2: 1, 3: 0, 4: 2}
+    assert fit_vocabularies({"t": (df, ["s"])}, keep_nulls=True) == {"t": {"s": [None, "a", "b"]}}
+    many = spark.range(30_000).selectExpr("id AS k", "lpad(id, 6, '0') AS s")
+    coded = apply_codes(many, sorted_codes(many, ["s"]), ["s"])
+    assert coded.where("k = s").count() == 30_000
+    assert len(fit_vocabularies({"t": (many, ["s"])})["t"]["s"]) == 30_000

@@ -28,11 +28,6 @@ def test_nan_becomes_null_on_read(spark, small_dir):
     ).count()
 
 
-def test_row_cap_is_optional(spark, tiny_dir):
-    full = read_tables(spark, tiny_dir, ("bureau",))["bureau"].count()
-    assert read_tables(spark, tiny_dir, ("bureau",), max_rows=5)["bureau"].count() == min(5, full)
-
-
 def test_csv_scan_reads_tokens_and_infinities(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "t.csv")
