@@ -131,14 +131,15 @@ class Packer:
 
     def evolve(self, elites: list[list[list[int]]], generations: int = GENERATIONS, population: int = POPULATION) -> list[list[int]]:
         least = -(-sum(self.sizes) // self.room)
-        living = elites + [self.fresh(0.1 * k) for k in range(population - len(elites))]
-        living.sort(key=self.fitness, reverse=True)
+        judged = lambda bins: (self.fitness(bins), bins)
+        rank = lambda living: sorted(living, key=lambda one: one[0], reverse=True)[:population]
+        living = rank([judged(b) for b in elites + [self.fresh(0.1 * k) for k in range(population - len(elites))]])
         for _ in range(generations):
-            if len(living[0]) <= least:
+            if len(living[0][1]) <= least:
                 break  # no packing has fewer bins
-            living += [self.cross(*self.random.sample(living, 2)) for _ in range(population // 2)]
-            living = sorted(living, key=self.fitness, reverse=True)[:population]
-        return living[0]
+            pairs = (self.random.sample(living, 2) for _ in range(population // 2))
+            living = rank(living + [judged(self.cross(a[1], b[1])) for a, b in pairs])
+        return living[0][1]
 
 
 def _bins_of(numbers: np.ndarray) -> list[list[int]]:
