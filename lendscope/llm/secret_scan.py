@@ -33,7 +33,8 @@ CLASSES = ((r"^[0-9a-fA-F-]+$", 3.0), (r"^[A-Z0-9=]+$", 3.4), (r"", 3.7))
 ALLOWED = (
     r"(?i)example|sample|dummy|placeholder|changeme|x{6}|0{8}",
     r"(?i)0123456789|123456789|abcdefgh",
-    r"^[A-Za-z]+([/_-]+[A-Za-z]+)+[/_-]*[0-9]{0,4}$",
+    # Possessive: a repeated group that can backtrack needs stack for every word of a long path.
+    r"^[A-Za-z]++(?:[/_-]++[A-Za-z]++)++[/_-]*+[0-9]{0,4}$",
 )
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
