@@ -3,15 +3,17 @@
 Profiles unpivot a wide table into ``(column_name, value)`` rows and group by
 the column name, so the cost is linear in the number of columns and every
 statistic is an ordinary grouped aggregate.  Nothing here collects the data:
-exact quantiles and AUC sort distinct values inside window partitions, and
-densities add up kernel contributions per grid point.
+exact quantiles and AUC sort distinct values inside window partitions,
+correlations merge moments, and densities add up kernel contributions per grid point.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
@@ -26,54 +28,51 @@ def unpivot(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), val
 
 
 def exact_quantiles(
-    long: DataFrame, groups: Sequence[str], probs: Mapping[str, float], value: str = "value", buckets: int = 128
+    long: DataFrame, groups: Sequence[str], probs: Mapping[str, float], value: str = "value", accuracy: int = 10_000
 ) -> DataFrame:
     """Linearly interpolated quantiles (position ``(n-1)p``) per group.
 
-    A selection, not a sort of everything: rows are counted per distinct
-    value; approximate quantiles of the distinct values cut each group into
-    ``buckets`` ranges of similar size; a small table of range totals tells
-    which range holds each wanted order statistic; and only the distinct
-    values of those few ranges are ordered, in parallel, to read the exact
-    values.  No group's values are held in one task.
+    A selection, not a sort of everything.  A mergeable sketch gives a narrow band of
+    values around each quantile, three times as wide as the sketch's error of
+    ``1 / accuracy`` of the ranks.  Values inside the bands are counted one by one; those
+    between bands only as a whole, so less than a thousandth of the ranks per quantile
+    is shuffled and put in order.
     """
     present = long.where(F.col(value).isNotNull())
-    counts = present.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    cuts = [i / buckets for i in range(1, buckets)]
-    edges = counts.groupBy(*groups).agg(F.percentile_approx(value, cuts, 10 * buckets).alias("_edges"))
-    # One row per group: bounded by the number of groups, not the data.
-    ranged = counts.join(F.broadcast(edges), list(groups), "inner").withColumn(
-        "_b", F.size(F.filter("_edges", lambda e: e < F.col(value)))
-    ).drop("_edges")
-    totals = ranged.groupBy(*groups, "_b").agg(F.sum("_c").alias("_bc"))
-    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_start", F.coalesce(F.sum("_bc").over(before), F.lit(0))).withColumn(
-        "_n", F.sum("_bc").over(Window.partitionBy(*groups))
+    margin = 3 / accuracy
+    cuts = [min(1.0, max(0.0, p + side * margin)) for p in probs.values() for side in (-1, 1)]
+    # One row per group: bounded by the number of profiled columns.
+    bands = present.groupBy(*groups).agg(F.percentile_approx(value, cuts, accuracy).alias("_cuts"))
+    placed = present.join(F.broadcast(bands), list(groups), "inner")
+    v, slot, inside = F.col(value), F.lit(0), F.lit(False)
+    for i in range(len(probs)):
+        lo, hi = F.col("_cuts")[2 * i], F.col("_cuts")[2 * i + 1]
+        slot = slot + (v >= lo).cast("int") + (v > hi).cast("int")
+        inside = inside | ((v >= lo) & (v <= hi))
+    counts = (
+        placed.select(*groups, v.alias("_v"), slot.alias("_slot"), F.when(inside, v).alias("_own"))
+        .groupBy(*groups, "_slot", "_own")
+        .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    )
+    running = Window.partitionBy(*groups).orderBy("_slot", "_own").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = (
+        counts.withColumn("_end", F.sum("_c").over(running))
+        .withColumn("_start", F.col("_end") - F.col("_c"))
+        .withColumn("_n", F.sum("_c").over(Window.partitionBy(*groups)))
     )
-    wanted = []
-    for i, p in enumerate(probs.values()):
-        pos = (F.col("_n") - 1) * F.lit(float(p))
-        for k in (F.floor(pos), F.ceil(pos)):
-            hit = (F.col("_start") <= k) & (k < F.col("_start") + F.col("_bc"))
-            wanted.append(totals.where(hit).select(*groups, "_b", "_start"))
-    targets = wanted[0]
-    for w in wanted[1:]:
-        targets = targets.unionByName(w)
-    targets = targets.distinct()
-    # Ranges holding a wanted order statistic: at most two per probability and group.
-    chosen = ranged.join(F.broadcast(targets), [*groups, "_b"], "inner")
-    running = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    located = chosen.withColumn("_hi", F.col("_start") + F.sum("_c").over(running)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-    sizes = totals.groupBy(*groups).agg(F.max("_n").alias("_n"))
-    located = located.join(F.broadcast(sizes), list(groups), "inner")
+
+    def value_at(rank: Column) -> Column:
+        # Between bands only the first and the last value are known, which is enough:
+        # a wanted rank outside its band is next to it.
+        own = F.coalesce("_own", F.raise_error(F.lit("a quantile lies outside its band; raise the accuracy")).cast("double"))
+        found = F.when(rank == F.col("_start"), F.col("_min")).when(rank == F.col("_end") - 1, F.col("_max"))
+        return F.min(found.when((F.col("_start") < rank) & (rank < F.col("_end")), own))
+
     aggs = []
     for name, p in probs.items():
-        pos = (F.col("_n") - 1) * F.lit(float(p))
-        k0, k1 = F.floor(pos), F.ceil(pos)
-        v0 = F.min(F.when((F.col("_lo") <= k0) & (k0 < F.col("_hi")), F.col(value)))
-        v1 = F.min(F.when((F.col("_lo") <= k1) & (k1 < F.col("_hi")), F.col(value)))
-        frac = F.max(pos - k0)
-        aggs.append((v0 + (v1 - v0) * frac).cast("double").alias(name))
+        position = (F.col("_n") - 1) * F.lit(float(p))
+        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+        aggs.append((low + (high - low) * F.max(position - F.floor(position))).cast("double").alias(name))
     return located.groupBy(*groups).agg(*aggs)
 
 
@@ -132,12 +131,43 @@ def pearson(x: Column, y: Column) -> dict[str, Column]:
 
 def correlations_with(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """``(column_name, n, r)``: correlation of each column with ``target`` over
-    pairwise-complete rows.  The table is unpivoted to (column, value, target)
-    rows and grouped by column, so the plan stays small for hundreds of
-    columns and every aggregate is combined on the map side."""
-    long = unpivot(df, columns, keep=[target]).select("column_name", "value", qcol(target).cast("double").alias("_t"))
-    p = pearson(F.col("value"), F.col("_t"))
-    return long.groupBy("column_name").agg(p["n"].cast("bigint").alias("n"), p["r"].alias("r"))
+    pairwise-complete rows; r is NULL for fewer than two rows or a constant.
+
+    Every task adds up the moments of all columns at once, batch by batch, and returns one
+    row per column.  Those rows are merged around the common mean."""
+    names = list(columns)
+    parts = ("n", "mx", "my", "sxx", "syy", "sxy", "x_lo", "x_hi", "y_lo", "y_hi")
+
+    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = batch.to_numpy(dtype=np.float64, na_value=np.nan)
+            x, y = rows[:, :-1], rows[:, -1:]
+            both = ~(np.isnan(x) | np.isnan(y))
+            n = both.sum(axis=0)
+            some = np.maximum(n, 1)
+            mx, my = np.where(both, x, 0).sum(axis=0) / some, np.where(both, y, 0).sum(axis=0) / some
+            dx, dy = np.where(both, x - mx, 0), np.where(both, y - my, 0)
+            edges = [f(np.where(both, z, fill), axis=0) for z in (x, y) for f, fill in ((np.min, np.inf), (np.max, -np.inf))]
+            found = (n, mx, my, (dx * dx).sum(axis=0), (dy * dy).sum(axis=0), (dx * dy).sum(axis=0), *edges)
+            yield pd.DataFrame({"column_name": names, **dict(zip(parts, found, strict=True))})[n > 0]
+
+    wide = df.select(*[qcol(c).cast("double").alias(f"c{i}") for i, c in enumerate([*names, target])])
+    partial = wide.mapInPandas(moments, "column_name string, n long, " + ", ".join(f"{c} double" for c in parts[1:]))
+    own = Window.partitionBy("column_name")
+    total = F.sum("n").over(own)
+    x_off, y_off = (F.col(m) - F.sum(F.col("n") * F.col(m)).over(own) / total for m in ("mx", "my"))
+    merged = partial.withColumns({"dx": x_off, "dy": y_off}).groupBy("column_name").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.col("sxx") + F.col("n") * F.col("dx") * F.col("dx")).alias("sxx"),
+        F.sum(F.col("syy") + F.col("n") * F.col("dy") * F.col("dy")).alias("syy"),
+        F.sum(F.col("sxy") + F.col("n") * F.col("dx") * F.col("dy")).alias("sxy"),
+        ((F.min("x_lo") < F.max("x_hi")) & (F.min("y_lo") < F.max("y_hi"))).alias("varies"),
+    )
+    r = F.when(F.col("varies"), F.try_divide(F.col("sxy"), F.sqrt("sxx") * F.sqrt("syy")))
+    listed = df.sparkSession.createDataFrame([(c,) for c in names], "column_name string")
+    return listed.join(merged.select("column_name", "n", r.alias("r")), "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "r"
+    )
 
 
 def rank_by(df: DataFrame, value: str, name: str, rank_col: str = "rank") -> DataFrame:
@@ -154,41 +184,40 @@ def roc_auc(
     groups: Sequence[str],
     score: str = "score",
     label: str = "label",
-    buckets: int = 1024,
+    buckets: int = 64,
     approximate_bins: int | None = None,
 ) -> DataFrame:
     """ROC AUC per group (``groups`` must name at least one column): the
     probability that a positive outscores a negative, ties counting one half;
     higher score means positive.
 
-    Scores are counted per distinct value; values are split into equal-width
-    buckets so the running count of negatives is computed bucket by bucket in
-    parallel, with each bucket's offset taken from a small table of bucket
-    totals.  With ``approximate_bins`` every score is first replaced by its bin,
-    so the work no longer depends on the number of distinct scores (ties inside
-    a bin then count one half).
+    Scores are counted per distinct value.  Approximate quantiles cut them into ranges of
+    similar size, whatever their distribution, so the running count of negatives is
+    computed range by range in parallel, with each range's offset taken from a small
+    table of totals.  With ``approximate_bins`` every score is first replaced by its
+    range, so the work no longer depends on the number of distinct scores; ties inside a
+    range then count one half, an error of at most about ``1 / approximate_bins``
+    divided by the share of negatives.
     """
     s = F.col(score).cast("double")
     y = F.col(label)
     data = scored.where(s.isNotNull() & y.isNotNull()).select(*groups, s.alias("s"), y.cast("int").alias("y"))
+    n_ranges = approximate_bins or buckets
+    cuts = [k / n_ranges for k in range(1, n_ranges)]
+    # One row per group (a profiled column, a boosting round): a bounded table.
     rng = data.groupBy(*groups).agg(
-        F.min("s").alias("_lo"),
-        F.max("s").alias("_hi"),
+        F.array_distinct(F.percentile_approx("s", cuts, 10 * n_ranges)).alias("_edges"),
         F.count(F.lit(1)).alias("n"),
         F.sum("y").cast("bigint").alias("positives"),
     )
-    # One row per group (a profiled column, a boosting round): a bounded table.
-    data = data.join(F.broadcast(rng.select(*groups, "_lo", "_hi")), list(groups), "inner")
-    width = F.col("_hi") - F.col("_lo")
-    position = F.when(width > 0, (F.col("s") - F.col("_lo")) / width).otherwise(F.lit(0.0))
+    edges = F.broadcast(rng.select(*groups, "_edges"))
+    range_of = F.size(F.filter("_edges", lambda e: e < F.col("s")))
+    tally = (F.sum("y").alias("pos"), (F.count(F.lit(1)) - F.sum("y")).alias("neg"))
     if approximate_bins:
-        # Each score becomes its equal-width bin; ties inside a bin count one half.
-        data = data.withColumn("s", F.least(F.floor(position * approximate_bins), F.lit(approximate_bins - 1)).cast("double"))
-        position = F.col("s") / approximate_bins
-    bucket = F.least(F.floor(position * buckets), F.lit(buckets - 1))
-    counts = data.withColumn("b", bucket.cast("int")).groupBy(*groups, "b", "s").agg(
-        F.sum("y").alias("pos"), (F.count(F.lit(1)) - F.sum("y")).alias("neg")
-    )
+        data = data.join(edges, list(groups), "inner").select(*groups, range_of.cast("double").alias("s"), "y")
+        counts = data.groupBy(*groups, "s").agg(*tally).withColumn("b", F.col("s").cast("int"))
+    else:
+        counts = data.groupBy(*groups, "s").agg(*tally).join(edges, list(groups), "inner").withColumn("b", range_of).drop("_edges")
     totals = counts.groupBy(*groups, "b").agg(F.sum("neg").alias("bneg"))
     before = Window.partitionBy(*groups).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("off", F.coalesce(F.sum("bneg").over(before), F.lit(0))).select(*groups, "b", "off")
@@ -312,9 +341,6 @@ def gaussian_kde_pairs(df: DataFrame, columns: Sequence[str], label: str, points
             grids[(t, c)] = (h, lo, step)
 
     def partial_sums(batches):
-        import numpy as np
-        import pandas as pd
-
         acc: dict = {}
         for pdf in batches:
             for t, part in pdf.groupby("TARGET"):
@@ -356,8 +382,6 @@ def gaussian_kde_pairs(df: DataFrame, columns: Sequence[str], label: str, points
 
 
 def _kernel_matrix(values, grid, points):
-    import numpy as np
-
     h, lo, step = grid
     xs = lo + step * np.arange(points)
     u = (xs[None, :] - values[:, None]) / h

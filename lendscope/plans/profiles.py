@@ -41,26 +41,24 @@ DAYS_PER_YEAR = 365
 def missing_counts(df: DataFrame) -> DataFrame:
     """``(column_name, missing_total, nan_total, row_count)`` for every column.
 
-    Each row is unpivoted into one (column, missing, NaN) flag triple per
-    column and the flags are summed per column, so the plan stays small for
-    wide tables and the sums are combined on the map side."""
-    flags = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                missing(df, c).cast("int").alias("m"),
-                (F.isnan(qcol(c)) if is_floating(df, c) else F.lit(False)).cast("int").alias("x"),
-            )
-            for c in df.columns
-        ]
-    )
-    long = df.select(F.explode(flags).alias("p")).select("p.*")
-    counts = long.groupBy("column_name").agg(
-        F.sum("m").cast("bigint").alias("missing_total"),
-        F.sum("x").cast("bigint").alias("nan_total"),
-        F.count(F.lit(1)).alias("row_count"),
-    )
-    return counts
+    One aggregate counts all columns in one pass and leaves a single row, which is
+    then turned into one row per column, also for a table without rows."""
+    floating = {c for c in df.columns if is_floating(df, c)}
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, c in enumerate(df.columns):
+        aggs.append(F.count(F.when(missing(df, c), 1)).alias(f"m{i}"))
+        if c in floating:
+            aggs.append(F.count(F.when(F.isnan(qcol(c)), 1)).alias(f"x{i}"))
+    counts = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(f"m{i}").alias("missing_total"),
+            (F.col(f"x{i}") if c in floating else F.lit(0).cast("bigint")).alias("nan_total"),
+            F.col("n").alias("row_count"),
+        )
+        for i, c in enumerate(df.columns)
+    ]
+    return df.agg(*aggs).select(F.explode(F.array(*counts)).alias("p")).select("p.*")
 
 
 def missing_report(df: DataFrame) -> DataFrame:
@@ -516,8 +514,8 @@ def run_external_score_auc(spark, source_dir: str) -> DataFrame:
 
 
 def run_approximate_auc(spark, source_dir: str) -> DataFrame:
-    """AUC of each external score from 20,000 score bins."""
-    return score_auc(_train(spark, source_dir), approximate_bins=20000)
+    """AUC of each external score from 400 ranges of scores."""
+    return score_auc(_train(spark, source_dir), approximate_bins=400)
 
 
 def run_age_bin_default_rate(spark, source_dir: str) -> DataFrame:
@@ -537,10 +535,11 @@ def run_complete_case_pair_sample(spark, source_dir: str) -> DataFrame:
 
 def run_approximate_distinct_loans(spark, source_dir: str) -> DataFrame:
     """Distinct earlier loans per applicant from mergeable HyperLogLog sketches
-    (2% relative standard error), so a huge applicant costs one small sketch."""
+    (about 2% relative standard error).  A sketch grows with what it has seen up to 2 KB,
+    so most applicants cost a few bytes and a huge one no more than that."""
     payments = read_table(spark, source_dir, "installments_payments")
     return payments.where(F.col("SK_ID_CURR").isNotNull()).groupBy("SK_ID_CURR").agg(
-        F.count(F.lit(1)).alias("exact_rows"), F.approx_count_distinct("SK_ID_PREV", 0.02).cast("bigint").alias("distinct_loans")
+        F.count(F.lit(1)).alias("exact_rows"), F.hll_sketch_estimate(F.hll_sketch_agg("SK_ID_PREV", 12)).alias("distinct_loans")
     )
 
 

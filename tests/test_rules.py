@@ -9,12 +9,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lendscope.functions.columns import nan_to_null
 from lendscope.operators.aggregates import latest_strings, recency_weighted_means
 from lendscope.operators.statistics import (
     corrected_moments,
+    correlations_with,
     equal_width_histogram,
     exact_quantiles,
     gaussian_kde,
@@ -102,6 +105,54 @@ def test_exact_quantiles_match_numpy_with_repeats(spark):
         assert got[name] == pytest.approx(float(np.quantile(arr, p)), abs=1e-12)
 
 
+@pytest.mark.parametrize("kind", ["skewed", "constant", "two values", "repeated"])
+def test_exact_quantiles_of_many_values(spark, kind):
+    rng = np.random.default_rng(11)
+    values = {
+        "skewed": rng.lognormal(sigma=3, size=60_001),
+        "constant": np.full(50_000, 7.25),
+        "two values": (rng.random(50_000) < 0.25) * 1.5,
+        "repeated": np.round(rng.normal(size=50_000), 2),
+    }[kind]
+    df = spark.createDataFrame(pd.DataFrame({"column_name": "c", "value": values})).repartition(6)
+    probs = {"q0": 0.0, "q1": 0.25, "q2": 0.5, "q3": 0.75, "q4": 0.9999, "q5": 1.0}
+    got = exact_quantiles(df, ["column_name"], probs).collect()[0]
+    for name, p in probs.items():
+        assert got[name] == pytest.approx(float(np.quantile(values, p)), rel=1e-12)
+
+
+def test_empty_table_has_a_row_per_column(spark):
+    df = spark.createDataFrame([], "a int, b double, c string")
+    got = sorted(profiles.missing_counts(df).collect())
+    assert [tuple(r) for r in got] == [("a", 0, 0, 0), ("b", 0, 0, 0), ("c", 0, 0, 0)]
+
+
+def test_correlations_match_numpy(spark):
+    rng = np.random.default_rng(2)
+    frame = pd.DataFrame({"y": rng.integers(0, 2, 5000).astype(float), "far": 1e9 + rng.normal(size=5000), "flat": 0.1, "none": np.nan})
+    frame["near"] = frame["y"] + rng.normal(size=5000)
+    frame.loc[::7, "near"] = np.nan
+    names = ["far", "flat", "none", "near"]
+    df = nan_to_null(spark.createDataFrame(frame).repartition(5))
+    got = {r["column_name"]: (r["n"], r["r"]) for r in correlations_with(df, names, "y").collect()}
+    assert got["flat"] == (5000, None) and got["none"] == (0, None)
+    for name in ("far", "near"):
+        n, r = got[name]
+        assert n == frame[name].notna().sum() and r == pytest.approx(frame[name].corr(frame["y"]), rel=1e-6)
+
+
+def test_auc_with_an_extreme_score(spark):
+    rng = np.random.default_rng(4)
+    score = np.append(rng.normal(size=20_000), 1e12)
+    label = (rng.random(20_001) < 1 / (1 + np.exp(1 - score))).astype(int)
+    df = spark.createDataFrame(pd.DataFrame({"g": "g", "score": score, "label": label}))
+    ranks = pd.Series(score).rank()
+    n = label.sum()
+    want = (ranks[label == 1].sum() - n * (n + 1) / 2) / (n * (len(label) - n))
+    assert roc_auc(df, ["g"]).collect()[0]["auc"] == pytest.approx(want, abs=1e-12)
+    assert roc_auc(df, ["g"], approximate_bins=400).collect()[0]["auc"] == pytest.approx(want, abs=0.005)
+
+
 def test_shape_moments_example(spark):
     df = spark.createDataFrame([("x", 1.0), ("x", 2.0), ("x", 3.0), ("x", 10.0), ("k", 4.0), ("k", 4.0), ("k", 4.0), ("k", 4.0)], "column_name string, value double")
     got = {r["column_name"]: r for r in corrected_moments(df, ["column_name"]).collect()}
