@@ -16,13 +16,14 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 DAYS_PLACEHOLDER = 365243
 
 
-def qcol(name: str) -> Column:
-    """Reference a column by its exact name, even with spaces, dots or commas."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name for use in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def is_floating(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
+def qcol(name: str) -> Column:
+    """A column by its exact name, dots and backticks included."""
+    return F.col(quoted(name))
 
 
 def string_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
@@ -40,12 +41,6 @@ def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     ]
 
 
-def missing(df: DataFrame, name: str) -> Column:
-    """True where a value is NULL or, for floating columns, NaN."""
-    c = qcol(name)
-    return (c.isNull() | F.isnan(c)) if is_floating(df, name) else c.isNull()
-
-
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn floating NaN into SQL NULL in every floating column, in one projection."""
     return df.select(

@@ -79,13 +79,13 @@ def aggregate_spec(
     return aggregate_by_key(df, key, spec_columns(spec, prefix, casts) + list(extra))
 
 
-def column_means(df: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
-    """Mean of each column per key, as DOUBLE, NULL when a group has no value."""
-    return aggregate_by_key(df, key, [F.avg(qcol(c)).cast("double").alias(c) for c in columns])
+def mean_columns(columns: Iterable[str]) -> list[Column]:
+    """Mean of each column, as DOUBLE, NULL when a group has no value."""
+    return [F.avg(qcol(c)).cast("double").alias(c) for c in columns]
 
 
-def recency_weighted_means(df: DataFrame, key: str, columns: Iterable[str], month: str = "MONTHS_BALANCE") -> DataFrame:
-    """Weighted mean per key with weight ``-1 / month``.
+def recency_weighted_columns(columns: Iterable[str], month: str = "MONTHS_BALANCE") -> list[Column]:
+    """Weighted mean of each column with weight ``-1 / month``.
 
     The mean is NULL for a group in which any row lacks the value or has month
     0 (whose weight is undefined), so a missing value is never silently
@@ -97,11 +97,11 @@ def recency_weighted_means(df: DataFrame, key: str, columns: Iterable[str], mont
         wx = w * qcol(c).cast("double")
         complete = F.count(wx) == F.count(F.lit(1))
         out.append(F.when(complete, safe_divide(F.sum(wx), F.sum(w))).alias(c))
-    return aggregate_by_key(df, key, out)
+    return out
 
 
-def latest_strings(df: DataFrame, key: str, month: str, columns: Sequence[str]) -> DataFrame:
-    """String columns of each key's latest row.
+def latest_string_columns(month: str, columns: Sequence[str]) -> list[Column]:
+    """String columns of a group's latest row.
 
     Among rows with the greatest ``month`` the row whose strings are smallest,
     column by column with NULL last, wins, so the result does not depend on
@@ -109,9 +109,8 @@ def latest_strings(df: DataFrame, key: str, month: str, columns: Sequence[str])
     map side, so a key with very many rows costs no more than any other.
     """
     parts = [F.struct(qcol(c).isNull().alias("n"), qcol(c).alias("v")).alias(f"c{i}") for i, c in enumerate(columns)]
-    best = F.min(F.struct(qcol(month).isNull().alias("m0"), (-qcol(month)).alias("m"), *parts)).alias("best")
-    picked = aggregate_by_key(df, key, [best])
-    return picked.select(qcol(key), *[F.col(f"best.c{i}.v").alias(c) for i, c in enumerate(columns)])
+    best = F.min(F.struct(qcol(month).isNull().alias("m0"), (-qcol(month)).alias("m"), *parts))
+    return [best[f"c{i}"]["v"].alias(c) for i, c in enumerate(columns)]
 
 
 def row_counts(df: DataFrame, key: str, name: str) -> DataFrame:

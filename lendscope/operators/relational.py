@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 from lendscope.functions.columns import qcol
 
 
-def left_join_suffixed(left: DataFrame, right: DataFrame, key: str, suffix: str) -> DataFrame:
-    """Left join on ``key``; right columns whose name is already taken on the
-    left (case-insensitively, as Spark resolves names) get ``suffix``."""
+def join_pieces(left: DataFrame, right: DataFrame, key: str, suffixes: Sequence[str]) -> DataFrame:
+    """Left join on ``key`` with the fields of the structs piece0, piece1, ... of ``right``.
+
+    A field whose name is already taken (case-insensitively, as Spark resolves names)
+    gets the suffix of its piece."""
     taken = {c.lower() for c in left.columns}
-    renamed = {}
-    for c in right.columns:
-        if c == key:
-            continue
-        name = c
-        while name.lower() in taken:
-            name = name + suffix
-        taken.add(name.lower())
-        if name != c:
-            renamed[c] = name
-    return left.join(right.withColumnsRenamed(renamed), key, "left")
+    fields = []
+    for i, suffix in enumerate(suffixes):
+        for field in right.schema[f"piece{i}"].dataType.names:
+            name = field
+            while name.lower() in taken:
+                name += suffix
+            taken.add(name.lower())
+            fields.append(F.col(f"piece{i}").getField(field).alias(name))
+    return left.join(right, key, "left").select(*[qcol(c) for c in left.columns], *fields)
 
 
 def first_rows(df: DataFrame, order_col: str, n: int, ranges: int = 256) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from lendscope.functions.columns import qcol
+from lendscope.functions.columns import qcol, quoted
 
 
 def unpivot(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), value_type: str = "double") -> DataFrame:
@@ -151,7 +151,7 @@ def correlations_with(df: DataFrame, columns: Sequence[str], target: str) -> Dat
             found = (n, mx, my, (dx * dx).sum(axis=0), (dy * dy).sum(axis=0), (dx * dy).sum(axis=0), *edges)
             yield pd.DataFrame({"column_name": names, **dict(zip(parts, found, strict=True))})[n > 0]
 
-    wide = df.select(*[qcol(c).cast("double").alias(f"c{i}") for i, c in enumerate([*names, target])])
+    wide = df.selectExpr(*[f"cast({quoted(c)} as double) as c{i}" for i, c in enumerate([*names, target])])
     partial = wide.mapInPandas(moments, "column_name string, n long, " + ", ".join(f"{c} double" for c in parts[1:]))
     own = Window.partitionBy("column_name")
     total = F.sum("n").over(own)

@@ -11,19 +11,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import numeric_columns, qcol, safe_divide, string_columns
 from lendscope.operators.aggregates import (
     aggregate_by_key,
-    column_means,
-    latest_strings,
-    recency_weighted_means,
+    latest_string_columns,
+    mean_columns,
+    recency_weighted_columns,
     row_counts,
 )
 from lendscope.operators.encoding import apply_codes, sorted_codes
-from lendscope.operators.relational import left_join_suffixed
+from lendscope.operators.relational import join_pieces
 from lendscope.sources.tables import read_table, read_tables, store_table
 
 IDS = ("SK_ID_CURR", "SK_ID_PREV", "SK_ID_BUREAU")
@@ -32,54 +32,55 @@ IDS = ("SK_ID_CURR", "SK_ID_PREV", "SK_ID_BUREAU")
 POS_WEIGHTED_COLUMNS = ("CNT_INSTALMENT", "CNT_INSTALMENT_FUTURE", "SK_DPD", "SK_DPD_DEF")
 
 # History tables counted per applicant, with the suffix of each count column.
-HISTORY_COUNTS = (
-    ("bureau", "SK_ID_CURR_CNT_BUREAU"),
-    ("credit_card_balance", "SK_ID_CURR_CNT_CRED_CARD"),
-    ("pos_cash_balance", "SK_ID_CURR_CNT_POS_CASH"),
-    ("installments_payments", "SK_ID_CURR_CNT_INSTALL"),
-)
+HISTORY_COUNTS = {
+    "bureau": "SK_ID_CURR_CNT_BUREAU",
+    "credit_card_balance": "SK_ID_CURR_CNT_CRED_CARD",
+    "pos_cash_balance": "SK_ID_CURR_CNT_POS_CASH",
+    "installments_payments": "SK_ID_CURR_CNT_INSTALL",
+}
+
+
+def loan_count_and_total() -> list[Column]:
+    return [F.count(F.lit(1)).alias("PREV_APP_COUNT"), F.coalesce(F.sum("AMT_CREDIT"), F.lit(0.0)).alias("TOTAL_PREV_LOAN_AMT")]
 
 
 def previous_loan_count_and_total(prev: DataFrame) -> DataFrame:
     """Number of earlier applications and their summed credit per applicant."""
-    return aggregate_by_key(
-        prev,
-        "SK_ID_CURR",
-        [
-            F.count(F.lit(1)).alias("PREV_APP_COUNT"),
-            F.coalesce(F.sum("AMT_CREDIT"), F.lit(0.0)).alias("TOTAL_PREV_LOAN_AMT"),
-        ],
-    )
+    return aggregate_by_key(prev, "SK_ID_CURR", loan_count_and_total())
 
 
 def numeric_means(df: DataFrame, key: str = "SK_ID_CURR") -> DataFrame:
     """Mean of every non-string, non-id column per applicant."""
-    return column_means(df, key, numeric_columns(df, exclude=IDS))
-
+    return aggregate_by_key(df, key, mean_columns(numeric_columns(df, exclude=IDS)))
 
-def category_modes(df: DataFrame, key: str = "SK_ID_CURR") -> DataFrame:
-    """Most frequent sorted code of each string column per key, as text.
 
-    NULL is coded as the text 'NULL' and can win; ties go to the smallest code.
-    ``mode`` keeps a small count map per group and is combined on the map side.
-    """
+def with_category_codes(df: DataFrame) -> DataFrame:
+    """String columns replaced by their sorted codes; NULL is coded as the text 'NULL'."""
     strings = string_columns(df)
-    codes = sorted_codes(df, strings, null_text="NULL")
-    coded = apply_codes(df, codes, strings, missing_code=None, null_text="NULL")
-    return aggregate_by_key(
-        coded, key, [F.mode(qcol(c), deterministic=True).cast("string").alias(c) for c in strings]
-    )
+    return apply_codes(df, sorted_codes(df, strings, null_text="NULL"), strings, missing_code=None, null_text="NULL")
+
+
+def mode_columns(columns: Sequence[str]) -> list[Column]:
+    """Most frequent code of each column as text; ties go to the smallest.
+
+    ``mode`` keeps a small count map per group and is combined on the map side."""
+    return [F.mode(qcol(c), deterministic=True).cast("string").alias(c) for c in columns]
+
+
+def category_modes(df: DataFrame, key: str = "SK_ID_CURR") -> DataFrame:
+    """Most frequent sorted code of each string column per key."""
+    return aggregate_by_key(with_category_codes(df), key, mode_columns(string_columns(df)))
 
 
 def weighted_means(df: DataFrame, columns: Sequence[str] | None = None, key: str = "SK_ID_CURR") -> DataFrame:
     """Recency-weighted mean of the given (default: every numeric, non-id) columns per key."""
     cols = list(columns) if columns is not None else numeric_columns(df, exclude=IDS)
-    return recency_weighted_means(df, key, cols)
+    return aggregate_by_key(df, key, recency_weighted_columns(cols))
 
 
 def latest_status(df: DataFrame, key: str = "SK_ID_CURR", month: str = "MONTHS_BALANCE") -> DataFrame:
     """String columns of each key's most recent month."""
-    return latest_strings(df, key, month, string_columns(df))
+    return aggregate_by_key(df, key, latest_string_columns(month, string_columns(df)))
 
 
 def latest_bureau_status(bureau: DataFrame, balance: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def latest_bureau_status(bureau: DataFrame, balance: DataFrame) -> DataFrame:
 def applicant_history_counts(train: DataFrame, history: dict[str, DataFrame]) -> DataFrame:
     """Rows per training applicant in four history tables (NULL when none)."""
     out = train.select("SK_ID_CURR")
-    for table, name in HISTORY_COUNTS:
+    for table, name in HISTORY_COUNTS.items():
         out = out.join(row_counts(history[table], "SK_ID_CURR", name), "SK_ID_CURR", "left")
     return out
 
@@ -126,28 +127,38 @@ def application_ratios(train: DataFrame) -> DataFrame:
 
 def exploratory_matrix(tables: dict[str, DataFrame]) -> DataFrame:
     """Training applications with three ratios, then each per-applicant piece
-    left-joined in turn; a joined column whose name is already taken gets the
-    piece's suffix."""
-    prev = tables["previous_application"]
-    cards = tables["credit_card_balance"]
-    pos = tables["pos_cash_balance"]
-    pieces = [
-        (previous_loan_count_and_total(prev), "_PREV"),
-        (numeric_means(prev), "_PAVG"),
-        (category_modes(prev), "_BAVG"),
-        (weighted_means(cards), "_CCAVG"),
-        (latest_status(cards), "_CCAVG"),
-        (numeric_means(tables["bureau"]), "_BAVG"),
-        (latest_bureau_status(tables["bureau"], tables["bureau_balance"]), "_B_B"),
-        (weighted_means(pos, POS_WEIGHTED_COLUMNS), "_CAVG"),
-        (latest_status(pos), "_CAVG"),
-        (numeric_means(tables["installments_payments"]), "_IAVG"),
+    in turn; a column whose name is already taken gets the piece's suffix.
+
+    A history table is grouped and joined once, for all pieces taken from it."""
+    key, month = "SK_ID_CURR", "MONTHS_BALANCE"
+    prev, bureau, cards = (tables[t] for t in ("previous_application", "bureau", "credit_card_balance"))
+    pos, payments = tables["pos_cash_balance"], tables["installments_payments"]
+    means = lambda df: mean_columns(numeric_columns(df, exclude=IDS))
+    count = lambda table: [F.count(F.lit(1)).alias(HISTORY_COUNTS[table])]
+
+    def grouped(df: DataFrame, *pieces: list[Column]) -> DataFrame:
+        # Pieces of one table may share names, so each is a struct until it is joined.
+        return aggregate_by_key(df, key, [F.struct(*columns).alias(f"piece{i}") for i, columns in enumerate(pieces)])
+
+    status = latest_bureau_status(bureau, tables["bureau_balance"])
+    card_means = recency_weighted_columns(numeric_columns(cards, exclude=IDS))
+    # Per table: its pieces, and the suffix of each.
+    sources = [
+        (grouped(with_category_codes(prev), loan_count_and_total(), means(prev), mode_columns(string_columns(prev))), ("_PREV", "_PAVG", "_BAVG")),
+        (grouped(cards, card_means, latest_string_columns(month, string_columns(cards)), count("credit_card_balance")), ("_CCAVG", "_CCAVG", "_CNT")),
+        (grouped(bureau, means(bureau), count("bureau")), ("_BAVG", "_CNT")),
+        (status.select(key, F.struct(*[c for c in status.columns if c != key]).alias("piece0")), ("_B_B",)),
+        (
+            grouped(pos, recency_weighted_columns(POS_WEIGHTED_COLUMNS), latest_string_columns(month, string_columns(pos)), count("pos_cash_balance")),
+            ("_CAVG", "_CAVG", "_CNT"),
+        ),
+        (grouped(payments, means(payments), count("installments_payments")), ("_IAVG", "_CNT")),
     ]
     out = application_ratios(tables["application_train"])
-    for piece, suffix in pieces:
-        out = left_join_suffixed(out, piece, "SK_ID_CURR", suffix)
-    counts = applicant_history_counts(tables["application_train"], tables)
-    return left_join_suffixed(out, counts, "SK_ID_CURR", "_CNT")
+    for pieces, suffixes in sources:
+        out = join_pieces(out, pieces, key, suffixes)
+    last = list(HISTORY_COUNTS.values())
+    return out.select(*[qcol(c) for c in out.columns if c not in last], *last)
 
 
 def run_previous_loan_count_and_total(spark, source_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ from lendscope.operators.encoding import (
     fit_vocabularies,
     fit_vocabulary,
 )
-from lendscope.sources.tables import output_path, read_csv, read_table, read_tables, store_table, write_csv
+from lendscope.sources.tables import input_state, output_path, read_csv, read_table, read_tables, shared_dir, store_table, write_csv
 
 MMM = ("MIN", "MAX", "MEAN")
 
@@ -382,9 +382,23 @@ def run_application_features(spark, source_dir: str) -> DataFrame:
     return store_table(spark, application_features(t["application_train"], t["application_test"]), "application_features")
 
 
+# Where the modelling table of each input was stored in this session.
+_MATRICES: dict[tuple, DataFrame] = {}
+
+
+def stored_model_matrix(spark, source_dir: str) -> DataFrame:
+    """The modelling table for jobs that read it: built and stored once per session, and
+    again when the input files change."""
+    tables = read_tables(spark, source_dir)
+    key = (shared_dir(spark), input_state(tables))
+    if key not in _MATRICES:
+        _MATRICES[key] = store_table(spark, model_matrix(tables), "model_matrix")
+    return _MATRICES[key]
+
+
 def run_model_matrix(spark, source_dir: str) -> DataFrame:
     """The wide modelling table, one row per application, stored."""
-    return store_table(spark, model_matrix(read_tables(spark, source_dir)), "model_matrix")
+    return stored_model_matrix(spark, source_dir)
 
 
 def run_bureau_features_csv_round_trip(spark, source_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
-from lendscope.functions.columns import days_to_years, is_floating, missing, numeric_columns, qcol, safe_divide, string_columns
+from lendscope.functions.columns import days_to_years, numeric_columns, qcol, quoted, safe_divide, string_columns
 from lendscope.operators.statistics import (
     correlations_with,
     corrected_moments,
@@ -29,7 +30,7 @@ from lendscope.operators.statistics import (
     unpivot,
 )
 from lendscope.operators.relational import first_rows
-from lendscope.plans.features import model_matrix
+from lendscope.plans.features import stored_model_matrix
 from lendscope.sources.schemas import TABLE_NAMES
 from lendscope.sources.tables import output_path, read_table, read_tables, store_table
 
@@ -43,22 +44,15 @@ def missing_counts(df: DataFrame) -> DataFrame:
 
     One aggregate counts all columns in one pass and leaves a single row, which is
     then turned into one row per column, also for a table without rows."""
-    floating = {c for c in df.columns if is_floating(df, c)}
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count(F.when(missing(df, c), 1)).alias(f"m{i}"))
-        if c in floating:
-            aggs.append(F.count(F.when(F.isnan(qcol(c)), 1)).alias(f"x{i}"))
-    counts = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"m{i}").alias("missing_total"),
-            (F.col(f"x{i}") if c in floating else F.lit(0).cast("bigint")).alias("nan_total"),
-            F.col("n").alias("row_count"),
-        )
-        for i, c in enumerate(df.columns)
-    ]
-    return df.agg(*aggs).select(F.explode(F.array(*counts)).alias("p")).select("p.*")
+
+    def counts(field) -> Column:
+        name = quoted(field.name)
+        nan = f"isnan({name})" if isinstance(field.dataType, (DoubleType, FloatType)) else "false"
+        totals = f"count_if({name} is null or {nan}) as missing_total, count_if({nan}) as nan_total, count(1) as row_count"
+        return F.expr(f"struct({totals})").alias(field.name)
+
+    counted = df.agg(*[counts(field) for field in df.schema.fields])
+    return counted.unpivot([], None, "column_name", "counts").select("column_name", "counts.*")
 
 
 def missing_report(df: DataFrame) -> DataFrame:
@@ -618,13 +612,12 @@ def run_history_key_validation(spark, source_dir: str) -> DataFrame:
 
 def run_model_matrix_target_correlations(spark, source_dir: str) -> DataFrame:
     """Every modelling-table feature ranked by correlation with default."""
-    matrix = model_matrix(read_tables(spark, source_dir)).where(F.col("TARGET").isNotNull())
+    matrix = stored_model_matrix(spark, source_dir).where(F.col("TARGET").isNotNull())
     return target_correlations(matrix, "TARGET", exclude=["SK_ID_CURR"])
 
 
 def run_model_matrix_missing_report(spark, source_dir: str) -> DataFrame:
     """Missing values of every modelling-table column."""
-    matrix = model_matrix(read_tables(spark, source_dir))
-    counts = missing_counts(matrix)
+    counts = missing_counts(stored_model_matrix(spark, source_dir))
     pct = F.when(F.col("row_count") > 0, 100.0 * F.col("missing_total") / F.col("row_count"))
     return counts.select("column_name", "missing_total", pct.alias("missing_percent"))

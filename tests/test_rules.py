@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import nan_to_null
-from lendscope.operators.aggregates import latest_strings, recency_weighted_means
+from lendscope.operators.aggregates import aggregate_by_key, latest_string_columns, recency_weighted_columns
 from lendscope.operators.statistics import (
     corrected_moments,
     correlations_with,
@@ -34,7 +34,7 @@ def test_recency_weighted_mean_example(spark):
         [(1, -1, 10.0), (1, -2, 40.0), (2, -1, 5.0), (2, 0, 7.0), (3, -1, None), (3, -3, 9.0), (4, -2, 8.0), (4, -2, 8.0)],
         "SK_ID_CURR long, MONTHS_BALANCE int, x double",
     )
-    got = {r["SK_ID_CURR"]: r["x"] for r in recency_weighted_means(df, "SK_ID_CURR", ["x"]).collect()}
+    got = {r["SK_ID_CURR"]: r["x"] for r in aggregate_by_key(df, "SK_ID_CURR", recency_weighted_columns(["x"])).collect()}
     assert got[1] == pytest.approx(20.0)
     assert got[2] is None  # month 0 has no weight
     assert got[3] is None  # a missing value blanks the mean
@@ -57,7 +57,7 @@ def test_latest_strings_break_ties_by_text_nulls_last(spark):
         [(1, -2, "Z"), (1, -1, None), (1, -1, "B"), (1, -1, "A "), (2, -5, None)],
         "SK_ID_CURR long, MONTHS_BALANCE int, S string",
     )
-    got = {r["SK_ID_CURR"]: r["S"] for r in latest_strings(df, "SK_ID_CURR", "MONTHS_BALANCE", ["S"]).collect()}
+    got = {r["SK_ID_CURR"]: r["S"] for r in aggregate_by_key(df, "SK_ID_CURR", latest_string_columns("MONTHS_BALANCE", ["S"])).collect()}
     assert got == {1: "A ", 2: None}
 
 
