@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm import line_dedup, packing, quality, secret_scan, shingle_join
-from lendscope.llm.texts import read_corpus
+from lendscope.llm.texts import WHITE_SPACE, read_corpus
 from lendscope.sources.tables import store_table
 
 
@@ -21,11 +21,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the lines that ten or more documents share; a document that had
-    nothing else goes."""
+    """Texts without the lines that ten or more documents share.
+
+    A text made of such lines only would vanish with all its copies.  One document
+    keeps it whole: of those with the same text, the one with the smallest id.
+    """
     cleaned = line_dedup.dedup_lines(docs)
-    left = (F.col("n_dropped") == 0) | (F.btrim("kept_text", F.lit(" \t\r\n")) != "")
-    return _with_text(docs, cleaned.where(left).withColumn("text", F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("text"))))
+    emptied = (F.col("n_dropped") > 0) & (F.btrim("kept_text", F.lit(WHITE_SPACE)) == "")
+    text = F.when((F.col("n_dropped") > 0) & ~F.col("_emptied"), F.col("kept_text")).otherwise(F.col("text"))
+    marked = cleaned.withColumn("_emptied", emptied).withColumn("text", text).select(*docs.columns, "_emptied")
+    marked = store_table(spark, marked, "shared_lines_dropped")
+    first = F.min_by(F.struct(*docs.columns), F.struct(F.col("doc_id").isNull(), "doc_id")).alias("first")
+    whole = marked.where("_emptied").groupBy(F.sha2(F.encode("text", "UTF-8"), 256)).agg(first).select("first.*")
+    return _with_text(docs, marked.where("not _emptied").select(*docs.columns).unionByName(whole))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,3 +15,15 @@ def test_stages_in_order(spark, small_dir):
     assert docs.where("text rlike '[0-9a-f]{32}'").count() == 0
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == {r["doc_id"] for r in docs.select("doc_id").collect()}
+
+
+def test_a_text_with_many_copies_stays_once(spark):
+    clean = "The harbour was quiet that morning.\nTwo boats came in with the tide."
+    rows = [(i, clean) for i in range(3, 15)] + [(None, clean), (20, "Only here.\nTwo boats came in with the tide."), (21, None), (22, "")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.drop_shared_lines(spark, docs, "")
+    assert left.columns == docs.columns
+    assert {r["doc_id"]: (r["text"], r["n_chars"]) for r in left.collect()} == {
+        3: (clean, len(clean)), 20: ("Only here.", 10), 21: (None, None), 22: ("", 0)
+    }
+    assert left.count() == 4
