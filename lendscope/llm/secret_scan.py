@@ -4,7 +4,8 @@ Known formats are found by patterns.  Beyond them, every long string of key
 characters is a candidate.  A window slides over it while the counts of its
 characters are updated for the one that enters and the one that leaves, which
 gives the Shannon entropy of each window.  A candidate is reported when a window
-reaches the threshold of its character class, unless an allow-list names it.
+reaches the threshold of its character class, unless it is a path or name of several
+words.  Placeholder words clear only the part between separators that holds them.
 """
 
 from __future__ import annotations
@@ -29,13 +30,12 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Least bits per character, by class: (pattern of the class, threshold), first match decides.
 CLASSES = ((r"^[0-9a-fA-F-]+$", 3.0), (r"^[A-Z0-9=]+$", 3.4), (r"", 3.7))
-#: Strings that only look like secrets: placeholders, runs of the alphabet, paths and names of several words.
-ALLOWED = (
-    r"(?i)example|sample|dummy|placeholder|changeme|x{6}|0{8}",
-    r"(?i)0123456789|123456789|abcdefgh",
-    # Possessive: a repeated group that can backtrack needs stack for every word of a long path.
-    r"^[A-Za-z]++(?:[/_-]++[A-Za-z]++)++[/_-]*+[0-9]{0,4}$",
-)
+#: Parts of a candidate that only look like secrets: placeholders and runs of the alphabet.
+PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|x{6}|0{8}|123456789|abcdefgh"
+AFTER_SEPARATOR = r"(?<=[/_=-])"
+#: Paths and names of several words.
+# Possessive: a repeated group that can backtrack needs stack for every word of a long path.
+NAMES = r"^[A-Za-z]++(?:[/_-]++[A-Za-z]++)++[/_-]*+[0-9]{0,4}$"
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
@@ -109,17 +109,26 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     return bound(F.split(value, ""), slide)
 
 
+def _without_placeholders(span: Column) -> Column:
+    """The candidates that are left of one when its placeholder parts are blanked."""
+    parts = F.transform(
+        F.split(span["value"], AFTER_SEPARATOR), lambda p: F.when(p.rlike(PLACEHOLDER), F.repeat(F.lit(" "), F.length(p))).otherwise(p)
+    )
+    # The separator before a blanked part goes with it.
+    blanked = F.regexp_replace(F.array_join(parts, ""), "[/_-] ", "  ")
+    move = lambda s: F.struct((span["start"] + s["start"]).alias("start"), (span["start"] + s["end"]).alias("end"), s["value"].alias("value"))
+    return F.when(span["value"].rlike(PLACEHOLDER), F.transform(_found(blanked, CANDIDATE, 0), move)).otherwise(F.array(span))
+
+
 def _random_spans(text: Column) -> Column:
     def suspicious(span: Column) -> Column:
         least = F.lit(CLASSES[-1][1])
         for pattern, bits in reversed(CLASSES[:-1]):
             least = F.when(span["value"].rlike(pattern), bits).otherwise(least)
-        allowed = F.lit(False)
-        for pattern in ALLOWED:
-            allowed = allowed | span["value"].rlike(pattern)
-        return F.when(allowed, False).otherwise(window_entropy(span["value"]) >= least)
+        return F.when(span["value"].rlike(NAMES), False).otherwise(window_entropy(span["value"]) >= least)
 
-    random = F.filter(_found(text, CANDIDATE, 0), suspicious)
+    candidates = F.flatten(F.transform(_found(text, CANDIDATE, 0), _without_placeholders))
+    random = F.filter(candidates, suspicious)
     spans = F.transform(random, lambda s: F.struct(F.lit(ENTROPY).alias("kind"), s["start"], s["end"]))
     return F.when(text.rlike(CANDIDATE), spans).otherwise(F.expr(f"cast(array() as {SPANS})"))
 
