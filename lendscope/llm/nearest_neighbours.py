@@ -5,6 +5,7 @@ A search walks the tree best bin first: a priority queue holds the branches seen
 far, and the nearest one is opened next.  How many leaves a search visits is
 calibrated: for some queries the true neighbours are found by comparing them with all
 rows, and the visits widen until the wanted share of those neighbours is reached.
+A search among sparse leaves goes on until it has met enough vectors.
 """
 
 from __future__ import annotations
@@ -52,6 +53,15 @@ class Tree:
                 todo += [(child, rows[nearest == k]) for k, child in enumerate(self.children[node])]
         return out
 
+    def visit_enough(self, query: np.ndarray, visits: int, counts: dict[int, int], least: int) -> Iterator[int]:
+        """``visits`` leaves, and more until they hold ``least`` vectors by ``counts``."""
+        held = 0
+        for i, leaf in enumerate(self.visit(query)):
+            if i >= visits and held >= least:
+                return
+            held += counts.get(leaf, 0)
+            yield leaf
+
     def visit(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, best bin first."""
         queue = [(0.0, 0)]
@@ -175,15 +185,17 @@ def search_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, recal
             used, room = used + max(1, n), 0 if n > 1 else BLOCK_ROWS
         blocks[leaf] = (used - max(1, n), max(1, n))
         room -= counts.get(leaf, 0) if n <= 1 else 0
-    block_of = spark.sparkContext.broadcast(blocks)
+    shared_places = spark.sparkContext.broadcast((blocks, counts))
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block_of, held = shared_places.value
         for batch in batches:
             out = []
             for query_id, vector in zip(batch["vec_id"], matrix(batch["vector"]), strict=True):
                 wanted: dict[int, list[int]] = {}
-                for _, leaf in zip(range(visits), shared.value.visit(vector), strict=False):
-                    first, n = block_of.value[leaf]
+                # One more than k, as the query may be among them.
+                for leaf in shared.value.visit_enough(vector, visits, held, k + 1):
+                    first, n = block_of[leaf]
                     for block in range(first, first + n):
                         wanted.setdefault(block, []).append(leaf)
                 out += [(query_id, vector, block, leaves) for block, leaves in wanted.items()]

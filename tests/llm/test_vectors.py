@@ -76,3 +76,14 @@ def test_few_and_odd_vectors(spark):
     found = nearest_neighbours.search_neighbours(df, df.where("vec_id in (1, 10)")).collect()
     assert sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found) == [(10, 1, 11, 3.0), (10, 2, 12, 3.0), (10, 3, 13, 3.0)]
     assert nearest_neighbours.search_neighbours(df.limit(0), df).count() == 0
+
+
+def test_sparse_leaves_still_give_all_neighbours(spark):
+    rng = np.random.default_rng(5)
+    centres = 50 * rng.normal(size=(40, 8))
+    dense = (centres[:, None] + rng.normal(size=(40, 50, 8))).reshape(-1, 8)
+    lonely = 5000 * rng.normal(size=(12, 8))
+    vectors = np.concatenate([dense, lonely])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours.search_neighbours(df, df.where("vec_id % 4 = 0 or vec_id >= 2000"), recall=0.1)
+    assert {r["count"] for r in found.groupBy("query_id").count().collect()} == {10}
