@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,3 +28,17 @@ def row_key(*columns: str) -> Column:
     """A join key that spreads NULL and repeated ids: rows share a key only
     when all the given columns agree (or, harmlessly, when 64-bit hashes do)."""
     return F.xxhash64(*columns)
+
+
+# A place where a text can be cut: a space after something that isn't white space.
+_CUT = re.compile(r"(?<=\S) ")
+
+
+def text_slices(text: str, limit: int = 1 << 20) -> Iterator[str]:
+    """The text in slices of about ``limit`` characters, so that its words never lie in
+    memory all at once.  A slice ends before a space that follows a word."""
+    start = 0
+    while len(text) - start > limit and (cut := _CUT.search(text, start + limit)):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
