@@ -36,11 +36,10 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     fail it; rows with equal ids don't make each other fail it.
     """
     text = F.coalesce("text", F.lit(""))
-    capitals = F.char_length(F.regexp_replace(text, "[^A-Z]+", ""))
     keep = [
         "doc_id",
         F.coalesce("source", F.lit("")).alias("part"),
-        (100 * capitals > MOST_CAPITALS_PERCENT * F.char_length(text)).alias("capitals"),
+        (100 * F.regexp_count(text, F.lit("[A-Z]")) > MOST_CAPITALS_PERCENT * F.char_length(text)).alias("capitals"),
         text.rlike(SYMBOLS).alias("symbols"),
         F.unhex(F.sha2(text, 256)).alias("digest"),
     ]

@@ -1,9 +1,9 @@
 """A sparse document-term matrix in shards of compressed rows (CSR).
 
 A task cuts its documents into blocks and codes the words of a block by a dictionary of the
-block's own.  Only these dictionaries, which hold each word once, are shuffled: they are joined
-with the dictionary of the whole corpus, and the blocks' codes are then replaced by the
-corpus's.  So a word that every document uses costs one row per block.
+block's own.  Only these dictionaries, which hold each word once, are shuffled: the words of
+all blocks meet in buckets by their hash, each bucket numbers its words, and the blocks' codes
+are then replaced by these numbers.  So a word that every document uses is sent once per block.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,81 +24,105 @@ from lendscope.llm.texts import text_slices
 from lendscope.sources.tables import store_table
 
 #: Bytes of text in a block; a longer document is a block of its own.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 23
+#: Words that meet in one task to be numbered, on average; there are as many buckets as that takes.
+BUCKET_WORDS = 1 << 20
 
-# The arrays of a shard, as little-endian integers: where each document's entries end, and
-# the word and the count of each entry.
-ROW_ENDS, TERMS, COUNTS = np.dtype("<i8"), np.dtype("<i8"), np.dtype("<i4")
+# Little-endian integers of the arrays: places in a block's dictionary and counts, and the ends
+# of rows and numbers of words in the whole matrix.
+SMALL, LARGE = np.dtype("<i4"), np.dtype("<i8")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-        block = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+        block = np.cumsum(sizes, dtype=np.int64) // block_bytes
         starts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
         yield from (batch.slice(a, b - a) for a, b in itertools.pairwise(starts) if b > a)
 
 
+def _numbering() -> dict[bytes, int]:
+    """Gives each new word the next number."""
+    return defaultdict(itertools.count().__next__)
+
+
 def compress_rows(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
     """Row ends, terms, counts and dictionary of some texts; terms are places in the dictionary."""
-    places: dict[bytes, int] = defaultdict(itertools.count().__next__)
-    ends, terms, counts = [], [np.zeros(0, dtype=TERMS)], [np.zeros(0, dtype=COUNTS)]
+    places = _numbering()
+    sizes, terms, counts = [], [np.zeros(0, dtype=SMALL)], [np.zeros(0, dtype=SMALL)]
     for text in texts:
         # Without arguments, split() of bytes knows just the six ASCII white-space characters.
         words = (map(places.__getitem__, some.encode().split()) for some in text_slices(text or ""))
-        found, n = np.unique(np.fromiter(itertools.chain.from_iterable(words), dtype=TERMS), return_counts=True)
+        found, n = np.unique(np.fromiter(itertools.chain.from_iterable(words), dtype=SMALL), return_counts=True)
         terms.append(found)
-        counts.append(n.astype(COUNTS))
-        ends.append(len(found))
-    return np.cumsum(ends, dtype=ROW_ENDS), np.concatenate(terms), np.concatenate(counts), list(places)
+        counts.append(n.astype(SMALL))
+        sizes.append(len(found))
+    return np.cumsum(sizes, dtype=LARGE), np.concatenate(terms), np.concatenate(counts), list(places)
+
+
+def number_words(blocks: DataFrame) -> DataFrame:
+    """(shard, numbers) from (shard, n, words): the corpus-wide number of each of a block's
+    ``n`` words, as pairs of places and numbers for each bucket."""
+    buckets = 1 + (blocks.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, joined in zip(batch.column("shard").to_pylist(), batch.column("words"), strict=True):
+                words = np.array(joined.as_py().split(b" "), dtype=object)
+                bucket = np.fromiter(map(crc32, words), dtype=np.int64, count=len(words)) % buckets
+                order = np.argsort(bucket, kind="stable").astype(SMALL)
+                held, first = np.unique(bucket[order], return_index=True)
+                parts = np.split(order, first[1:])
+                rows = zip(held.tolist(), parts, strict=True)
+                yield pa.RecordBatch.from_pylist(
+                    [{"bucket": b, "shard": shard, "places": at.tobytes(), "words": b" ".join(words[at])} for b, at in rows]
+                )
+
+    def number(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
+        numbers, first = _numbering(), key[0].as_py() << 32
+        # In order of shards, so that a repeated task gives the same numbers.
+        group = group.sort_by("shard")
+        found = (np.fromiter(map(numbers.__getitem__, w.as_py().split(b" ")), dtype=LARGE) + first for w in group.column("words"))
+        return group.select(["shard", "places"]).append_column("numbers", pa.array((f.tobytes() for f in found), pa.binary()))
 
+    dealt = blocks.where("n > 0").select("shard", "words").mapInArrow(deal, "bucket long, shard long, places binary, words binary")
+    numbered = dealt.groupBy("bucket").applyInArrow(number, "shard long, places binary, numbers binary")
+    return numbered.groupBy("shard").agg(F.collect_list(F.struct("places", "numbers")).alias("numbers"))
 
-def document_term_shards(docs: DataFrame, text: str, keep: Sequence[Column]) -> DataFrame:
+
+def document_term_shards(docs: DataFrame, text: str, keep: Sequence[Column], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """shard, documents (an array with the columns ``keep`` of each document), row_ends, terms
-    and counts, so that ``terms`` mean the same word in every shard.
+    and counts, where a term is a number that means the same word in every shard.
 
     Words are runs of characters other than the six ASCII white-space characters; case
     matters.  A NULL or empty text has an empty row.
     """
-    spark = docs.sparkSession
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for number, block in enumerate(_blocks(batches)):
+        for number, block in enumerate(_blocks(batches, block_bytes)):
             ends, terms, counts, words = compress_rows(block.column("text").to_pylist())
-            columns = {
-                "shard": pa.array([first + number], pa.int64()),
-                "documents": pa.ListArray.from_arrays(pa.array([0, len(block)], pa.int32()), block.column("document")),
-                "row_ends": pa.array([ends.tobytes()]),
-                "terms": pa.array([terms.tobytes()]),
-                "counts": pa.array([counts.tobytes()]),
-                "words": pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.array(words, pa.binary()).cast(pa.string())),
-            }
-            yield pa.RecordBatch.from_pydict(columns)
+            documents = pa.ListArray.from_arrays(pa.array([0, len(block)], pa.int32()), block.column("document"))
+            arrays = [pa.array([x]) for x in (ends.tobytes(), terms.tobytes(), counts.tobytes(), len(words), b" ".join(words))]
+            names = ["shard", "documents", "row_ends", "terms", "counts", "n", "words"]
+            yield pa.RecordBatch.from_arrays([pa.array([first + number]), documents, *arrays], names)
 
     rows = docs.select(F.struct(*keep).alias("document"), F.col(text).alias("text"))
-    document = rows.schema["document"].dataType.simpleString()
-    arrays = f"shard long, documents array<{document}>, row_ends binary, terms binary, counts binary"
-    local = store_table(spark, rows.mapInArrow(shards, f"{arrays}, words array<string>"), "document_blocks")
-
-    own = local.select("shard", F.posexplode("words").alias("place", "word"))
-    # Stored, so that a lost executor can't change the numbers given.
-    dictionary = store_table(spark, own.select("word").distinct().withColumn("term", F.monotonically_increasing_id()), "word_numbers")
-    pairs = F.sort_array(F.collect_list(F.struct("place", "term")))
-    corpus_terms = own.join(dictionary, "word").groupBy("shard").agg(pairs["term"].alias("corpus_terms"))
+    arrays = f"shard long, documents array<{rows.schema['document'].dataType.simpleString()}>, row_ends binary, terms binary, counts binary"
+    blocks = store_table(docs.sparkSession, rows.mapInArrow(shards, f"{arrays}, n long, words binary"), "document_blocks")
 
-    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            recoded = []
-            for terms, numbers in zip(batch.column("terms"), batch.column("corpus_terms"), strict=True):
-                places = np.frombuffer(terms.as_py(), dtype=TERMS)
-                of_place = numbers.values.to_numpy(zero_copy_only=False) if numbers.is_valid else np.zeros(0, dtype=TERMS)
-                recoded.append(of_place[places].astype(TERMS).tobytes())
-            columns = {name: batch.column(name) for name in ("shard", "documents", "row_ends")}
-            yield pa.RecordBatch.from_pydict({**columns, "terms": pa.array(recoded), "counts": batch.column("counts")})
+            terms = []
+            for own, n, parts in zip(*(batch.column(c).to_pylist() for c in ("terms", "n", "numbers")), strict=True):
+                number_of = np.zeros(n, dtype=LARGE)
+                for part in parts or ():
+                    number_of[np.frombuffer(part["places"], dtype=SMALL)] = np.frombuffer(part["numbers"], dtype=LARGE)
+                terms.append(number_of[np.frombuffer(own, dtype=SMALL)].tobytes())
+            yield batch.select(["shard", "documents", "row_ends", "terms", "counts"]).set_column(3, "terms", pa.array(terms, pa.binary()))
 
-    # Blocks without a single word have no terms of their own.
-    return local.drop("words").join(corpus_terms, "shard", "left").mapInArrow(recode, arrays)
+    # Blocks without a single word have no numbers.
+    return blocks.drop("words").join(number_words(blocks), "shard", "left").mapInArrow(renumber, arrays)
 
 
 def row_totals(shards: DataFrame) -> DataFrame:
@@ -107,8 +132,8 @@ def row_totals(shards: DataFrame) -> DataFrame:
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for documents, row_ends, counts in zip(*map(batch.column, ("documents", "row_ends", "counts")), strict=True):
-                ends = np.concatenate([[0], np.frombuffer(row_ends.as_py(), dtype=ROW_ENDS)])
-                upto = np.concatenate([[0], np.cumsum(np.frombuffer(counts.as_py(), dtype=COUNTS), dtype=np.int64)])
+                ends = np.concatenate([[0], np.frombuffer(row_ends.as_py(), dtype=LARGE)])
+                upto = np.concatenate([[0], np.cumsum(np.frombuffer(counts.as_py(), dtype=SMALL), dtype=np.int64)])
                 yield pa.RecordBatch.from_pydict(
                     {"document": documents.values, "n_words": np.diff(upto[ends]), "n_distinct": np.diff(ends)}
                 )
