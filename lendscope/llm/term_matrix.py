@@ -24,7 +24,7 @@ from lendscope.llm.texts import text_slices
 from lendscope.sources.tables import store_table
 
 #: Bytes of text in a block; a longer document is a block of its own.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 #: Words that meet in one task to be numbered, on average; there are as many buckets as that takes.
 BUCKET_WORDS = 1 << 20
 
@@ -46,8 +46,13 @@ def _numbering() -> dict[bytes, int]:
     return defaultdict(itertools.count().__next__)
 
 
+def _hashes(words: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(crc32, words), dtype=LARGE, count=len(words))
+
+
 def compress_rows(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-    """Row ends, terms, counts and dictionary of some texts; terms are places in the dictionary."""
+    """Row ends, terms, counts and dictionary of some texts; terms are places in the
+    dictionary, which is in order of the words' hashes."""
     places = _numbering()
     sizes, terms, counts = [], [np.zeros(0, dtype=SMALL)], [np.zeros(0, dtype=SMALL)]
     for text in texts:
@@ -57,42 +62,42 @@ def compress_rows(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray,
         terms.append(found)
         counts.append(n.astype(SMALL))
         sizes.append(len(found))
-    return np.cumsum(sizes, dtype=LARGE), np.concatenate(terms), np.concatenate(counts), list(places)
+    words, order = list(places), np.argsort(_hashes(list(places)), kind="stable")
+    place = np.empty(len(order), dtype=SMALL)
+    place[order] = np.arange(len(order))
+    return np.cumsum(sizes, dtype=LARGE), place[np.concatenate(terms)], np.concatenate(counts), [words[i] for i in order]
 
 
 def number_words(blocks: DataFrame) -> DataFrame:
-    """(shard, numbers) from (shard, n, words): the corpus-wide number of each of a block's
-    ``n`` words, as pairs of places and numbers for each bucket."""
+    """(shard, numbers) from (shard, n, words): the numbers of each of a block's ``n`` words
+    within their bucket, for each bucket in turn."""
     buckets = 1 + (blocks.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, joined in zip(batch.column("shard").to_pylist(), batch.column("words"), strict=True):
-                words = np.array(joined.as_py().split(b" "), dtype=object)
-                bucket = np.fromiter(map(crc32, words), dtype=np.int64, count=len(words)) % buckets
-                order = np.argsort(bucket, kind="stable").astype(SMALL)
-                held, first = np.unique(bucket[order], return_index=True)
-                parts = np.split(order, first[1:])
-                rows = zip(held.tolist(), parts, strict=True)
-                yield pa.RecordBatch.from_pylist(
-                    [{"bucket": b, "shard": shard, "places": at.tobytes(), "words": b" ".join(words[at])} for b, at in rows]
-                )
-
-    def number(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-        numbers, first = _numbering(), key[0].as_py() << 32
+                words = joined.as_py().split(b" ")
+                held, first = np.unique(_hashes(words) * buckets >> 32, return_index=True)
+                ends = [*first[1:].tolist(), len(words)]
+                rows = zip(held.tolist(), first.tolist(), ends, strict=True)
+                yield pa.RecordBatch.from_pylist([{"bucket": k, "shard": shard, "words": b" ".join(words[i:j])} for k, i, j in rows])
+
+    def number(group: pa.Table) -> pa.Table:
+        numbers = _numbering()
         # In order of shards, so that a repeated task gives the same numbers.
         group = group.sort_by("shard")
-        found = (np.fromiter(map(numbers.__getitem__, w.as_py().split(b" ")), dtype=LARGE) + first for w in group.column("words"))
-        return group.select(["shard", "places"]).append_column("numbers", pa.array((f.tobytes() for f in found), pa.binary()))
+        found = (np.fromiter(map(numbers.__getitem__, w.as_py().split(b" ")), dtype=SMALL).tobytes() for w in group.column("words"))
+        return group.select(["shard", "bucket"]).append_column("numbers", pa.array(found, pa.binary()))
 
-    dealt = blocks.where("n > 0").select("shard", "words").mapInArrow(deal, "bucket long, shard long, places binary, words binary")
-    numbered = dealt.groupBy("bucket").applyInArrow(number, "shard long, places binary, numbers binary")
-    return numbered.groupBy("shard").agg(F.collect_list(F.struct("places", "numbers")).alias("numbers"))
+    dealt = blocks.where("n > 0").select("shard", "words").mapInArrow(deal, "bucket long, shard long, words binary")
+    numbered = dealt.groupBy("bucket").applyInArrow(number, "shard long, bucket long, numbers binary")
+    return numbered.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("bucket", "numbers"))).alias("numbers"))
 
 
 def document_term_shards(docs: DataFrame, text: str, keep: Sequence[Column], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """shard, documents (an array with the columns ``keep`` of each document), row_ends, terms
-    and counts, where a term is a number that means the same word in every shard.
+    and counts, where a term is a number that means the same word in every shard.  The arrays
+    row_sums and row_entries hold each row's sum of counts and number of entries.
 
     Words are runs of characters other than the six ASCII white-space characters; case
     matters.  A NULL or empty text has an empty row.
@@ -112,33 +117,27 @@ def document_term_shards(docs: DataFrame, text: str, keep: Sequence[Column], blo
     blocks = store_table(docs.sparkSession, rows.mapInArrow(shards, f"{arrays}, n long, words binary"), "document_blocks")
 
     def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms = []
-            for own, n, parts in zip(*(batch.column(c).to_pylist() for c in ("terms", "n", "numbers")), strict=True):
-                number_of = np.zeros(n, dtype=LARGE)
-                for part in parts or ():
-                    number_of[np.frombuffer(part["places"], dtype=SMALL)] = np.frombuffer(part["numbers"], dtype=LARGE)
-                terms.append(number_of[np.frombuffer(own, dtype=SMALL)].tobytes())
-            yield batch.select(["shard", "documents", "row_ends", "terms", "counts"]).set_column(3, "terms", pa.array(terms, pa.binary()))
+        # One shard at a time, as a shard is large.
+        for shard in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
+            parts = shard.column("numbers")[0].as_py() or ()
+            numbers = [np.frombuffer(part["numbers"], dtype=SMALL).astype(LARGE) + (part["bucket"] << 32) for part in parts]
+            number_of = np.concatenate([np.zeros(0, dtype=LARGE), *numbers])
+            row_ends, terms, counts = (np.frombuffer(shard.column(c)[0].as_buffer(), dtype=t) for c, t in (("row_ends", LARGE), ("terms", SMALL), ("counts", SMALL)))
+            ends, upto = np.append(0, row_ends), np.append(0, np.cumsum(counts, dtype=LARGE))
+            shard = shard.select(["shard", "documents", "row_ends", "terms", "counts"])
+            shard = shard.set_column(3, "terms", pa.array([number_of[terms].tobytes()]))
+            shard = shard.append_column("row_sums", pa.array([np.diff(upto[ends])]))
+            yield shard.append_column("row_entries", pa.array([np.diff(ends)]))
 
     # Blocks without a single word have no numbers.
-    return blocks.drop("words").join(number_words(blocks), "shard", "left").mapInArrow(renumber, arrays)
+    numbered = blocks.drop("words").join(number_words(blocks), "shard", "left")
+    return numbered.mapInArrow(renumber, f"{arrays}, row_sums array<long>, row_entries array<long>")
 
 
 def row_totals(shards: DataFrame) -> DataFrame:
     """The documents of the shards with n_words, the sum of each row, and n_distinct, its
     number of entries."""
-
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for documents, row_ends, counts in zip(*map(batch.column, ("documents", "row_ends", "counts")), strict=True):
-                ends = np.concatenate([[0], np.frombuffer(row_ends.as_py(), dtype=LARGE)])
-                upto = np.concatenate([[0], np.cumsum(np.frombuffer(counts.as_py(), dtype=SMALL), dtype=np.int64)])
-                yield pa.RecordBatch.from_pydict(
-                    {"document": documents.values, "n_words": np.diff(upto[ends]), "n_distinct": np.diff(ends)}
-                )
-
-    document = shards.schema["documents"].dataType.elementType.simpleString()
-    return shards.select("documents", "row_ends", "counts").mapInArrow(totals, f"document {document}, n_words long, n_distinct long").select(
-        "document.*", "n_words", "n_distinct"
+    zipped = F.arrays_zip("documents", "row_sums", "row_entries")
+    return shards.select(F.explode(zipped).alias("row")).select(
+        "row.documents.*", F.col("row.row_sums").alias("n_words"), F.col("row.row_entries").alias("n_distinct")
     )
