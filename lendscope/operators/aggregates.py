@@ -100,10 +100,10 @@ def recency_weighted_columns(columns: Iterable[str], month: str = "MONTHS_BALANC
     return out
 
 
-def latest_string_columns(month: str, columns: Sequence[str]) -> list[Column]:
-    """String columns of a group's latest row.
+def latest_columns(month: str, columns: Sequence[str]) -> list[Column]:
+    """Columns of a group's latest row.
 
-    Among rows with the greatest ``month`` the row whose strings are smallest,
+    Among rows with the greatest ``month`` the row whose values are smallest,
     column by column with NULL last, wins, so the result does not depend on
     row order.  ``min`` over a struct is an ordinary aggregate, combined on the
     map side, so a key with very many rows costs no more than any other.

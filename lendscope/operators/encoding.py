@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import qcol
+from lendscope.operators.relational import running_totals
 from lendscope.sources.tables import store_table
 
 
@@ -37,7 +38,8 @@ def fit_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def collect_vocabulary(vocab: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Sorted values per column, for values that become columns of a result."""
+    """Sorted values per column, for values that become columns of a result: a table
+    can't have more of them than columns, so their number needs no other bound."""
     out: dict[str, list[str]] = {c: [] for c in columns}
     for r in vocab.select("column_name", "value").collect():
         out[r["column_name"]].append(r["value"])
@@ -71,6 +73,12 @@ def fit_vocabularies(
     }
 
 
+def _numbered(values: DataFrame, order: str) -> DataFrame:
+    """``values`` with ``code``, counting from 0 within each column by ``order``."""
+    counted = running_totals(values, ["column_name"], order, {"code": F.lit(1)})
+    return counted.withColumn("code", (F.col("code") - 1).cast("int"))
+
+
 def sorted_codes(df: DataFrame, columns: Sequence[str], null_text: str | None = "NULL") -> DataFrame:
     """``(column_name, value, code)``: values of each column coded 0..k-1 in
     code-point order.  With ``null_text`` a NULL is first replaced by that text
@@ -79,8 +87,7 @@ def sorted_codes(df: DataFrame, columns: Sequence[str], null_text: str | None =
     if null_text is not None:
         values = values.withColumn("value", F.coalesce("value", F.lit(null_text)))
     distinct = values.where(F.col("value").isNotNull()).select("column_name", "value").distinct()
-    order = Window.partitionBy("column_name").orderBy(F.col("value"))
-    return distinct.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
+    return _numbered(distinct, "value")
 
 
 def first_appearance_codes(df: DataFrame, columns: Sequence[str], order: Sequence[Column], id_col: str) -> DataFrame:
@@ -89,13 +96,9 @@ def first_appearance_codes(df: DataFrame, columns: Sequence[str], order: Sequenc
     first = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], qcol(id_col).alias("id"))
     values = long_values(df, columns, {"first": first})
     firsts = values.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.min("first").alias("first"))
-    rank = Window.partitionBy("column_name").orderBy(F.col("first"))
-    return firsts.select(
-        "column_name",
-        "value",
-        (F.row_number().over(rank) - 1).cast("int").alias("code"),
-        F.col("first.id").alias("first_id"),
-    )
+    # The value itself tells values apart that appear first in the same row.
+    firsts = firsts.withColumn("place", F.struct("first", "value"))
+    return _numbered(firsts, "place").select("column_name", "value", "code", F.col("first.id").alias("first_id"))
 
 
 def apply_codes(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import qcol
+from lendscope.sources.tables import store_table
 
 
 def join_pieces(left: DataFrame, right: DataFrame, key: str, suffixes: Sequence[str]) -> DataFrame:
@@ -47,6 +48,25 @@ def first_rows(df: DataFrame, order_col: str, n: int, ranges: int = 256) -> Data
     return placed.where(F.col("_range") < cut).unionByName(last).drop("_range")
 
 
+def running_totals(df: DataFrame, groups: Sequence[str], order: str, values: Mapping[str, Column]) -> DataFrame:
+    """``df`` with running totals of ``values`` within each group, by ascending ``order``,
+    the row itself included.  Rows of a group must differ in ``order``.
+
+    The rows are dealt out in ranges of the order, so a group with many rows has many
+    ranges, which are added up side by side; a range starts from the totals of the ranges
+    before it.  The ranges are stored, because drawing them again could cut elsewhere.
+    """
+    ranged = df.withColumns(dict(values)).repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id())
+    ranged = store_table(df.sparkSession, ranged, "ordered_ranges")
+    inside = Window.partitionBy(*groups, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per group and range.
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*groups, "_range").agg(*[F.sum(v).alias(v) for v in values])
+    offsets = totals.select(*groups, "_range", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_before_{v}") for v in values])
+    summed = ranged.withColumns({v: F.sum(v).over(inside) for v in values}).join(offsets, [*groups, "_range"])
+    return summed.withColumns({v: F.col(v) + F.col(f"_before_{v}") for v in values}).select(*groups, *[c for c in ranged.columns if c not in (*groups, "_range")])
+
+
 def select_matching(df: DataFrame, dtype: str | None = None, contains: str | None = None) -> DataFrame:
     """Columns of a given SQL type name and/or whose name contains a fragment."""
     names = [

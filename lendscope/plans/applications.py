@@ -230,15 +230,9 @@ def encode_by_cardinality(train: DataFrame, test: DataFrame) -> tuple[DataFrame,
     return apply(train), apply(test), [n for n, _ in indicators]
 
 
-def baseline_matrix(train: DataFrame, test: DataFrame, extra: dict | None = None) -> DataFrame:
-    """Numeric matrix for the baseline models, one row per application.
-
-    The employment placeholder is flagged and removed, age made positive,
-    strings encoded by cardinality, the tables aligned to their shared
-    columns (plus the label), optional ``extra`` feature expressions added,
-    then every feature imputed with its training median and scaled by the
-    training range (a zero range counts as 1; scoring rows are not clipped).
-    """
+def encoded_applications(train: DataFrame, test: DataFrame, extra: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both tables as numbers with the same columns, missing values still missing: the
+    placeholder flagged and removed, age positive, and strings encoded by cardinality."""
     tr, te = _placeholder_flagged(train), _placeholder_flagged(test)
     if extra:
         tr = tr.withColumns(extra)
@@ -247,12 +241,24 @@ def baseline_matrix(train: DataFrame, test: DataFrame, extra: dict | None = None
     shared = [c for c in tr.columns if c in set(te.columns) or c == LABEL]
     first = [c for c in BASELINE_LEADING if c in shared or c == LABEL]
     ordered = first + [c for c in shared if c not in first]
-    features = [c for c in ordered if c not in (KEY, LABEL)]
-    tr = tr.select(*[qcol(c) for c in ordered])
     te = te.select(*[qcol(c) for c in ordered if c != LABEL]).withColumn(LABEL, F.lit(None).cast("int"))
+    return tr.select(*[qcol(c) for c in ordered]), te.select(*[qcol(c) for c in ordered])
+
+
+def baseline_matrix(train: DataFrame, test: DataFrame, extra: dict | None = None) -> DataFrame:
+    """Numeric matrix for the baseline models, one row per application.
+
+    The employment placeholder is flagged and removed, age made positive,
+    strings encoded by cardinality, the tables aligned to their shared
+    columns (plus the label), optional ``extra`` feature expressions added,
+    then every feature imputed with its training median and scaled by the
+    training range (a zero range counts as 1; scoring rows are not clipped).
+    """
+    tr, te = encoded_applications(train, test, extra)
+    features = [c for c in tr.columns if c not in (KEY, LABEL)]
     fitted = fit_column_stats(tr, features)
     kept = [c for c in features if c in fitted]
-    both = tr.unionByName(te.select(*tr.columns))
+    both = tr.unionByName(te)
     both = scale_min_max(impute_median(both, fitted, kept), fitted, kept)
     return both.select(KEY, F.col(LABEL).cast("int").alias(LABEL), *[qcol(c) for c in kept])
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.columns import numeric_columns, qcol, safe_divide, string_columns
 from lendscope.operators.aggregates import (
     aggregate_by_key,
-    latest_string_columns,
+    latest_columns,
     mean_columns,
     recency_weighted_columns,
     row_counts,
@@ -31,6 +31,18 @@ IDS = ("SK_ID_CURR", "SK_ID_PREV", "SK_ID_BUREAU")
 # Point-of-sale columns whose recency-weighted means are kept.
 POS_WEIGHTED_COLUMNS = ("CNT_INSTALMENT", "CNT_INSTALMENT_FUTURE", "SK_DPD", "SK_DPD_DEF")
 
+# Order in which columns are listed, and compared when rows of one month compete.
+LATEST_CARD_COLUMNS = (
+    "SK_ID_CURR", "SK_ID_PREV", "MONTHS_BALANCE", "AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL", "AMT_DRAWINGS_ATM_CURRENT",
+    "AMT_DRAWINGS_CURRENT", "AMT_DRAWINGS_OTHER_CURRENT", "AMT_DRAWINGS_POS_CURRENT", "AMT_INST_MIN_REGULARITY",
+    "AMT_PAYMENT_CURRENT", "AMT_PAYMENT_TOTAL_CURRENT", "AMT_RECEIVABLE_PRINCIPAL", "AMT_TOTAL_RECEIVABLE",
+    "CNT_DRAWINGS_ATM_CURRENT", "CNT_DRAWINGS_CURRENT", "CNT_DRAWINGS_OTHER_CURRENT", "CNT_DRAWINGS_POS_CURRENT",
+    "CNT_INSTALMENT_MATURE_CUM", "NAME_CONTRACT_STATUS", "SK_DPD", "SK_DPD_DEF",
+)
+LATEST_POS_COLUMNS = (
+    "SK_ID_CURR", "SK_ID_PREV", "MONTHS_BALANCE", "CNT_INSTALMENT", "CNT_INSTALMENT_FUTURE", "NAME_CONTRACT_STATUS", "SK_DPD", "SK_DPD_DEF",
+)
+
 # History tables counted per applicant, with the suffix of each count column.
 HISTORY_COUNTS = {
     "bureau": "SK_ID_CURR_CNT_BUREAU",
@@ -54,22 +66,27 @@ def numeric_means(df: DataFrame, key: str = "SK_ID_CURR") -> DataFrame:
     return aggregate_by_key(df, key, mean_columns(numeric_columns(df, exclude=IDS)))
 
 
-def with_category_codes(df: DataFrame) -> DataFrame:
-    """String columns replaced by their sorted codes; NULL is coded as the text 'NULL'."""
-    strings = string_columns(df)
-    return apply_codes(df, sorted_codes(df, strings, null_text="NULL"), strings, missing_code=None, null_text="NULL")
-
-
 def mode_columns(columns: Sequence[str]) -> list[Column]:
-    """Most frequent code of each column as text; ties go to the smallest.
+    """Most frequent text of each column, NULL counting as the text 'NULL'; ties go to the
+    smallest.
 
     ``mode`` keeps a small count map per group and is combined on the map side."""
-    return [F.mode(qcol(c), deterministic=True).cast("string").alias(c) for c in columns]
+    return [F.mode(F.coalesce(qcol(c), F.lit("NULL")), deterministic=True).alias(c) for c in columns]
+
+
+def coded_modes(modes: DataFrame, df: DataFrame) -> DataFrame:
+    """``modes`` with each string column of ``df`` replaced by its sorted code, as text.
+
+    Codes follow the order of the texts, so it makes no difference to ties that only the
+    modes are coded, which are far fewer than the rows of ``df``."""
+    strings = string_columns(df)
+    coded = apply_codes(modes, sorted_codes(df, strings, null_text="NULL"), strings, missing_code=None)
+    return coded.withColumns({c: qcol(c).cast("string") for c in strings})
 
 
 def category_modes(df: DataFrame, key: str = "SK_ID_CURR") -> DataFrame:
     """Most frequent sorted code of each string column per key."""
-    return aggregate_by_key(with_category_codes(df), key, mode_columns(string_columns(df)))
+    return coded_modes(aggregate_by_key(df, key, mode_columns(string_columns(df))), df)
 
 
 def weighted_means(df: DataFrame, columns: Sequence[str] | None = None, key: str = "SK_ID_CURR") -> DataFrame:
@@ -80,7 +97,22 @@ def weighted_means(df: DataFrame, columns: Sequence[str] | None = None, key: str
 
 def latest_status(df: DataFrame, key: str = "SK_ID_CURR", month: str = "MONTHS_BALANCE") -> DataFrame:
     """String columns of each key's most recent month."""
-    return aggregate_by_key(df, key, latest_string_columns(month, string_columns(df)))
+    return aggregate_by_key(df, key, latest_columns(month, string_columns(df)))
+
+
+def history_latest_rows(cards: DataFrame, pos: DataFrame, key: str = "SK_ID_CURR", month: str = "MONTHS_BALANCE") -> DataFrame:
+    """Each applicant's latest card row and latest point-of-sale row, whole, side by side.
+
+    Among rows of the latest month the smallest wins, compared by contract status first and
+    then by the other columns in order, missing values last."""
+    status = "NAME_CONTRACT_STATUS"
+
+    def latest(df: DataFrame, prefix: str) -> DataFrame:
+        columns = [status, *[c for c in df.columns if c not in (key, status)]]
+        row = aggregate_by_key(df, key, latest_columns(month, columns))
+        return row.select(key, *[qcol(c).alias(prefix + c) for c in df.columns if c != key])
+
+    return latest(cards, "CREDIT_").join(latest(pos, "PCB_"), key, "full")
 
 
 def latest_bureau_status(bureau: DataFrame, balance: DataFrame) -> DataFrame:
@@ -142,14 +174,17 @@ def exploratory_matrix(tables: dict[str, DataFrame]) -> DataFrame:
 
     status = latest_bureau_status(bureau, tables["bureau_balance"])
     card_means = recency_weighted_columns(numeric_columns(cards, exclude=IDS))
+    modes = string_columns(prev)
+    loans = grouped(prev, loan_count_and_total(), means(prev), mode_columns(modes))
+    loans = coded_modes(loans.select(key, "piece0", "piece1", "piece2.*"), prev)
     # Per table: its pieces, and the suffix of each.
     sources = [
-        (grouped(with_category_codes(prev), loan_count_and_total(), means(prev), mode_columns(string_columns(prev))), ("_PREV", "_PAVG", "_BAVG")),
-        (grouped(cards, card_means, latest_string_columns(month, string_columns(cards)), count("credit_card_balance")), ("_CCAVG", "_CCAVG", "_CNT")),
+        (loans.select(key, "piece0", "piece1", F.struct(*modes).alias("piece2")), ("_PREV", "_PAVG", "_BAVG")),
+        (grouped(cards, card_means, latest_columns(month, string_columns(cards)), count("credit_card_balance")), ("_CCAVG", "_CCAVG", "_CNT")),
         (grouped(bureau, means(bureau), count("bureau")), ("_BAVG", "_CNT")),
         (status.select(key, F.struct(*[c for c in status.columns if c != key]).alias("piece0")), ("_B_B",)),
         (
-            grouped(pos, recency_weighted_columns(POS_WEIGHTED_COLUMNS), latest_string_columns(month, string_columns(pos)), count("pos_cash_balance")),
+            grouped(pos, recency_weighted_columns(POS_WEIGHTED_COLUMNS), latest_columns(month, string_columns(pos)), count("pos_cash_balance")),
             ("_CAVG", "_CAVG", "_CNT"),
         ),
         (grouped(payments, means(payments), count("installments_payments")), ("_IAVG", "_CNT")),
@@ -186,6 +221,13 @@ def run_latest_card_status(spark, source_dir: str) -> DataFrame:
     return latest_status(read_table(spark, source_dir, "credit_card_balance"))
 
 
+def run_history_latest_rows(spark, source_dir: str) -> DataFrame:
+    """The most recent card row and point-of-sale row of every applicant."""
+    t = read_tables(spark, source_dir, ("credit_card_balance", "pos_cash_balance"))
+    cards = t["credit_card_balance"].select(*LATEST_CARD_COLUMNS)
+    return history_latest_rows(cards, t["pos_cash_balance"].select(*LATEST_POS_COLUMNS))
+
+
 def run_bureau_means(spark, source_dir: str) -> DataFrame:
     """Mean of every numeric bureau column per applicant, ids left out."""
     return numeric_means(read_table(spark, source_dir, "bureau"))

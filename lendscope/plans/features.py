@@ -287,14 +287,8 @@ def application_codes(apps: DataFrame) -> DataFrame:
     return first_appearance_codes(apps, string_columns(apps), [F.col("is_test")], "SK_ID_CURR")
 
 
-def application_features(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Cleaned, enriched and integer-encoded applications, one row each.
-
-    Gender 'XNA' rows are dropped, the employment placeholder becomes NULL,
-    16 derived features are added, and string columns become codes in order of
-    first appearance (NULL is -1).
-    """
-    apps = cleaned_applications(train, test)
+def enriched_applications(apps: DataFrame) -> DataFrame:
+    """Applications with the employment placeholder removed and 16 derived features."""
     apps = apps.withColumn("DAYS_EMPLOYED", sentinel_to_null(F.col("DAYS_EMPLOYED")))
     docs = [c for c in apps.columns if "FLAG_DOC" in c]
     ext = [F.col(c) for c in EXT_SOURCES]
@@ -305,35 +299,64 @@ def application_features(train: DataFrame, test: DataFrame) -> DataFrame:
         **{f"EXT_SOURCES_{k}": v for k, v in stats.items()},
         **{name: safe_divide(F.col(a), F.col(b)) for name, (a, b) in APPLICATION_RATIOS.items()},
     }
-    apps = apps.withColumns(derived)
-    strings = string_columns(apps)
-    encoded = apply_codes(apps, application_codes(apps), strings, missing_code=-1)
+    return apps.withColumns(derived)
+
+
+def application_features(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Cleaned, enriched and integer-encoded applications, one row each.
+
+    Gender 'XNA' rows are dropped, and string columns become codes in order of first
+    appearance (NULL is -1).
+    """
+    apps = cleaned_applications(train, test)
+    encoded = apply_codes(enriched_applications(apps), application_codes(apps), string_columns(apps), missing_code=-1)
     return encoded.drop("is_test")
 
 
+def history_vocabularies(tables: Mapping[str, DataFrame]) -> dict[str, dict[str, list]]:
+    """The categories of each history table that become feature columns."""
+    prev = tables["previous_application"]
+    columns = {"previous_application": string_columns(prev), "credit_card_balance": ["NAME_CONTRACT_STATUS"], "pos_cash_balance": ["NAME_CONTRACT_STATUS"]}
+    return fit_vocabularies({name: (tables[name], own) for name, own in columns.items()})
+
+
+def join_histories(applications: DataFrame, tables: Mapping[str, DataFrame], vocabularies: Mapping[str, Mapping[str, Sequence[str]]]) -> DataFrame:
+    """Applications left-joined to the features of their five kinds of history."""
+    for side in (
+        bureau_features(tables["bureau"], tables["bureau_balance"]),
+        previous_application_features(tables["previous_application"], vocabularies["previous_application"]),
+        installment_features(tables["installments_payments"]),
+        credit_card_features(tables["credit_card_balance"], vocabularies["credit_card_balance"]),
+        pos_cash_features(tables["pos_cash_balance"], vocabularies["pos_cash_balance"]),
+    ):
+        applications = applications.join(side, "SK_ID_CURR", "left")
+    return applications
+
+
 def model_matrix(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Applications left-joined to the bureau, previous-application,
     repayment, card and point-of-sale features, one row per application."""
-    base = application_features(tables["application_train"], tables["application_test"])
-    prev, cards, pos = tables["previous_application"], tables["credit_card_balance"], tables["pos_cash_balance"]
-    vocab = fit_vocabularies(
-        {
-            "previous_application": (prev, string_columns(prev)),
-            "credit_card_balance": (cards, ["NAME_CONTRACT_STATUS"]),
-            "pos_cash_balance": (pos, ["NAME_CONTRACT_STATUS"]),
-        }
+    applications = application_features(tables["application_train"], tables["application_test"])
+    return join_histories(applications, tables, history_vocabularies(tables))
+
+
+def one_hot_with_null(df: DataFrame, vocabulary: Sequence[tuple[str, str]], missing: Sequence[str]) -> DataFrame:
+    """``df`` with a 0/1 indicator for each (column, value) of the vocabulary, and one named
+    ``<column>_nan`` for each column of ``missing``, there even if nothing is missing."""
+    known = {f"{c}_{v.replace(' ', '_')}": indicator(F.col(c), v) for c, v in vocabulary}
+    return df.withColumns({**known, **{f"{c}_nan": F.col(c).isNull().cast("int") for c in missing}})
+
+
+def enriched_bureau_credits(bureau: DataFrame, balance: DataFrame) -> DataFrame:
+    """Every bureau credit with category indicators and its monthly history summed up.
+
+    Credits without monthly balances have NULLs there; balances of unknown credits are
+    left out."""
+    credits = one_hot_with_null(bureau, BUREAU_INDICATORS, ("CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE"))
+    joined = credits.join(bureau_balance_features(balance), "SK_ID_BUREAU", "left").select(
+        *credits.columns, *[f"STATUS_{s}" for s in BUREAU_STATUSES], *[f"MONTHS_BALANCE_{f}" for f in ("MIN", "MAX", "MEAN", "SIZE")]
     )
-    sides = [
-        bureau_features(tables["bureau"], tables["bureau_balance"]),
-        previous_application_features(prev, vocab["previous_application"]),
-        installment_features(tables["installments_payments"]),
-        credit_card_features(cards, vocab["credit_card_balance"]),
-        pos_cash_features(pos, vocab["pos_cash_balance"]),
-    ]
-    out = base
-    for side in sides:
-        out = out.join(side, "SK_ID_CURR", "left")
-    return out
+    return joined.withColumn("STATUS_12345", row_sum_strict([F.col(f"STATUS_{s}") for s in ("1", "2", "3", "4", "5")]))
 
 
 # Jobs: each reads the raw tables under ``source_dir``, stores its result
@@ -376,6 +399,12 @@ def run_installment_features(spark, source_dir: str) -> DataFrame:
     return store_table(spark, installment_features(payments), "installment_features")
 
 
+def run_enriched_bureau_credits(spark, source_dir: str) -> DataFrame:
+    """One row per bureau credit with indicators and monthly history, stored."""
+    t = read_tables(spark, source_dir, ("bureau", "bureau_balance"))
+    return store_table(spark, enriched_bureau_credits(t["bureau"], t["bureau_balance"]), "enriched_bureau_credits")
+
+
 def run_application_features(spark, source_dir: str) -> DataFrame:
     """Cleaned, enriched and integer-encoded applications, stored."""
     t = read_tables(spark, source_dir, ("application_train", "application_test"))

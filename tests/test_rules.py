@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import nan_to_null
-from lendscope.operators.aggregates import aggregate_by_key, latest_string_columns, recency_weighted_columns
+from lendscope.operators.aggregates import aggregate_by_key, latest_columns, recency_weighted_columns
 from lendscope.operators.statistics import (
     corrected_moments,
     correlations_with,
@@ -57,7 +57,7 @@ def test_latest_strings_break_ties_by_text_nulls_last(spark):
         [(1, -2, "Z"), (1, -1, None), (1, -1, "B"), (1, -1, "A "), (2, -5, None)],
         "SK_ID_CURR long, MONTHS_BALANCE int, S string",
     )
-    got = {r["SK_ID_CURR"]: r["S"] for r in aggregate_by_key(df, "SK_ID_CURR", latest_string_columns("MONTHS_BALANCE", ["S"])).collect()}
+    got = {r["SK_ID_CURR"]: r["S"] for r in aggregate_by_key(df, "SK_ID_CURR", latest_columns("MONTHS_BALANCE", ["S"])).collect()}
     assert got == {1: "A ", 2: None}
 
 
