@@ -11,21 +11,23 @@ are printed.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
-from lendscope.plans import applications, exploratory, features, modelling, profiles
+from lendscope.plans import ablation, applications, exploratory, features, modelling, profiles, repayment, scoring, screening
 from lendscope.session import configure
 from lendscope.streaming import rollups
 
-MODULES = (features, exploratory, applications, profiles, modelling, rollups)
+MODULES = (features, exploratory, applications, profiles, repayment, screening, modelling, scoring, ablation, rollups)
 
 
 def jobs() -> dict:
     found = {}
     for module in MODULES:
         for name in dir(module):
-            if name.startswith("run_"):
+            # Functions that also take other arguments serve as parts of jobs.
+            if name.startswith("run_") and len(inspect.signature(getattr(module, name)).parameters) == 2:
                 found[name[len("run_") :]] = getattr(module, name)
     return found
 

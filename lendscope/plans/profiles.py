@@ -9,12 +9,14 @@ per column.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from lendscope.functions.columns import days_to_years, numeric_columns, qcol, quoted, safe_divide, string_columns
+from lendscope.operators.encoding import long_values
 from lendscope.operators.statistics import (
     correlations_with,
     corrected_moments,
@@ -77,6 +79,27 @@ def all_tables_missing_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def column_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Type, rows, missing values and distinct values of every column of several tables."""
+    listed, counted = [], []
+    for name, df in tables.items():
+        listed += [(name, f.name, f.dataType.simpleString()) for f in df.schema.fields]
+        # Adding zero makes -0.0 and 0.0 one value.
+        plain = df.withColumns({c: qcol(c) + 0.0 for c, kind in df.dtypes if kind == "double"})
+        values = long_values(plain, df.columns).groupBy("column_name", "value").count()
+        counted.append(
+            values.groupBy("column_name").agg(
+                F.sum("count").alias("row_count"),
+                F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("missing_count"),
+                F.count("value").alias("distinct_count"),
+            ).withColumn("table_name", F.lit(name))
+        )
+    counts = reduce(DataFrame.unionByName, counted)
+    columns = next(iter(tables.values())).sparkSession.createDataFrame(listed, "table_name string, column_name string, data_type string")
+    found = columns.join(counts, ["table_name", "column_name"], "left")
+    return found.fillna(0).select("table_name", "column_name", "data_type", "row_count", "missing_count", "distinct_count")
+
+
 def schema_profile(df: DataFrame) -> DataFrame:
     """Type and non-missing count per column, and how many columns share the type."""
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendscope.functions.columns import nan_to_null
 from lendscope.sources.schemas import TABLE_NAMES, table_schema
@@ -110,28 +111,44 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 # Text that delimited exports use for a missing value.  'XNA' and 'XAP' are
 # real categories and are kept.
-MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
+MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
 
 
-def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read delimited text with a header row.
+def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None, line_end: str | None = None) -> DataFrame:
+    """Read delimited text with a header row: quotes inside quoted text are doubled, and quoted
+    text may hold line breaks, so a file is read by one task; split large exports into
+    several files of one folder.
 
-    With ``schema`` the columns get the declared types; without it types are
-    inferred (one extra pass).  'inf' and '-inf' are read as infinities, and
-    the usual missing-value tokens become NULL in string columns.
+    With ``schema`` the columns are taken by name, in any order, and get the declared types; text
+    that isn't a number in a number column is an error.  Without it types are inferred (one
+    extra pass).  The usual missing-value tokens become NULL, and 'inf' is an infinity.  Rows may
+    end in any line break; where they end in two characters, name them as ``line_end`` to
+    keep such breaks inside text as they are.
     """
-    reader = spark.read.option("header", True).option("positiveInf", "inf").option("negativeInf", "-inf")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    if line_end is not None:
+        reader = reader.option("lineSep", line_end)
+    if schema is None:
+        reader = reader.option("inferSchema", True).option("positiveInf", "inf").option("negativeInf", "-inf")
     df = reader.csv(path)
+    wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema or df.schema
     out = []
-    for f in df.schema.fields:
+    for f in wanted.fields:
         c = F.col("`" + f.name.replace("`", "``") + "`")
-        if f.dataType.simpleString() == "string":
-            c = F.when(~c.isin(*MISSING_TOKENS), c)
+        if dict(df.dtypes)[f.name] == "string":
+            c = F.when(~c.isin(*MISSING_TOKENS), c).cast(f.dataType)
         out.append(c.alias(f.name))
     return nan_to_null(df.select(*out))
 
 
+def import_csv_tables(spark: SparkSession, csv_dir: str, target_dir: str, names=TABLE_NAMES) -> None:
+    """Store the raw tables, given as ``<name>.csv`` (a file, or a folder of files), in the layout
+    that every job takes as its source folder."""
+    for name in names:
+        imported = csv_scan(spark, f"{csv_dir.rstrip('/')}/{name}.csv", table_schema(name))
+        imported.write.mode("overwrite").parquet(table_path(target_dir, name))
+
+
 def write_features(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Store a feature table for a later stage (Parquet, or CSV with a header)
     and return it read back."""

@@ -87,6 +87,26 @@ def test_rounds_after_the_kept_one_change_nothing(spark):
     assert results[0] == results[1]
 
 
+def test_score_bands(spark):
+    # 23 rows: three bands of three, then seven of two.  Rows 0 and 1 tie.
+    rows = [(i, 1.0 - max(i, 1) / 100, int(i in (0, 4, 22))) for i in range(23)]
+    scored = spark.createDataFrame(rows, "SK_ID_CURR long, score double, label int")
+    bands = modelling.score_bands(scored).orderBy("band").collect()
+    assert [r["applicants"] for r in bands] == [3, 3, 3] + [2] * 7
+    assert [r["defaulters"] for r in bands] == [1, 1] + [0] * 7 + [1]
+    assert [r["captured_share"] for r in bands] == pytest.approx([1 / 3] + [2 / 3] * 8 + [1])
+    assert all(a["min_score"] >= b["max_score"] for a, b in zip(bands, bands[1:], strict=False))
+    few = modelling.score_bands(scored.where("SK_ID_CURR in (1, 2)")).collect()
+    assert [(r["band"], r["applicants"], r["captured_share"]) for r in few] == [(1, 1, None), (2, 1, None)]
+
+
+def test_bands_hold_the_rows_that_were_held_out(spark, tiny_dir):
+    matrix = model_matrix(read_tables(spark, tiny_dir))
+    held = matrix.where("TARGET IS NOT NULL").where(modelling.holdout_flag("SK_ID_CURR", 0.2, 30)).count()
+    rows = modelling.holdout_score_bands(spark, matrix, max_rounds=5).collect()
+    assert sum(r["applicants"] for r in rows) == held > 0
+
+
 def test_baseline_scores_pair_each_test_id(spark, tiny_dir):
     t = read_tables(spark, tiny_dir, ("application_train", "application_test"))
     fitted = modelling.fit_baseline(spark, t["application_train"], t["application_test"], "logistic")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendscope.operators.relational import exclude_value, select_matching, top_and_bottom
+from lendscope.plans.profiles import column_contents
 from lendscope.sources.schemas import TABLE_NAMES, table_schema
 from lendscope.sources.tables import csv_scan, read_table, read_tables, write_features
 
@@ -43,6 +46,35 @@ def test_csv_scan_reads_tokens_and_infinities(spark):
     assert dict(inferred.dtypes)["amount"] == "double"
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_text_comes_back_unchanged(spark, line_end):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    texts = [" outer spaces ", 'quo"ted, text', '"', "line\nbreak", "windows\r\nbreak", "back\\slash", "\\\"", "é漢", "XAP", "n/a ", "Na"]
+    # Made-up export: columns in another order than declared, missing-value tokens at the end.
+    with open(os.path.join(folder, "t.csv"), "w", encoding="utf-8", newline="") as fh:
+        rows = [(t, i, repr(i / 3)) for i, t in enumerate(texts)] + [(t, 99, t) for t in ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")]
+        csv.writer(fh, lineterminator=line_end).writerows([("kind", "id", "amount"), *rows])
+    got = csv_scan(spark, folder, "id int, amount double, kind string", line_end).orderBy("id").collect()
+    assert [tuple(r) for r in got[: len(texts)]] == [(i, i / 3, t) for i, t in enumerate(texts)]
+    assert [tuple(r) for r in got[len(texts) :]] == [(99, None, None)] * 8
+
+
+def test_text_in_a_number_column_is_an_error(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "t.csv"), "w") as fh:
+        fh.write("id\n1\n12x\n")
+    with pytest.raises(Exception, match="12x"):
+        csv_scan(spark, folder, "id int").collect()
+
+
+def test_contents_of_columns(spark):
+    df = spark.createDataFrame([(1, "a", 0.0), (1, "a ", -0.0), (2, None, 1.5), (2, "a", None)], "i int, s string, d double")
+    rows = column_contents({"t": df, "none": df.limit(0)}).collect()
+    got = {(r["table_name"], r["column_name"]): tuple(r)[2:] for r in rows}
+    assert got["t", "i"] == ("int", 4, 0, 2) and got["t", "s"] == ("string", 4, 1, 2) and got["t", "d"] == ("double", 4, 1, 2)
+    assert got["none", "s"] == ("string", 0, 0, 0) and len(got) == 6
+
+
 def test_write_features_round_trips(spark, tiny_dir):
     bureau = read_table(spark, tiny_dir, "bureau")
     for fmt in ("parquet", "csv"):
