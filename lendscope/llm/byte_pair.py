@@ -20,10 +20,11 @@ import heapq
 import os
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -212,7 +213,23 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame
     lines = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
     plain = docs.drop("ids", "offsets")
     schema = _with(plain.schema, ids=T.BinaryType(), offsets=T.BinaryType())
-    return plain.mapInPandas(lambda batches: encode_batches(batches, lines.value), schema)
+    return plain.mapInArrow(lambda batches: _appended(batches, ["text"], ["ids", "offsets"], lambda rows: encode_batches(rows, lines.value)), schema)
+
+
+def _appended(
+    batches: Iterator[pa.RecordBatch], read: list[str], made: list[str], step: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
+) -> Iterator[pa.RecordBatch]:
+    """The batches with the columns ``made`` by a step, which gets the columns ``read`` only and
+    returns its rows in order, in blocks.  So other columns don't pass through pandas, which
+    would round large numbers next to a NULL."""
+    for batch in batches:
+        at = 0
+        for rows in step(iter([batch.select(read).to_pandas()])):
+            part = batch.slice(at, len(rows))
+            at += len(rows)
+            for name in made:
+                part = part.append_column(name, pa.array(rows[name], pa.binary()))
+            yield part
 
 
 def encode_batches(batches: Iterator[pd.DataFrame], rank_lines: bytes) -> Iterator[pd.DataFrame]:
@@ -243,7 +260,8 @@ def decode_documents(encoded: DataFrame, rank_file: str | None = None) -> DataFr
     """
     lines = encoded.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
     plain = encoded.drop("decoded")
-    return plain.mapInPandas(lambda batches: decode_batches(batches, lines.value), _with(plain.schema, decoded=T.BinaryType()))
+    decode = lambda rows: decode_batches(rows, lines.value)
+    return plain.mapInArrow(lambda batches: _appended(batches, ["ids", "offsets"], ["decoded"], decode), _with(plain.schema, decoded=T.BinaryType()))
 
 
 def decode_batches(batches: Iterator[pd.DataFrame], rank_lines: bytes) -> Iterator[pd.DataFrame]:
@@ -267,12 +285,14 @@ def run_byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus(spark, sf_dir).select("doc_id", "text")
     lines = spark.sparkContext.broadcast(read_ranks())
 
-    def round_trip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # In one task, so that a block's ids are dropped before the next block comes.
-        for rows in decode_batches(encode_batches(batches, lines.value), lines.value):
-            yield rows[["doc_id", "ids", "decoded"]]
+    # In one task, so that a block's ids are dropped before the next block comes.
+    both = lambda rows: decode_batches(encode_batches(rows, lines.value), lines.value)
+
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _appended(batches, ["text"], ["ids", "decoded"], both):
+            yield batch.select(["doc_id", "ids", "decoded"])
 
-    return docs.mapInPandas(round_trip, "doc_id long, ids binary, decoded binary").select(
+    return docs.mapInArrow(round_trip, "doc_id long, ids binary, decoded binary").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

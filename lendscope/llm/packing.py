@@ -63,10 +63,11 @@ def document_pieces(docs: DataFrame, rank_file: str | None = None, room: int = S
                     edges = cut(len(ids), room)
                     out += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]
                 made = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"])
-                yield made.astype({"doc_id": "Int64"})
+                yield made
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pieces, schema)
+    # Ids travel as text, because pandas would round large ones next to a missing one.
+    named = docs.select(F.col("doc_id").cast("long").cast("string"), "text")
+    return named.mapInPandas(pieces, "doc_id string, piece int, start long, length long, ids binary").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 class Packer:

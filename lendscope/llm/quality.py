@@ -1,9 +1,9 @@
 """Document quality by co-training on two views of each document.
 
 One classifier reads the text's words, the other what is known about the page: its
-source, language, length and layout.  In every round each classifier labels the
-unlabelled documents it is surest about, and both learn from those labels.  In the
-end the two are calibrated on labelled documents held out from training, combined,
+source, language, length and layout.  In every round each classifier scores all
+unlabelled documents and labels those it is surest about, and both learn from these labels.
+In the end the two are calibrated on labelled documents held out from training, combined,
 and used to score all documents in one pass.
 """
 
@@ -11,23 +11,25 @@ from __future__ import annotations
 
 import functools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lendscope.llm.byte_pair import blocks_of
 from lendscope.llm.texts import read_corpus
 from lendscope.sources.tables import store_table
 
-#: Bounds of what the classifiers are fitted on: labelled and unlabelled documents.
-LABELLED_ROWS, UNLABELLED_ROWS = 12_000, 6_000
+#: Labelled documents that the classifiers are fitted on, at most.
+LABELLED_ROWS = 12_000
 ROUNDS = 4
-#: Share of the unlabelled documents that a view may label in a round, and how sure it must be.
-ADOPTED, SURE = 0.1, 0.95
+#: Documents of each kind that a view labels in the first round, at most: in round n it is n
+#: times as many.  And how sure it must be.
+ADOPTED, SURE = 400, 0.95
 #: Sources and languages are hashed into so many columns.
 HASHED = 32
 LOWER, UPPER, DIGIT, SPACE, BREAK, STOP, SIGN = range(7)
@@ -118,8 +120,13 @@ class QualityModel:
         return 1 / (1 + np.exp(-logits))
 
 
-def co_train(labelled: list[np.ndarray], y: np.ndarray, unlabelled: list[np.ndarray], rounds: int = ROUNDS) -> QualityModel:
-    """Fit both views; each learns from the other's surest labels too.
+#: Finds documents that either view is sure about: their two views, and their labels.
+FindSure = Callable[[list[Logistic], int], tuple[list[np.ndarray], np.ndarray]]
+
+
+def co_train(labelled: list[np.ndarray], y: np.ndarray, find_sure: FindSure, rounds: int = ROUNDS) -> QualityModel:
+    """Fit both views; each learns from the other's surest labels too, which are given anew
+    in every round.
 
     Every fourth labelled row is held out to calibrate and combine the views.
     """
@@ -127,95 +134,114 @@ def co_train(labelled: list[np.ndarray], y: np.ndarray, unlabelled: list[np.ndar
     if len(np.unique(y[held])) < 2 or len(np.unique(y[~held])) < 2:
         held[:] = False
     train = ~held
-    given = np.full(len(unlabelled[0]), np.nan)
-    for turn in range(rounds + 1):
-        known = ~np.isnan(given)
-        target = np.concatenate([y[train], given[known]])
-        views = [Logistic.fit(np.concatenate([x[train], u[known]]), target) for x, u in zip(labelled, unlabelled, strict=True)]
-        if turn == rounds or known.all():
-            break
-        fresh = np.zeros(len(given))
-        for view, u in zip(views, unlabelled, strict=True):
-            margin = np.where(known, 0, view.margin(u))
-            surest = np.argsort(-np.abs(margin), kind="stable")[: int(np.ceil(ADOPTED * len(given)))]
-            sure = surest[np.abs(margin[surest]) >= np.log(SURE / (1 - SURE))]
-            fresh[sure] += np.sign(margin[sure])
-        # Where both are sure but disagree, the document stays unlabelled.
-        given[fresh != 0] = fresh[fresh != 0] > 0
+    views = [Logistic.fit(x[train], y[train]) for x in labelled]
+    for turn in range(1, rounds + 1):
+        found, given = find_sure(views, turn)
+        target = np.concatenate([y[train], given])
+        views = [Logistic.fit(np.concatenate([x[train], u]), target) for x, u in zip(labelled, found, strict=True)]
     judge = held if held.any() else train
     margins = np.column_stack([v.margin(x[judge]) for v, x in zip(views, labelled, strict=True)])
     return QualityModel(views, Logistic.fit(margins, y[judge]))
 
 
-def _both_views(rows: pd.DataFrame) -> list[np.ndarray]:
-    texts = rows["text"].fillna("")
-    pages = [page_view(t, s, g) for t, s, g in zip(texts, rows["source"], rows["lang"], strict=True)]
-    return [np.array([text_view(t) for t in texts]), np.array(pages)]
+def _stacked(vectors: pa.Array | pd.Series) -> np.ndarray:
+    if isinstance(vectors, pd.Series):
+        return np.stack(vectors.to_numpy())
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+@F.arrow_udf(T.StructType([T.StructField(name, T.ArrayType(T.DoubleType())) for name in ("words", "page")]))
+def _views(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
+    words, pages = [], []
+    for text, source, lang in zip(texts, sources, langs, strict=True):
+        words.append(text_view(text.as_py() or ""))
+        pages.append(page_view(text.as_py() or "", source.as_py(), lang.as_py()))
+    kind = pa.list_(pa.float64())
+    return pa.StructArray.from_arrays([pa.array(words, kind), pa.array(pages, kind)], ["words", "page"])
+
 
+def surest_rows(rows: DataFrame, views: list[Logistic], most: int) -> pd.DataFrame:
+    """Of all ``rows`` (draw, words, page), those that a view is surest about: at most ``most``
+    of each kind and view, and none about which the other view is as sure of the opposite."""
+    shared = rows.sparkSession.sparkContext.broadcast(views)
 
-def _view_table(docs: DataFrame) -> DataFrame:
-    def views(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for rows in blocks_of(batch):
-                text, page = _both_views(rows)
-                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "y": rows["y"].to_numpy(), "words": list(text), "page": list(page)})
+    @F.arrow_udf("words double, page double")
+    def margins(words: pa.Array, pages: pa.Array) -> pa.Array:
+        found = [pa.array(view.margin(_stacked(x))) for view, x in zip(shared.value, (words, pages), strict=True)]
+        return pa.StructArray.from_arrays(found, ["words", "page"])
 
-    return docs.mapInPandas(views, "doc_id long, y double, words array<double>, page array<double>")
+    sure = float(np.log(SURE / (1 - SURE)))
+    asked = rows.withColumn("margin", margins("words", "page"))
+    opinions = []
+    for own, other in (("words", "page"), ("page", "words")):
+        for sign in (1, -1):
+            agreed = (sign * F.col(f"margin.{own}") >= sure) & (sign * F.col(f"margin.{other}") > -sure)
+            opinion = F.struct(F.lit(f"{own} {sign}").alias("kind"), F.lit((sign + 1) / 2).alias("y"), (-sign * F.col(f"margin.{own}")).alias("order"))
+            opinions.append(F.when(agreed, opinion))
+    each = asked.withColumn("opinion", F.explode(F.array_compact(F.array(*opinions)))).select("draw", "words", "page", "opinion.*")
+    # Every task passes on its own first rows of a kind only.
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("order", "draw"))
+    return each.withColumn("place", place).where(F.col("place") <= most).toPandas().drop_duplicates("draw").sort_values("draw")
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Fit on at most LABELLED_ROWS labelled and UNLABELLED_ROWS other documents.
+    """Fit on at most LABELLED_ROWS labelled documents and on all others.
 
     ``labels`` has doc_id and quality (1 good, 0 bad; NULL is no label; repeated ones are
     averaged).  Returns None if the labels found don't hold both kinds.
     """
-    spark = docs.sparkSession
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.round(F.avg("quality")).cast("double").alias("y"))
-    ids = docs.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct().join(known, "doc_id", "left")
-    order = F.xxhash64("doc_id")
-    chosen = ids.where("y is not null").orderBy(order, "doc_id").limit(LABELLED_ROWS).unionByName(
-        ids.where("y is null").orderBy(order, "doc_id").limit(UNLABELLED_ROWS)
-    )
-    chosen = store_table(spark, chosen, "quality_sample")
-    # Both the sample and what is collected from it are bounded by the two settings.
-    texts = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
-    rows = _view_table(texts).toPandas().drop_duplicates("doc_id").sort_values("doc_id")
-    some = rows["y"].notna()
-    if rows.loc[some, "y"].nunique() < 2:
+    viewed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("draw"), _views("text", "source", "lang").alias("views"))
+    viewed = viewed.select("doc_id", "draw", "views.*").join(known, "doc_id", "left")
+    rows = store_table(docs.sparkSession, viewed, "document_views")
+    some = rows.where("y is not null").orderBy("draw", "doc_id").limit(LABELLED_ROWS).toPandas().drop_duplicates("draw")
+    if some["y"].nunique() < 2:
         return None
-    stack = lambda part: [np.stack(part[c].to_numpy()) if len(part) else np.empty((0, len(rows[c].iloc[0]))) for c in ("words", "page")]
-    return co_train(stack(rows[some]), rows.loc[some, "y"].to_numpy(), stack(rows[~some]))
+    others = rows.where("y is null").select("draw", "words", "page")
 
+    def find_sure(views: list[Logistic], turn: int) -> tuple[list[np.ndarray], np.ndarray]:
+        found = surest_rows(others, views, ADOPTED * turn)
+        empty = [np.empty((0, len(v.mean))) for v in views]
+        return [_stacked(found[c]) for c in ("words", "page")] if len(found) else empty, found["y"].to_numpy(dtype=float)
 
-def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """``docs`` with quality, text_quality and page_quality, probabilities from 0 to 1.
+    return co_train([_stacked(some[c]) for c in ("words", "page")], some["y"].to_numpy(), find_sure)
 
-    Without a model all are NULL.  Columns of ``docs`` with these names are replaced.
-    A NULL or empty text is scored like any other, as a text without words.
+
+def quality_scores(docs: DataFrame, model: QualityModel | None) -> Column:
+    """A struct of quality, text_quality and page_quality, probabilities from 0 to 1, for the
+    rows of ``docs``.
+
+    Without a model all are NULL.  A NULL or empty text is scored like any other, as a text
+    without words.
     """
-    names = ["quality", "text_quality", "page_quality"]
-    plain = docs.drop(*names)
+    fields = "quality double, text_quality double, page_quality double"
     if model is None:
-        return plain.withColumns({name: F.lit(None).cast("double") for name in names})
+        return F.from_json(F.lit("{}"), fields)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for rows in blocks_of(batch):
-                scores = shared.value.score(_both_views(rows))
-                yield rows.assign(**{name: scores[:, k] for k, name in enumerate(names)})
+    @F.arrow_udf(fields)
+    def score(views: pa.Array) -> pa.Array:
+        scores = shared.value.score([_stacked(views.field(name)) for name in ("words", "page")])
+        return pa.StructArray.from_arrays([pa.array(column) for column in scores.T], [f.split()[0] for f in fields.split(", ")])
+
+    return score(_views("text", "source", "lang"))
+
 
-    schema = plain.select("*", *[F.lit(0.0).alias(name) for name in names]).schema
-    return plain.mapInPandas(score, schema)
+def good_documents(docs: DataFrame, model: QualityModel | None) -> DataFrame:
+    """The documents that the model finds good enough, or all without a model; other columns
+    stay as they are, whatever their names."""
+    scored = docs.select(F.struct("*").alias("document"), quality_scores(docs, model).alias("scores"))
+    return scored.where(is_good("scores.quality")).select("document.*")
 
 
-def is_good(threshold: float = 0.5):
+def is_good(quality: str = "quality", threshold: float = 0.5) -> Column:
     """Documents that stay; without a score all do."""
-    return F.coalesce(F.col("quality") >= threshold, F.lit(True))
+    return F.coalesce(F.col(quality) >= threshold, F.lit(True))
 
 
 def run_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document, and whether it is good enough to keep."""
-    docs = read_corpus(spark, sf_dir).select("doc_id", "text", "source", "lang")
-    scored = score_quality(docs, fit_quality(docs, read_corpus(spark, sf_dir, "labels")))
-    return scored.select("doc_id", "quality", "text_quality", "page_quality", is_good().alias("kept"))
+    docs = read_corpus(spark, sf_dir)
+    model = fit_quality(docs, read_corpus(spark, sf_dir, "labels"))
+    scored = docs.select("doc_id", quality_scores(docs, model).alias("scores"))
+    return scored.select("doc_id", "scores.*").withColumn("kept", is_good())

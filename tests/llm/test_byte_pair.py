@@ -62,3 +62,9 @@ def test_whole_corpus(spark, small_dir, reference):
         ids = np.array(reference.encode_ordinary(texts[r["doc_id"]] or ""), dtype="<u4")
         assert (r["n_tokens"], r["ids_sha256"]) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
         assert r["decoded_sha256"] == hashlib.sha256((texts[r["doc_id"]] or "").encode()).hexdigest()
+
+
+def test_large_ids_next_to_a_missing_one(spark):
+    docs = spark.createDataFrame([(None, "a b"), ((1 << 60) + 1, "c")], "doc_id long, text string").coalesce(1)
+    back = byte_pair.decode_documents(byte_pair.encode_documents(docs)).collect()
+    assert {(r["doc_id"], bytes(r["decoded"])) for r in back} == {(None, b"a b"), ((1 << 60) + 1, b"c")}

@@ -27,3 +27,20 @@ def test_a_text_with_many_copies_stays_once(spark):
         3: (clean, len(clean)), 20: ("Only here.", 10), 21: (None, None), 22: ("", 0)
     }
     assert left.count() == 4
+
+
+def test_columns_and_ids_pass_unchanged(spark, small_dir):
+    # Columns named like those that the stages make themselves, a missing id and one above 2^53.
+    large = (1 << 60) + 1
+    rows = [(None, "No id here, but a text.", "en", "web", 23, "own", 7, "mine"), (large, "A large id and words.", "en", "web", 21, "own", 7, "mine"), (3, None, None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, quality string, n_lines int, secrets string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert sorted(stage(spark, docs, small_dir).collect(), key=str) == sorted(docs.collect(), key=str)
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
+    assert {r["doc_id"] for r in packed.collect()} == {None, large, 3}
+
+
+def test_no_documents(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, small_dir).count() == 0
