@@ -8,9 +8,8 @@ A line index holds two tables in the shared folder:
   the threshold.  Keys enter and leave the filter as their counts cross it, so
   deleting documents brings back the lines that only they made frequent.
 
-Cleaning probes the filters where the documents are read.  Only lines that a
-filter reports are looked up in the exact counts, so false positives never
-drop a line and most lines are never shuffled.
+Cleaning sends the hashes of all lines to the filter of their shard.  Only lines that
+a filter reports are looked up in the exact counts, so false positives never drop a line.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +29,8 @@ from lendscope.sources.tables import store_table
 SLOTS = 4
 MAX_KICKS = 500
 FILTER_SCHEMA = "shard int, slots binary"
-#: Filters up to this size together are sent to every task; beyond it every
-#: line is looked up in the exact counts instead, with the same result.
-PROBE_BYTES = 64 << 20
+#: Tasks that the lines of a shard are dealt to.
+SHARD_TASKS = 8
 
 
 def _spread(values: np.ndarray) -> np.ndarray:
@@ -97,6 +96,8 @@ class CuckooFilter:
                     break
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.slots):
+            return np.ones(len(keys), dtype=bool)
         prints, a, b = _places(keys, len(self.slots))
         prints = prints.astype(np.uint16)[:, None]
         return (self.slots[a.astype(np.int64)] == prints).any(1) | (self.slots[b.astype(np.int64)] == prints).any(1)
@@ -194,7 +195,9 @@ def _apply(index: LineIndex, hashed: DataFrame, sign: int) -> LineIndex:
             made = CuckooFilter(np.frombuffer(held["slots"].iloc[0], dtype=np.uint16).copy())
             made.delete(changed.loc[changed["step"] < 0, "h1"].to_numpy(dtype=np.int64))
             if not made.insert(added):
-                raise RuntimeError(f"line filter of shard {shard} is full; rebuild the index with more shards")
+                # Reports every line, which the exact counts then settle, until the next
+                # change finds no room in it and fills it anew.
+                made = CuckooFilter(np.zeros(0, dtype=np.uint16))
         else:
             made = CuckooFilter.of(added)
         return pd.DataFrame({"shard": [shard], "slots": [made.slots.tobytes()]})
@@ -204,28 +207,33 @@ def _apply(index: LineIndex, hashed: DataFrame, sign: int) -> LineIndex:
 
 
 def _suspects(index: LineIndex, hashed: DataFrame) -> DataFrame:
-    """row_key, position and hashes of the lines that may be frequent."""
-    size = index.filters.agg(F.coalesce(F.sum(F.octet_length("slots")), F.lit(0))).first()[0]
-    if size > PROBE_BYTES:
-        return hashed.select("row_key", F.posexplode("hashes").alias("line", "key")).where("key is not null").select("row_key", "line", "key.*")
-    held = {r["shard"]: r["slots"] for r in index.filters.collect()}
-    shared = hashed.sparkSession.sparkContext.broadcast(held)
-    shards = index.shards
-
-    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filters = {k: CuckooFilter(np.frombuffer(v, dtype=np.uint16)) for k, v in shared.value.items()}
+    """row_key, position and hashes of the lines that may be frequent.
+
+    Lines go to their shard's filter, so a task needs only one filter at a time.  A shard is
+    dealt to several tasks, because one very common line can fill it."""
+    key = F.explode(F.sequence(F.lit(0), F.lit(SHARD_TASKS - 1)))
+    filters = index.filters.select("shard", key.alias("part"), "slots")
+    lines = hashed.select("row_key", F.posexplode("hashes").alias("line", "key")).where("key is not null").select("row_key", "line", "key.*")
+    dealt = lines.withColumns({"shard": F.pmod("h1", F.lit(index.shards)).cast("int"), "part": F.pmod("row_key", F.lit(SHARD_TASKS)).cast("int")})
+    # A filter comes before the lines of its shard.
+    both = dealt.unionByName(filters, allowMissingColumns=True)
+    ordered = both.repartition("shard", "part").sortWithinPartitions("shard", "part", F.col("slots").isNull())
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, one = None, None
         for batch in batches:
-            keys = batch["h1"].to_numpy(dtype=np.int64)
-            order = np.argsort(keys % shards, kind="stable")
-            edges = np.searchsorted((keys % shards)[order], np.arange(shards + 1))
-            hit = np.zeros(len(keys), dtype=bool)
-            for shard, one in filters.items():
-                rows = order[edges[shard] : edges[shard + 1]]
-                hit[rows] = one.may_hold(keys[rows])
-            yield batch[hit]
-
-    lines = hashed.select("row_key", F.posexplode("hashes").alias("line", "key")).where("key is not null")
-    return lines.select("row_key", "line", "key.*").mapInPandas(probe, "row_key long, line int, h1 long, h2 long")
+            place = batch.column("shard").to_numpy() * SHARD_TASKS + batch.column("part").to_numpy()
+            for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(place)) + 1):
+                part = batch.slice(rows[0], len(rows))
+                if place[rows[0]] != at:
+                    at, one = place[rows[0]], None
+                if (slots := part.column("slots")[0]).is_valid:
+                    one, part = CuckooFilter(np.frombuffer(slots.as_py(), dtype=np.uint16)), part.slice(1)
+                if one is not None and len(part):
+                    hit = one.may_hold(part.column("h1").to_numpy())
+                    yield part.select(["row_key", "line", "h1", "h2"]).filter(pa.array(hit))
+
+    return ordered.mapInArrow(probe, "row_key long, line int, h1 long, h2 long")
 
 
 def _drop(index: LineIndex, docs: DataFrame, hashed: DataFrame) -> DataFrame:

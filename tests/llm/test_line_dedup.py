@@ -34,11 +34,10 @@ ROWS = (
 )
 
 
-@pytest.mark.parametrize("probe_bytes", [line_dedup.PROBE_BYTES, -1])
-def test_matches_direct_computation(spark, monkeypatch, probe_bytes):
-    monkeypatch.setattr(line_dedup, "PROBE_BYTES", probe_bytes)
+@pytest.mark.parametrize("shards", [4, 1, 500])
+def test_matches_direct_computation(spark, shards):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ROWS)] , SCHEMA)
-    got = {r["doc_id"]: (r["n_lines"], r["n_dropped"], r["kept_text"]) for r in line_dedup.dedup_lines(docs, 3, 4).collect()}
+    got = {r["doc_id"]: (r["n_lines"], r["n_dropped"], r["kept_text"]) for r in line_dedup.dedup_lines(docs, 3, shards).collect()}
     assert [got[i] for i in range(len(ROWS))] == expected(ROWS, 3)
 
 
@@ -62,6 +61,18 @@ def test_deleting_documents_brings_lines_back(spark):
     assert {r["kept_text"] for r in line_dedup.drop_frequent_lines(again, docs).collect()} == {f"own {i}" for i in range(4)}
 
 
+def test_a_full_filter_drops_the_same_lines(spark):
+    docs = spark.createDataFrame([(i, f"common\nown {i}", "x") for i in range(4)], SCHEMA)
+    index = line_dedup.build_line_index(docs, 3, 1)
+    full = line_dedup.LineIndex(index.counts, spark.createDataFrame([(0, bytearray())], line_dedup.FILTER_SCHEMA), 3, 1)
+    grown = line_dedup.insert_documents(full, docs)
+    assert grown.filters.where("octet_length(slots) > 0").count() == 1
+    for one in (full, grown):
+        assert {r["kept_text"] for r in line_dedup.drop_frequent_lines(one, docs.where("doc_id < 2")).collect()} == (
+            {"own 0", "own 1"}
+        )
+
+
 def test_cuckoo_filter_holds_and_forgets():
     keys = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 20_000)
     held = CuckooFilter.of(keys[:10_000])
