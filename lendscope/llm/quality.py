@@ -24,12 +24,14 @@ from pyspark.sql import types as T
 from lendscope.llm.texts import read_corpus
 from lendscope.sources.tables import store_table
 
-#: Labelled documents that the classifiers are fitted on, at most.
+#: Labelled documents that the classifiers are fitted on: about so many at most.
 LABELLED_ROWS = 12_000
 ROUNDS = 4
 #: Documents of each kind that a view labels in the first round, at most: in round n it is n
 #: times as many.  And how sure it must be.
 ADOPTED, SURE = 400, 0.95
+#: Parts of the documents that are searched side by side for the surest ones.
+PARTS = 64
 #: Sources and languages are hashed into so many columns.
 HASHED = 32
 LOWER, UPPER, DIGIT, SPACE, BREAK, STOP, SIGN = range(7)
@@ -179,13 +181,17 @@ def surest_rows(rows: DataFrame, views: list[Logistic], most: int) -> pd.DataFra
             opinion = F.struct(F.lit(f"{own} {sign}").alias("kind"), F.lit((sign + 1) / 2).alias("y"), (-sign * F.col(f"margin.{own}")).alias("order"))
             opinions.append(F.when(agreed, opinion))
     each = asked.withColumn("opinion", F.explode(F.array_compact(F.array(*opinions)))).select("draw", "words", "page", "opinion.*")
-    # Every task passes on its own first rows of a kind only.
-    place = F.row_number().over(Window.partitionBy("kind").orderBy("order", "draw"))
-    return each.withColumn("place", place).where(F.col("place") <= most).toPandas().drop_duplicates("draw").sort_values("draw")
+    # The first rows of each part of a kind, and of these the first of the kind, so that
+    # however many rows there are, few meet in one task.
+    each = each.withColumn("part", F.pmod("draw", F.lit(PARTS)))
+    for group in (["kind", "part"], ["kind"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("order", "draw"))
+        each = each.withColumn("place", place).where(F.col("place") <= most)
+    return each.toPandas().drop_duplicates("draw").sort_values("draw")
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Fit on at most LABELLED_ROWS labelled documents and on all others.
+    """Fit on about LABELLED_ROWS labelled documents at most and on all others.
 
     ``labels`` has doc_id and quality (1 good, 0 bad; NULL is no label; repeated ones are
     averaged).  Returns None if the labels found don't hold both kinds.
@@ -194,7 +200,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     viewed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("draw"), _views("text", "source", "lang").alias("views"))
     viewed = viewed.select("doc_id", "draw", "views.*").join(known, "doc_id", "left")
     rows = store_table(docs.sparkSession, viewed, "document_views")
-    some = rows.where("y is not null").orderBy("draw", "doc_id").limit(LABELLED_ROWS).toPandas().drop_duplicates("draw")
+    labelled = rows.where("y is not null")
+    # By a share of the hashes, as the first rows of every task would add up.
+    share = min(1.0, LABELLED_ROWS / max(1, labelled.count()))
+    some = labelled.where(F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20)).toPandas().drop_duplicates("draw").sort_values("draw")
     if some["y"].nunique() < 2:
         return None
     others = rows.where("y is null").select("draw", "words", "page")
