@@ -1,14 +1,16 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
-Every tree splits the space again and again at the median of a random projection.
-Vectors close to a split go to both sides, so close pairs rarely part, and several
-trees make it unlikely that a pair parts in all of them.  Vectors are compared
-only within leaves; their links are united over all trees.  Links are then
-counted once more within each component, where no pair can be missed or counted twice.
+In every tree the vectors of a label are split again and again, each node at the median of
+its own random projection, until few are left together.  Vectors close to a split go to both
+sides, so close pairs rarely part, and several trees make it unlikely that a pair parts in
+all of them.  Vectors are compared only within leaves; their links are united over all
+trees.  Links are then counted once more within each component, where no pair can be missed
+or counted twice.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,43 +23,93 @@ from lendscope.llm.texts import read_corpus
 from lendscope.llm.vectors import matrix, usable
 from lendscope.sources.tables import store_table
 
-TREES = 4
-#: Vectors in a leaf, if none went to both sides; the depth follows from the table's size.
-LEAF_ROWS = 512
-#: Half the width of the band around a split in which vectors go to both sides, in
-#: standard deviations of the projection.
-SPILL = 0.25
-#: Vectors that the medians are taken from.
-SAMPLE_ROWS = 10_000
+TREES = 8
+#: Vectors in a leaf, at most, unless they are too close to be split.
+LEAF_ROWS = 1024
+#: Half the width of the band around a split in which vectors go to both sides: in
+#: standard deviations of the projection, and at most as a share of the node's vectors.
+SPILL, SPILL_SHARE = 0.15, 0.12
+#: Levels that a node is split by before its parts are counted again, and vectors of the
+#: node, on average, that these splits are taken from.
+LEVELS, SAMPLE_ROWS = 4, 4096
 CELL_ROWS = 1024
 
 
-def _fit(sample: np.ndarray, depth: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Directions, medians and band widths by tree and level."""
-    directions = np.random.default_rng(seed).normal(size=(TREES, depth, sample.shape[1]))
-    directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-    projected = np.einsum("nd,tld->tln", sample, directions)
-    return directions, np.median(projected, axis=2), SPILL * projected.std(axis=2)
-
-
-def _leaves(vectors: DataFrame, forest: tuple[np.ndarray, np.ndarray, np.ndarray]) -> DataFrame:
-    """A row for each leaf that a vector falls in."""
-    shared = vectors.sparkSession.sparkContext.broadcast(forest)
-
-    def descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        directions, medians, bands = shared.value
-        for batch in batches:
-            units = matrix(batch["unit"])
-            for tree in range(len(directions)):
-                row, leaf = np.arange(len(units)), np.zeros(len(units), dtype=np.int64)
-                for direction, median, band in zip(directions[tree], medians[tree], bands[tree], strict=True):
-                    side = units @ direction - median
-                    left, right = side[row] < band, side[row] >= -band
-                    row, leaf = np.concatenate([row[left], row[right]]), np.concatenate([2 * leaf[left], 2 * leaf[right] + 1])
-                yield batch.iloc[row].assign(tree=tree, leaf=leaf)
-
-    schema = "id long, label string, copies long, unit array<double>, tree int, leaf long"
-    return vectors.select("id", "label", "copies", "unit").mapInPandas(descend, schema)
+def _directions(node: int, length: int) -> np.ndarray:
+    """A random direction for each split below a node; the same ones in every task."""
+    return np.random.default_rng(node % (1 << 63)).normal(size=((1 << LEVELS) - 1, length))
+
+
+def _splits(sample: np.ndarray, directions: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
+    """For split k of a complete tree (children 2k+1 and 2k+2): vectors up to ``upto[k]`` go
+    left, those from ``down_to[k]`` on go right.  Splits that aren't needed send all left."""
+    upto, down_to = np.full(len(directions), np.inf), np.full(len(directions), np.inf)
+    held = {0: sample}
+    for k in range((1 << levels) - 1):
+        rows = held.pop(k)
+        place = rows @ directions[k]
+        if len(place) and place.std() > 1e-9:
+            low, middle, high = np.quantile(place, [0.5 - SPILL_SHARE, 0.5, 0.5 + SPILL_SHARE])
+            band = SPILL * place.std()
+            upto[k], down_to[k] = min(middle + band, high), max(middle - band, low)
+            if low == high:  # many vectors at one place stay together
+                down_to[k] = np.nextafter(high, np.inf)
+        held[2 * k + 1], held[2 * k + 2] = rows[place <= upto[k]], rows[place >= down_to[k]]
+    return upto, down_to
+
+
+def _fit(sample: pd.DataFrame) -> pd.DataFrame:
+    """The splits of one node, or nothing if its vectors are too close to be split."""
+    node, units = int(sample["node"].iloc[0]), matrix(sample["unit"])
+    upto, down_to = _splits(units, _directions(node, units.shape[1]), int(sample["levels"].iloc[0]))
+    found = [(node, upto, down_to)] if np.isfinite(upto[0]) else []
+    return pd.DataFrame(found, columns=["node", "upto", "down_to"])
+
+
+def _descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Vectors with the splits of their node, to a row for each part that a vector falls in."""
+    for batch in batches:
+        for node, rows in batch.groupby("node", sort=False):
+            units, upto, down_to = matrix(rows["unit"]), rows["upto"].iloc[0], rows["down_to"].iloc[0]
+            places = units @ _directions(int(node), units.shape[1]).T
+            row, at = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
+            for _ in range(LEVELS):
+                place = places[row, at]
+                right = place >= down_to[at]
+                left = (place <= upto[at]) | ~right
+                row, at = np.concatenate([row[left], row[right]]), np.concatenate([2 * at[left] + 1, 2 * at[right] + 2])
+            yield rows[["node", "id", "copies", "unit"]].iloc[row].assign(part=at)
+
+
+def projection_leaves(units: DataFrame) -> DataFrame:
+    """node, id, copies, unit: a row for each leaf that a vector of ``units`` (id, label, copies, unit) falls in.
+
+    Splits are kept in a table beside the vectors, so neither the number of nodes nor that of
+    labels is bounded by one machine.
+    """
+    spark = units.sparkSession
+    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
+    open_rows = units.withColumn("tree", tree).select(F.xxhash64("label", "tree").alias("node"), "id", "copies", "unit")
+    largest = units.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    # A split leaves at most this share of a node together.
+    shrink = math.log(1 / (0.5 + SPILL_SHARE))
+    passes = math.ceil(math.log(max(1, largest / LEAF_ROWS)) / shrink / LEVELS)
+    leaves = []
+    for _ in range(passes):
+        large = open_rows.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") > LEAF_ROWS)
+        levels = F.least(F.lit(LEVELS), F.ceil(F.log2(F.col("n") / LEAF_ROWS))).cast("int")
+        drawn = F.pmod(F.xxhash64("id", "node"), F.lit(1 << 31)) * F.col("n") < SAMPLE_ROWS * (1 << 31)
+        sample = open_rows.join(large, "node").where(drawn).select("node", levels.alias("levels"), "unit")
+        fitted = sample.groupBy("node").applyInPandas(_fit, "node long, upto array<double>, down_to array<double>")
+        splits = store_table(spark, fitted, "projection_splits")
+        if splits.isEmpty():
+            break
+        leaves.append(open_rows.join(splits, "node", "left_anti"))
+        parts = open_rows.join(splits, "node").mapInPandas(_descend, "node long, id long, copies long, unit array<double>, part int")
+        open_rows = store_table(spark, parts.select(F.xxhash64("node", "part").alias("node"), "id", "copies", "unit"), "projection_parts")
+    for done in leaves:
+        open_rows = open_rows.unionByName(done)
+    return open_rows
 
 
 def _compare(cells: DataFrame, least: float) -> DataFrame:
@@ -104,14 +156,11 @@ def link_similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         "id", "copies", "shape.label", F.expr("transform(shape.embedding, x -> x / norm)").alias("unit")
     )
     units = store_table(spark, scaled, "unit_vectors")
-    sample = units.select("unit").orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).toPandas()
-    if not len(sample):
+    if units.isEmpty():
         found = spark.createDataFrame([], "id long, component long, n_links long, copies long")
     else:
-        depth = int(np.ceil(np.log2(max(1, units.count() / LEAF_ROWS))))
-        leaves = _leaves(units, _fit(matrix(sample["unit"]), depth))
-        columns = [F.xxhash64("label", "tree", "leaf").alias("component"), "id", F.lit(1).alias("weight"), "copies", "unit"]
-        leaves = store_table(spark, leaves.select(columns), "projection_leaves")
+        columns = [F.col("node").alias("component"), "id", F.lit(1).alias("weight"), "copies", "unit"]
+        leaves = store_table(spark, projection_leaves(units).select(columns), "projection_leaves")
         links = _compare(comparison_cells(leaves, CELL_ROWS), least).where("a != b")
         components = store_table(spark, connected_components(links.select("a", "b")), "vector_components")
         together = units.join(components, "id").select("component", "id", F.lit(1).alias("weight"), "copies", "unit")

@@ -42,6 +42,32 @@ def test_links_of_groups_and_copies(spark, monkeypatch, rows):
     assert result(vector_dedup.link_similar_vectors(df)) == expected_links(np.arange(len(data)), vectors, labels)
 
 
+def test_pairs_just_above_the_least_cosine_meet_in_deep_trees(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "LEAF_ROWS", 16)
+    rng = np.random.default_rng(4)
+    units = rng.normal(size=(3000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    cosine = rng.uniform(0.93, 0.95, (1000, 1))
+    aside = rng.normal(size=(1000, 64))
+    aside -= (aside * units[:1000]).sum(1, keepdims=True) * units[:1000]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    both = np.concatenate([units, cosine * units[:1000] + np.sqrt(1 - cosine**2) * aside])
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(both)], "vec_id long, embedding array<double>, label int")
+    found = result(vector_dedup.link_similar_vectors(df))
+    assert sum(found[3000 + i][1] == i for i in range(1000)) >= 990
+    assert all(found[i] == (0, i, True) for i in range(1000, 3000))
+
+
+def test_vectors_of_one_direction_stay_together(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "LEAF_ROWS", 20)
+    rng = np.random.default_rng(6)
+    line = np.outer(rng.uniform(1, 9, 150), rng.normal(size=12))
+    vectors = np.concatenate([line, rng.normal(size=(100, 12))])
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    assert result(vector_dedup.link_similar_vectors(df)) == expected_links(np.arange(250), vectors, [1] * 250)
+    assert result(vector_dedup.link_similar_vectors(df.where("vec_id < 150")))[149] == (149, 0, False)
+
+
 def test_vectors_that_link_with_nothing(spark):
     odd = [(i, v, 1) for i, v in enumerate(ODD)] + [(10, [1.0, 1.0, 0.0], None), (11, [1.0, 1.0, 0.0], None), (12, [1.0, 1.0, 0.0], 1)]
     df = spark.createDataFrame(odd, "vec_id long, embedding array<double>, label int")
