@@ -69,16 +69,22 @@ def _fit(sample: pd.DataFrame) -> pd.DataFrame:
 def _descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Vectors with the splits of their node, to a row for each part that a vector falls in."""
     for batch in batches:
-        for node, rows in batch.groupby("node", sort=False):
-            units, upto, down_to = matrix(rows["unit"]), rows["upto"].iloc[0], rows["down_to"].iloc[0]
-            places = units @ _directions(int(node), units.shape[1]).T
-            row, at = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
+        units, nodes = matrix(batch["unit"]), batch["node"].to_numpy()
+        upto, down_to = batch["upto"].to_numpy(), batch["down_to"].to_numpy()
+        order = np.argsort(nodes, kind="stable")
+        rows, parts = [], []
+        for own in np.split(order, np.flatnonzero(np.diff(nodes[order])) + 1) if len(order) else ():
+            places = units[own] @ _directions(int(nodes[own[0]]), units.shape[1]).T
+            row, at = np.arange(len(own)), np.zeros(len(own), dtype=np.int64)
             for _ in range(LEVELS):
                 place = places[row, at]
-                right = place >= down_to[at]
-                left = (place <= upto[at]) | ~right
+                right = place >= down_to[own[0]][at]
+                left = (place <= upto[own[0]][at]) | ~right
                 row, at = np.concatenate([row[left], row[right]]), np.concatenate([2 * at[left] + 1, 2 * at[right] + 2])
-            yield rows[["node", "id", "copies", "unit"]].iloc[row].assign(part=at)
+            rows.append(own[row])
+            parts.append(at)
+        if rows:
+            yield batch[["node", "id", "copies", "unit"]].iloc[np.concatenate(rows)].assign(part=np.concatenate(parts))
 
 
 def projection_leaves(units: DataFrame) -> DataFrame:
