@@ -418,10 +418,9 @@ _MATRICES: dict[tuple, DataFrame] = {}
 def stored_model_matrix(spark, source_dir: str) -> DataFrame:
     """The modelling table for jobs that read it: built and stored once per session, and
     again when the input files change."""
-    tables = read_tables(spark, source_dir)
-    key = (shared_dir(spark), input_state(tables))
+    key = (shared_dir(spark), input_state(spark, source_dir))
     if key not in _MATRICES:
-        _MATRICES[key] = store_table(spark, model_matrix(tables), "model_matrix")
+        _MATRICES[key] = store_table(spark, model_matrix(read_tables(spark, source_dir)), "model_matrix")
     return _MATRICES[key]
 
 

@@ -33,15 +33,16 @@ def read_tables(spark: SparkSession, source_dir: str, names=TABLE_NAMES) -> dict
     return {name: read_table(spark, source_dir, name) for name in names}
 
 
-def input_state(tables: dict[str, DataFrame]) -> tuple:
-    """Names, sizes and times of all files behind the tables."""
+def input_state(spark: SparkSession, source_dir: str, names=TABLE_NAMES) -> tuple:
+    """Names, sizes and times of all files of the tables, from one listing per folder."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     files = []
-    for df in tables.values():
-        jvm, conf = df.sparkSession.sparkContext._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
-        for name in df.inputFiles():
-            path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
-            status = path.getFileSystem(conf).getFileStatus(path)
-            files.append((name, status.getLen(), status.getModificationTime()))
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+        found = path.getFileSystem(conf).listFiles(path, True)
+        while found.hasNext():
+            status = found.next()
+            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
     return tuple(sorted(files))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendscope.operators.relational import exclude_value, select_matching, top_and_bottom
 from lendscope.plans.profiles import column_contents
 from lendscope.sources.schemas import TABLE_NAMES, table_schema
-from lendscope.sources.tables import csv_scan, read_table, read_tables, write_features
+from lendscope.sources.tables import csv_scan, input_state, read_table, write_features
 
 
 def test_declared_schemas_match_files(spark, small_dir):
@@ -31,6 +31,20 @@ def test_nan_becomes_null_on_read(spark, small_dir):
     ).count()
 
 
+def test_input_state_follows_the_files(spark):
+    folder = tempfile.mkdtemp(prefix="state-")
+    one, parts = f"{folder}/bureau.parquet", f"{folder}/bureau_balance.parquet"
+    spark.range(5).repartition(3).write.parquet(parts)
+    spark.range(5).write.parquet(f"{one}/year=2020")
+    names = ("bureau", "bureau_balance")
+    before = input_state(spark, folder, names)
+    assert before == input_state(spark, folder, names)
+    assert sum(".parquet/part-" in path for path, *_ in before) == 3
+    spark.range(2).write.parquet(f"{one}/year=2021")
+    after = input_state(spark, folder, names)
+    assert set(before) < set(after) and input_state(spark, folder, names[1:]) == input_state(spark, folder, ["bureau_balance"])
+
+
 def test_csv_scan_reads_tokens_and_infinities(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "t.csv")
