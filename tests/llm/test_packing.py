@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -73,6 +74,21 @@ def test_crossover_keeps_every_piece_once():
     assert 126 <= len(packer.evolve([])) <= len(packer.fresh(0.0))
 
 
+def test_evolving_improves_on_its_first_packings():
+    """Pieces of a quarter to a half of the room fill bins in threes, where best fit does badly."""
+    saved = []
+    for group in range(20):
+        draw, sizes = random.Random(group), []
+        for _ in range(40):
+            a = draw.randint(38, 47)
+            b = draw.randint(26, (100 - a) // 2)
+            sizes += [a, b, 100 - a - b]
+        start = packing.Packer(sizes, 100, group)
+        first = min(len(start.fresh(0.1 * k)) for k in range(packing.POPULATION))
+        saved.append(first - len(packing.Packer(sizes, 100, group).evolve([])))
+    assert min(saved) >= 0 and sum(saved) > 0
+
+
 def test_sequences_hold_the_documents(spark, reference):
     docs = spark.createDataFrame([(i, f"text number {i} " * (i * 40)) for i in range(12)], "doc_id long, text string")
     packed = packing.pack_documents(docs)
