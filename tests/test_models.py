@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -171,3 +172,16 @@ def test_boosted_bags_rank_held_out_defaulters(spark, large_dir):
     auc = roc_auc(scored, ["g"], score="TARGET", label="label").collect()[0]["auc"]
     assert auc >= 0.62
     assert fitted.bags.where("valid_auc < 0.62").count() == 0
+
+
+def test_growing_trees_takes_less_memory_than_a_cell_for_each_value():
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(8000, 300))
+    y = (x[:, 0] + rng.normal(size=8000) > 0).astype(float)
+    tracemalloc.start()
+    rounds = list(boosting.boost(x, y, rng.random(8000) < 0.8, boosting.BoostingParams(feature_fraction=1.0), 2, 200))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(rounds) == 2
+    # The fit and validation sides are a copy of the input; the trees need little more.
+    assert peak < 2.2 * x.nbytes
