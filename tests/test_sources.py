@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from lendscope.operators.relational import exclude_value, select_matching, top_and_bottom
 from lendscope.plans.profiles import column_contents
 from lendscope.sources.schemas import TABLE_NAMES, table_schema
-from lendscope.sources.tables import csv_scan, input_state, read_table, write_features
+from lendscope.sources.tables import csv_scan, input_state, read_table, write_features, write_parquet
 
 
 def test_declared_schemas_match_files(spark, small_dir):
@@ -106,3 +107,19 @@ def test_small_relational_helpers(spark):
     assert select_matching(df, contains="am").columns == ["name"]
     ends = {(r["end"], r["name"]) for r in top_and_bottom(df, "v", "name", top=1, bottom=1).collect()}
     assert ends == {("top", "c"), ("bottom", "a")}
+
+
+def test_storing_a_table_leaves_no_shuffled_data(spark, tmp_path):
+    places = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffled():
+        found = [os.path.join(d, f) for place in places for d, _, files in os.walk(str(place)) for f in files if f.startswith("shuffle_")]
+        return {f for f in found if f.endswith(".data")}
+
+    before = shuffled()
+    stored = write_parquet(spark.range(1000).repartition(3, "id"), str(tmp_path / "stored"))
+    until = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert stored.count() == 1000
