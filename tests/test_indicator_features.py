@@ -129,3 +129,10 @@ def test_schema_profile_laws(spark, small_dir):
     per_type = prof.groupby("data_type")["type_column_count"].first()
     assert per_type.sum() == len(train.columns)
     assert set(prof["data_type"]) == {"bigint", "int", "double", "string"}
+
+
+def test_previous_features_are_not_kept_for_each_loan(spark, small_dir):
+    prev = read_table(spark, small_dir, "previous_application")
+    plan = features.previous_application_features(prev, {})._jdf.queryExecution().sparkPlan().toString()
+    means = [line for line in plan.splitlines() if "Aggregate" in line and "avg(" in line]
+    assert means and not any("SK_ID_PREV" in line.partition("functions=")[0] for line in means)
