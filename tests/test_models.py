@@ -185,3 +185,16 @@ def test_growing_trees_takes_less_memory_than_a_cell_for_each_value():
     assert len(rounds) == 2
     # The fit and validation sides are a copy of the input; the trees need little more.
     assert peak < 2.2 * x.nbytes
+
+
+def test_forest_remembers_the_node_of_each_row(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    from lendscope.operators.models import forest_scores
+
+    x, y, _ = made_up_rows(200)
+    rows = spark.createDataFrame([(i, float(b), a.tolist()) for i, (a, b) in enumerate(zip(x, y, strict=True))], "SK_ID_CURR long, label double, features array<double>")
+    rows = rows.withColumn("features", array_to_vector("features"))
+    model, scores = forest_scores(rows, rows, trees=3, max_depth=3)
+    # Without it, each level of the trees passes every row through all levels above.
+    assert model.getCacheNodeIds() and scores.count() == 200
