@@ -187,6 +187,23 @@ def test_growing_trees_takes_less_memory_than_a_cell_for_each_value():
     assert peak < 2.2 * x.nbytes
 
 
+def test_joint_histograms_hold_every_column():
+    rng = np.random.default_rng(5)
+    sizes = np.array([32, 2, 3, 1, 17, 32, 2, 5])
+    binned = np.stack([rng.integers(0, size, 900) for size in sizes]).astype(np.uint16)
+    use, node, values = np.array([0, 1, 2, 3, 5, 6, 7]), rng.integers(0, 2, 900), rng.integers(-9, 9, (2, 900)).astype(float)
+    joint = boosting.joint_columns(binned, sizes, use)
+    # Several columns are counted in one pass over the rows.
+    assert len(joint) < len(use)
+    found = boosting.histograms(joint, None, node, 2, len(use), 32, tuple(values))
+    for k, column in enumerate(use):
+        for v, value in enumerate(values):
+            assert np.array_equal(found[v, :, k], np.bincount(node * 32 + binned[column], value, 64).reshape(2, 32))
+    some = np.flatnonzero(node == 1)
+    part = boosting.histograms(joint, some, node[some] - 1, 1, len(use), 32, tuple(v[some] for v in values))
+    assert np.array_equal(part[:, 0], found[:, 1])
+
+
 def test_forest_remembers_the_node_of_each_row(spark):
     from pyspark.ml.functions import array_to_vector
 
