@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pandas as pd
@@ -31,3 +32,10 @@ def test_feature_rollup_matches_sql(spark, small_dir, duck_small, name, build, k
     got = build(tables).toPandas()
     want = duck_small.execute(sql(name)).df()
     assert_frames_match(got, want, key)
+
+
+def test_bureau_aggregates_are_not_kept_for_each_credit(spark, tiny_dir):
+    tables = read_tables(spark, tiny_dir, ("bureau", "bureau_balance"))
+    plan = features.bureau_features(tables["bureau"], tables["bureau_balance"])._jdf.queryExecution().executedPlan().toString()
+    by_credit = re.findall(r"Aggregate\(keys=\[SK_ID_CURR#\w+, [^\]]*\], functions=\[(.*)", plan)
+    assert by_credit and all(functions.startswith("]") for functions in by_credit)
