history_key_validation: compare whole rows only where their hashes are shared

Symptom: The job shuffled three times as much as it read: 278 MB for 0.09 GB of input.
Evidence: 255 of the 278 MB were whole rows of the six history tables, sent only to count repeated ones.
Fix: Rows are counted by a 64-bit hash first, and only rows that share their hash are compared whole, so the counts stay exact. The few shared hashes are stored, so Spark picks the join by their real number.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 651 -> 570 s, shuffle 3.03 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.25 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 2200 -> 1815 s, shuffle 18.17 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 7.50 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 602 -> 519 s, shuffle 2.94 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.67 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 563 -> 302 MB.

@@ -586,6 +586,20 @@ KEY_CHECKS = (
 )
 
 
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """How many rows equal an earlier one (NULLs equal, NaN equal to NaN), as a table of one row.
+
+    Equal rows have equal hashes, so only rows that share their hash are compared whole.  The
+    shared hashes are stored first: Spark then knows how many there are when it plans the join,
+    and shuffles the table for it only if they are too many to be sent to every task."""
+    row_hash = F.xxhash64(*[qcol(c) for c in df.columns])
+    shared = df.groupBy(row_hash.alias("_hash")).count().where("count > 1").select("_hash")
+    shared = store_table(df.sparkSession, shared, "shared_row_hashes")
+    alike = df.join(shared, row_hash == F.col("_hash"), "left_semi")
+    copies = alike.groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_rows"))
+
+
 def key_validation(child: DataFrame, key: str, parent_keys: DataFrame) -> DataFrame:
     """Row, repeated-row, orphan-row and NULL-key counts of a child table.
 
@@ -598,12 +612,11 @@ def key_validation(child: DataFrame, key: str, parent_keys: DataFrame) -> DataFr
     totals = per_key.agg(
         F.sum("_c").alias("row_count"), F.sum(F.when(F.col("_k").isNull(), F.col("_c")).otherwise(0)).alias("null_keys")
     )
-    distinct_rows = child.distinct().agg(F.count(F.lit(1)).alias("_d"))
     one = F.lit(1).alias("_one")
-    joined = totals.select("*", one).join(orphans.select("*", one), "_one").join(distinct_rows.select("*", one), "_one")
+    joined = totals.select("*", one).join(orphans.select("*", one), "_one").join(repeated_rows(child).select("*", one), "_one")
     return joined.select(
         F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-        (F.coalesce("row_count", F.lit(0)) - F.col("_d")).cast("bigint").alias("repeated_rows"),
+        F.col("repeated_rows").cast("bigint").alias("repeated_rows"),
         F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
         F.coalesce("null_keys", F.lit(0)).cast("bigint").alias("null_keys"),
     )

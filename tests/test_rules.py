@@ -7,6 +7,7 @@ zero denominators) are included on purpose.
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -358,3 +359,24 @@ def test_codes_of_small_and_large_vocabularies(spark):
     coded = apply_codes(many, sorted_codes(many, ["s"]), ["s"])
     assert coded.where("k = s").count() == 30_000
     assert len(fit_vocabularies({"t": (many, ["s"])})["t"]["s"]) == 30_000
+
+
+def checked_keys(child, parents):
+    return profiles.key_validation(child, "k", parents)
+
+
+def test_repeated_rows_compare_missing_and_odd_numbers(spark):
+    nan = float("nan")
+    rows = [(1, None, 0.0, "a")] * 3 + [(1, None, -0.0, "a"), (1, 0.0, None, "a"), (2, nan, 1.0, None), (2, nan, 1.0, None)]
+    rows += [(None, 1.0, 1.0, ""), (None, 1.0, 1.0, ""), (None, 1.0, 1.0, None), (3, 2.0, 2.0, "b")]
+    child = spark.createDataFrame(rows, "k long, x double, y double, t string")
+    parents = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k long")
+    assert checked_keys(child, parents).collect() == [(11, 5, 1, 3)]
+    assert checked_keys(child.limit(0), parents).collect() == [(0, 0, 0, 0)]
+    assert checked_keys(child, parents.limit(0)).collect() == [(11, 5, 8, 3)]
+
+
+def test_whole_rows_are_compared_only_if_their_hashes_are_shared(spark):
+    child = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k long, t string")
+    plan = checked_keys(child, child.select("k"))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[k#\w+, t#\w+\].*\n.*Join LeftSemi, \(xxhash64\(k#\w+, t#\w+", plan)
