history_key_validation: count the rows of each key once

Symptom: Each history table was read and grouped by its key twice, once for the totals and once for rows without a parent.
Evidence: The plan held two groupings by key for each of the six tables; at 0.09 GB the job read 34.3 million rows of tables with 8.8 million.
Fix: One left join of the counted keys to the parent's keys gives rows, rows without a parent and rows without a key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 651 -> 570 s, shuffle 3.03 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.25 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 2200 -> 1815 s, shuffle 18.17 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 7.50 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 602 -> 519 s, shuffle 2.94 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.67 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 563 -> 302 MB.

@@ -608,12 +608,14 @@ def key_validation(child: DataFrame, key: str, parent_keys: DataFrame) -> DataFr
     compare whole rows (NULLs equal, NaN equal to NaN)."""
     per_key = child.groupBy(qcol(key).alias("_k")).agg(F.count(F.lit(1)).alias("_c"))
     parents = parent_keys.select(F.col(parent_keys.columns[0]).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    orphans = per_key.where(F.col("_k").isNotNull()).join(parents, "_k", "left_anti").agg(F.sum("_c").alias("orphan_rows"))
-    totals = per_key.agg(
-        F.sum("_c").alias("row_count"), F.sum(F.when(F.col("_k").isNull(), F.col("_c")).otherwise(0)).alias("null_keys")
+    missing, orphan = F.col("_k").isNull(), F.col("_k").isNotNull() & F.col("_found").isNull()
+    totals = per_key.join(parents.withColumn("_found", F.lit(True)), "_k", "left").agg(
+        F.sum("_c").alias("row_count"),
+        F.sum(F.when(orphan, F.col("_c"))).alias("orphan_rows"),
+        F.sum(F.when(missing, F.col("_c"))).alias("null_keys"),
     )
     one = F.lit(1).alias("_one")
-    joined = totals.select("*", one).join(orphans.select("*", one), "_one").join(repeated_rows(child).select("*", one), "_one")
+    joined = totals.select("*", one).join(repeated_rows(child).select("*", one), "_one")
     return joined.select(
         F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
         F.col("repeated_rows").cast("bigint").alias("repeated_rows"),

@@ -380,3 +380,9 @@ def test_whole_rows_are_compared_only_if_their_hashes_are_shared(spark):
     child = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k long, t string")
     plan = checked_keys(child, child.select("k"))._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Aggregate \[k#\w+, t#\w+\].*\n.*Join LeftSemi, \(xxhash64\(k#\w+, t#\w+", plan)
+
+
+def test_rows_are_counted_by_key_once(spark):
+    child = spark.createDataFrame([(1, "a"), (2, "b")], "k long, t string")
+    plan = checked_keys(child, child.select("k"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Aggregate \[k#\w+\], \[.*count\(1\)", plan)) == 1
