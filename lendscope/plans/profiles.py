history_key_validation: compare all rows directly when many are repeated

Symptom: For tables loaded twice the job shuffled 1026 MB for 0.2 GB of input; grouping whole rows without hashes takes 337 MB.
Evidence: The many shared hashes were joined by sorting, so every row was shuffled for the join and again for the comparison.
Fix: Up to 500,000 shared hashes are sent to every task to pick the rows to compare; with more of them the join is left out and all rows are grouped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 651 -> 570 s, shuffle 3.03 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.25 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 2200 -> 1815 s, shuffle 18.17 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 7.50 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 602 -> 519 s, shuffle 2.94 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.67 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 563 -> 302 MB.

@@ -586,17 +586,23 @@ KEY_CHECKS = (
 )
 
 
+# The most hashes, of 8 bytes each, that are sent to every task.
+SHARED_HASHES = 500_000
+
+
 def repeated_rows(df: DataFrame) -> DataFrame:
     """How many rows equal an earlier one (NULLs equal, NaN equal to NaN), as a table of one row.
 
-    Equal rows have equal hashes, so only rows that share their hash are compared whole.  The
-    shared hashes are stored first: Spark then knows how many there are when it plans the join,
-    and shuffles the table for it only if they are too many to be sent to every task."""
-    row_hash = F.xxhash64(*[qcol(c) for c in df.columns])
+    Equal rows have equal hashes, so only rows that share their hash have to be compared whole.
+    The shared hashes are stored and counted first.  A few are sent to every task to pick these
+    rows; if there are many, as in a table loaded twice, all rows are compared."""
+    columns = [qcol(c) for c in df.columns]
+    row_hash = F.xxhash64(*columns)
     shared = df.groupBy(row_hash.alias("_hash")).count().where("count > 1").select("_hash")
     shared = store_table(df.sparkSession, shared, "shared_row_hashes")
-    alike = df.join(shared, row_hash == F.col("_hash"), "left_semi")
-    copies = alike.groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    if shared.count() <= SHARED_HASHES:
+        df = df.join(F.broadcast(shared), row_hash == F.col("_hash"), "left_semi")
+    copies = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     return copies.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_rows"))
 
 

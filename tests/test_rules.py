@@ -365,7 +365,9 @@ def checked_keys(child, parents):
     return profiles.key_validation(child, "k", parents)
 
 
-def test_repeated_rows_compare_missing_and_odd_numbers(spark):
+@pytest.mark.parametrize("few", [500_000, 0])
+def test_repeated_rows_compare_missing_and_odd_numbers(spark, monkeypatch, few):
+    monkeypatch.setattr(profiles, "SHARED_HASHES", few)
     nan = float("nan")
     rows = [(1, None, 0.0, "a")] * 3 + [(1, None, -0.0, "a"), (1, 0.0, None, "a"), (2, nan, 1.0, None), (2, nan, 1.0, None)]
     rows += [(None, 1.0, 1.0, ""), (None, 1.0, 1.0, ""), (None, 1.0, 1.0, None), (3, 2.0, 2.0, "b")]
@@ -386,3 +388,11 @@ def test_rows_are_counted_by_key_once(spark):
     child = spark.createDataFrame([(1, "a"), (2, "b")], "k long, t string")
     plan = checked_keys(child, child.select("k"))._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"Aggregate \[k#\w+\], \[.*count\(1\)", plan)) == 1
+
+
+def test_many_shared_hashes_are_not_joined(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "SHARED_HASHES", 1)
+    child = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "b")], "k long, t string")
+    checked = checked_keys(child, child.select("k"))
+    assert "LeftSemi" not in checked._jdf.queryExecution().optimizedPlan().toString()
+    assert checked.collect() == [(4, 2, 0, 0)]
